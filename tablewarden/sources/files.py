@@ -36,3 +36,12 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     return bool(fs.rename(src, dst))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
+def parent_dir(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[0]

@@ -28,6 +28,7 @@ from tablewarden.functions.text import norm_label
 from tablewarden.hospital import DEFAULT_AS_OF, HOSPITAL
 from tablewarden.operators.rules import row_rules
 from tablewarden.operators.validate import prepare
+from tablewarden.sources.files import is_directory
 from tablewarden.streaming.commit import commit_batch, committed, latest_per_key, read_committed
 
 # Files taken per micro-batch.
@@ -43,11 +44,16 @@ AUDIT_RULES = (
 
 
 def _stream(spark: SparkSession, source: str, table_name: str) -> DataFrame:
-    return (
-        spark.readStream.schema(HOSPITAL[table_name].struct(stored=True))
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(source)
+    """Files under ``source`` (a folder, or a single file) as a stream with the
+    table's declared stored schema."""
+    reader = spark.readStream.schema(HOSPITAL[table_name].struct(stored=True)).option(
+        "maxFilesPerTrigger", FILES_PER_TRIGGER
     )
+    if not is_directory(spark, source):
+        # A file stream source lists a folder or a glob; a one-file glob keeps
+        # the file's own folder as the base.
+        source = f"{source[:-1]}[{source[-1]}]"
+    return reader.parquet(source)
 
 
 def _run(query_writer, checkpoint_dir: str) -> None:

@@ -56,19 +56,21 @@ def parse_time(raw: Column) -> Column:
     """Time text in the fixed-width form ``HH:mm:ss.fffffff``; NULL when invalid.
 
     The fixed width keeps the declared seven fraction digits losslessly and
-    sorts in time order.
+    sorts in time order.  One anchored pattern match validates the form; the
+    parts are then cut with plain string functions.
     """
     text = F.trim(raw)
-    hour = F.regexp_extract(text, TIME_PATTERN, 1)
-    minute = F.regexp_extract(text, TIME_PATTERN, 2)
-    second = F.regexp_extract(text, TIME_PATTERN, 3)
-    fraction = F.regexp_extract(text, TIME_PATTERN, 4)
-    second = F.when(second == "", F.lit("00")).otherwise(second)
+    main = F.substring_index(text, ".", 1)
+    fraction = F.when(text.contains("."), F.substring_index(text, ".", -1)).otherwise(F.lit(""))
+    parts = F.split(main, ":")
+    hour = F.get(parts, 0)
+    minute = F.get(parts, 1)
+    second = F.coalesce(F.get(parts, 2), F.lit("00"))
     valid = (
         text.rlike(TIME_PATTERN)
-        & (hour.cast("int") <= 23)
-        & (minute.cast("int") <= 59)
-        & (second.cast("int") <= 59)
+        & (hour.try_cast("int") <= 23)
+        & (minute.try_cast("int") <= 59)
+        & (second.try_cast("int") <= 59)
     )
     canonical = F.concat(
         F.lpad(hour, 2, "0"),

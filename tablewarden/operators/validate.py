@@ -101,8 +101,9 @@ def violation_counts(
     pk = list(table.primary_key)
     tk = text_keys(table)
     if not tk:
-        per_key = df.filter(_nonnull(pk)).groupBy(rk).agg(F.count(F.lit(1)).alias(COUNT))
-        parts.append(per_key.filter(F.col(COUNT) > 1).select("row_key", F.lit(pk_rule(table)).alias("rule"), COUNT))
+        # Group on the typed key; the text row key is only built for the few repeated keys.
+        per_key = df.filter(_nonnull(pk)).groupBy(*pk).agg(F.count(F.lit(1)).alias(COUNT))
+        parts.append(per_key.filter(F.col(COUNT) > 1).select(rk, F.lit(pk_rule(table)).alias("rule"), COUNT))
     else:
         per_key = (
             df.filter(_nonnull(pk))

@@ -131,10 +131,12 @@ def violation_counts(
             .filter(F.col("__total") > 1)
             .select(F.col("__value").alias("__dup"))
         )
+        # One row key can hold several shared values (its rows differ), so sum per key.
         parts.append(
-            per_value.join(dup, per_value["__value"].eqNullSafe(dup["__dup"]), "left_semi").select(
-                "row_key", F.lit(uq_rule(table, col)).alias("rule"), COUNT
-            )
+            per_value.join(dup, per_value["__value"].eqNullSafe(dup["__dup"]), "left_semi")
+            .groupBy("row_key")
+            .agg(F.sum(COUNT).cast("bigint").alias(COUNT))
+            .select("row_key", F.lit(uq_rule(table, col)).alias("rule"), COUNT)
         )
 
     for fk in table.foreign_keys:

@@ -58,10 +58,28 @@ def text_keys(table: Table) -> list[str]:
     return [k for k in table.primary_key if table.text_key(k)]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input has fewer splits than that.
+
+    A file holding one large row group scans as a single task; per-row
+    conversion work would then run on one core.  Inputs with at least as many
+    splits as the session's parallelism (any large dataset) are returned
+    unchanged, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def prepare(df: DataFrame, table: Table) -> DataFrame:
     """Convert raw text columns to declared types, listing failures in ``failed_columns``."""
     if FAILED_COLUMNS in df.columns:
         return df
+    if table.raw_columns:
+        df = spread(df)
     return coerce_types(df, table)
 
 
@@ -90,10 +108,11 @@ def violation_counts(
 
     rules = row_rules(table, df.columns, as_of)
     if rules:
+        # explode() of an empty array yields no rows.  A filter on the array
+        # size would be pushed below the projection and duplicate every
+        # conversion expression, so none is used.
         parts.append(
-            df.select(rk, violation_names(rules).alias("__v"))
-            .filter(F.size("__v") > 0)
-            .select("row_key", F.explode("__v").alias("rule"))
+            df.select(rk, F.explode(violation_names(rules)).alias("rule"))
             .groupBy("row_key", "rule")
             .agg(F.count(F.lit(1)).alias(COUNT))
         )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.hospital import DEFAULT_AS_OF, EXPORT_TABLES, HOSPITAL
 from tablewarden.model import Schema
 from tablewarden.operators.validate import (
-    audit_rows,
     audit_summary,
     mark_keys,
     parent_key_map,
@@ -35,6 +36,28 @@ def appointment_batch_audit(spark: SparkSession, data_dir: str, as_of: str = DEF
     return rows.groupBy("rule").agg(F.sum("n_rows").cast("bigint").alias("n_violations"))
 
 
+def write_audit_rows(
+    spark: SparkSession, tables: dict[str, DataFrame], as_of: str, out_dir: str, parallelism: int = 4
+) -> DataFrame:
+    """Audit every table and write (table_name, row_key, rule, n_rows) to ``out_dir``.
+
+    Each table is audited as its own Spark job, several at a time, into its own
+    ``table_name=<table>`` folder: plans stay small, tables share the executors,
+    and the report is never routed through the driver.  Returns the report as
+    read back.
+    """
+
+    def one(name: str) -> None:
+        table = HOSPITAL[name]
+        rows = violation_counts(table, prepare(tables[name], table), parent_key_map(HOSPITAL, tables, name), as_of)
+        rows.drop("table_name").write.mode("errorifexists").parquet(f"{out_dir}/table_name={name}")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for future in [pool.submit(one, name) for name in tables]:
+            future.result()
+    return spark.read.parquet(out_dir).select("table_name", "row_key", "rule", "n_rows")
+
+
 def hospital_audit_rows(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
@@ -46,10 +69,7 @@ def hospital_audit_rows(
     checkpoint root by default) and returned as read back.
     """
     tables = load(spark, data_dir, EXPORT_TABLES)
-    rows = audit_rows(HOSPITAL, tables, as_of)
-    out = out_dir or scratch_dir(spark, "audit-rows")
-    rows.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return write_audit_rows(spark, tables, as_of, out_dir or scratch_dir(spark, "audit-rows"))
 
 
 def hospital_audit_summary(
@@ -57,14 +77,15 @@ def hospital_audit_summary(
 ) -> DataFrame:
     """Violating rows per table and declared rule across the whole dataset.
 
-    Clean data gives no rows.  The summary is written to ``out_dir`` (a fresh
-    folder under the checkpoint root by default) and returned as read back.
+    Clean data gives no rows.  The row-level report and the summary are
+    written under ``out_dir`` (a fresh folder under the checkpoint root by
+    default); the summary is returned as read back.
     """
     tables = load(spark, data_dir, EXPORT_TABLES)
-    summary = audit_summary(audit_rows(HOSPITAL, tables, as_of))
     out = out_dir or scratch_dir(spark, "audit-summary")
-    summary.coalesce(1).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    rows = write_audit_rows(spark, tables, as_of, f"{out}/rows")
+    audit_summary(rows).coalesce(1).write.mode("errorifexists").parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
 
 
 def cascade_rejections(schema: Schema, tables: dict[str, DataFrame], bad_rows: DataFrame) -> DataFrame:
@@ -117,7 +138,5 @@ def rejection_cascade(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     """Rows that break no rule themselves but must be rejected because a parent,
     directly or through a chain, was rejected."""
     tables = load(spark, data_dir, EXPORT_TABLES)
-    bad = audit_rows(HOSPITAL, tables, as_of)
-    out = scratch_dir(spark, "cascade-own-bad")
-    bad.select("table_name", "row_key").distinct().write.parquet(out)
-    return cascade_rejections(HOSPITAL, tables, spark.read.parquet(out))
+    bad = write_audit_rows(spark, tables, as_of, scratch_dir(spark, "cascade-audit"))
+    return cascade_rejections(HOSPITAL, tables, bad)

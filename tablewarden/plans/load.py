@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -76,15 +77,24 @@ def run_load(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFA
     are reused, so calling this again after a stop resumes the load.
     """
     accepted: dict[str, DataFrame] = {}
+
+    def load_and_commit(name: str) -> None:
+        final = f"{out_dir}/{name}"
+        if path_exists(spark, final):
+            return
+        attempt = f"{out_dir}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+        _load_table(spark, data_dir, name, accepted, as_of, attempt)
+        if not rename(spark, attempt, final) and not path_exists(spark, final):
+            raise RuntimeError(f"could not commit {name} to {final}")
+
     for level in LOAD_LEVELS:
+        # Tables of one level only read committed parents, so they load as
+        # concurrent Spark jobs sharing the executors.
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            for future in [pool.submit(load_and_commit, name) for name in level]:
+                future.result()
         for name in level:
-            final = f"{out_dir}/{name}"
-            if not path_exists(spark, final):
-                attempt = f"{out_dir}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
-                _load_table(spark, data_dir, name, accepted, as_of, attempt)
-                if not rename(spark, attempt, final) and not path_exists(spark, final):
-                    raise RuntimeError(f"could not commit {name} to {final}")
-            accepted[name] = spark.read.parquet(f"{final}/accepted")
+            accepted[name] = spark.read.parquet(f"{out_dir}/{name}/accepted")
     return union_all([spark.read.parquet(f"{out_dir}/{n}/summary") for lvl in LOAD_LEVELS for n in lvl])
 
 
@@ -113,16 +123,21 @@ def export_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
 
     Returns rows written (read back) and column count per table.
     """
-    parts = []
-    for name in EXPORT_TABLES:
+    def export(name: str) -> None:
         table = HOSPITAL[name]
         df = load_one(spark, data_dir, name)
         if any(c.raw and c.dtype != "time" for c in table.columns):
             df = prepare(df, table).drop(FAILED_COLUMNS)
-        path = f"{out_dir}/{name}"
         frame = declared_order(df, table) if name == "payment_methods" else df.select(*table.column_names)
-        frame.write.mode("errorifexists").parquet(path)
-        back = spark.read.parquet(path)
+        frame.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+
+    # Tables are independent: write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for future in [pool.submit(export, name) for name in EXPORT_TABLES]:
+            future.result()
+    parts = []
+    for name in EXPORT_TABLES:
+        back = spark.read.parquet(f"{out_dir}/{name}")
         parts.append(
             back.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("table_name"), "n_rows", F.lit(len(back.columns)).alias("n_columns")

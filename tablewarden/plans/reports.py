@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.convert import parse_time
 from tablewarden.functions.text import flag_label, norm_label
+from tablewarden.operators.validate import spread
 from tablewarden.plans.common import load, load_one, typed_payments
 from tablewarden.plans.relations import APPOINTMENT_STATUS, PAYMENT_STATUS
 
@@ -30,7 +31,7 @@ def doctor_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     ``09:30:00.0000000`` are one slot; canceled bookings and invalid times are
     left out.  Double bookings are valid data: this is a report.
     """
-    appts = load_one(spark, data_dir, "appointments")
+    appts = spread(load_one(spark, data_dir, "appointments"))
     slots = (
         appts.select("appointment_id", "doctor_id", "date", parse_time(F.col("time")).alias("slot"), "canceled")
         .filter(F.col("doctor_id").isNotNull() & F.col("date").isNotNull() & F.col("slot").isNotNull())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,8 +74,13 @@ def read_table(
 def read_dataset(
     spark: SparkSession, data_dir: str, schema: Schema, names: list[str] | tuple[str, ...]
 ) -> dict[str, DataFrame]:
-    """Read the named tables of a dataset folder laid out as ``<table>.parquet``."""
-    return {n: read_table(spark, f"{data_dir}/{n}.parquet", schema[n]) for n in names}
+    """Read the named tables of a dataset folder laid out as ``<table>.parquet``.
+
+    The schema checks read only file footers; they run concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        futures = {n: pool.submit(read_table, spark, f"{data_dir}/{n}.parquet", schema[n]) for n in names}
+        return {n: f.result() for n, f in futures.items()}
 
 
 def declared_order(df: DataFrame, table: Table) -> DataFrame:

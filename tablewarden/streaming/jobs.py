@@ -8,21 +8,15 @@ functions run the stream until all files present are processed
 (``availableNow``) and return the current result; a long-running deployment
 uses the same query with a processing-time trigger.
 
-Per-key state lives in ``applyInPandasWithState``: the function sees one key's
-new rows of a micro-batch as an iterator of Arrow batches and keeps only a
-count, so even a key holding a large share of the rows never materialises as
-one group.
+Per-key state is kept by Spark's own streaming aggregations (state store,
+partial aggregation per micro-batch), so no Python runs per key and a key
+holding a large share of the rows is combined map-side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tablewarden.functions.text import norm_label
 from tablewarden.hospital import DEFAULT_AS_OF, HOSPITAL
@@ -65,34 +59,6 @@ def _run(query_writer, checkpoint_dir: str) -> None:
 
 # Appointment audit ------------------------------------------------------------
 
-_AUDIT_OUT = T.StructType(
-    [T.StructField("appointment_id", T.LongType())]
-    + [T.StructField(r, T.LongType()) for r in AUDIT_RULES]
-    + [T.StructField("rules", T.ArrayType(T.StringType()))]
-)
-_COUNT_STATE = T.StructType([T.StructField("n", T.LongType())])
-
-
-def _pk_share(n: int) -> int:
-    """Rows of a key counted by the primary-key rule: all of them once repeated."""
-    return n if n > 1 else 0
-
-
-def _audit_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = state.get[0] if state.exists else 0
-    added = 0
-    sums = {r: 0 for r in AUDIT_RULES[1:]}
-    for pdf in batches:
-        added += len(pdf)
-        for r in sums:
-            sums[r] += int(pdf[r].sum())
-    after = before + added
-    state.update((after,))
-    delta_pk = _pk_share(after) - _pk_share(before)
-    rules = [r for r in AUDIT_RULES[1:] if sums[r] > 0] + (["pk_appointments"] if after > 1 else [])
-    row = {"appointment_id": key[0], "pk_appointments": delta_pk, **sums, "rules": rules}
-    yield pd.DataFrame([row])
-
 
 def appointment_stream_audit(
     spark: SparkSession,
@@ -105,64 +71,88 @@ def appointment_stream_audit(
 ) -> DataFrame:
     """Audit appointments arriving as files, keeping per-rule counts current.
 
-    Row rules and foreign keys (against the given patients and doctors) are
-    evaluated as rows arrive; the primary-key rule keeps a per-id count in
-    state, so a repeated id counts every holder, including one that arrived
-    earlier and passed at first.  Running totals are committed per
-    micro-batch under ``<out_dir>/totals``; keys found violating are written to
-    ``<out_dir>/quarantine``.  Returns (rule, n_violations) for rules with
-    violations, equal to the batch audit of the same rows.
+    Two streaming queries read the same files:
+
+    * a stateless one evaluates the row rules and foreign keys (against the
+      given patients and doctors) as rows arrive, commits running per-rule
+      totals under ``<out_dir>/totals`` and the keys of violating rows under
+      ``<out_dir>/quarantine``;
+    * a stateful one keeps a count per id in Spark's state store and logs every
+      id whose count reaches two or more under ``<out_dir>/repeated``, so a
+      repeated id counts every holder, including one that arrived earlier and
+      passed at first.
+
+    Returns (rule, n_violations) for rules with violations, equal to the batch
+    audit of the same rows whatever the arrival order.
     """
     table = HOSPITAL["appointments"]
-    typed = prepare(_stream(spark, source, "appointments"), table)
+    stream = _stream(spark, source, "appointments")
+    typed = prepare(stream, table)
     rules = dict(row_rules(table, typed.columns, as_of))
     patient_keys = patients.select(F.col("patient_id").alias("__pk")).distinct().withColumn("__p_ok", F.lit(True))
     doctor_keys = doctors.select(F.col("doctor_id").alias("__dk")).distinct().withColumn("__d_ok", F.lit(True))
     rows = typed.join(patient_keys, typed["patient_id"] == patient_keys["__pk"], "left")
     rows = rows.join(doctor_keys, rows["doctor_id"] == doctor_keys["__dk"], "left")
-    flags = rows.select(
+    flags = {
+        "chk_status": rules["chk_status"],
+        "fk_appointments_patient_id": F.col("patient_id").isNotNull() & F.col("__p_ok").isNull(),
+        "fk_appointments_doctor_id": F.col("doctor_id").isNotNull() & F.col("__d_ok").isNull(),
+        "type_appointments_time": rules["type_appointments_time"],
+    }
+    checked = rows.select(
         "appointment_id",
-        rules["chk_status"].cast("long").alias("chk_status"),
-        (F.col("patient_id").isNotNull() & F.col("__p_ok").isNull()).cast("long").alias("fk_appointments_patient_id"),
-        (F.col("doctor_id").isNotNull() & F.col("__d_ok").isNull()).cast("long").alias("fk_appointments_doctor_id"),
-        rules["type_appointments_time"].cast("long").alias("type_appointments_time"),
-    )
-    per_key = flags.groupBy("appointment_id").applyInPandasWithState(
-        _audit_key, _AUDIT_OUT, _COUNT_STATE, "update", GroupStateTimeout.NoTimeout
+        F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in flags.items()])).alias("rules"),
     )
+    row_rule_names = list(flags)
     totals_dir = f"{out_dir}/totals"
-    quarantine_dir = f"{out_dir}/quarantine"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def row_sink(batch: DataFrame, batch_id: int) -> None:
         if committed(batch.sparkSession, totals_dir, batch_id):
             return
-        commit_batch(
-            batch.filter(F.size("rules") > 0).select("appointment_id", "rules"), quarantine_dir, batch_id
+        commit_batch(batch.filter(F.size("rules") > 0), f"{out_dir}/quarantine", batch_id)
+        delta = batch.agg(
+            *[F.count(F.when(F.array_contains("rules", r), 1)).cast("long").alias(r) for r in row_rule_names]
         )
-        delta = batch.agg(*[F.coalesce(F.sum(r), F.lit(0)).cast("long").alias(r) for r in AUDIT_RULES])
         previous = read_committed(batch.sparkSession, totals_dir)
         if previous is not None:
             last = previous.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1)
-            delta = delta.unionByName(last.select(*AUDIT_RULES)).agg(
-                *[F.sum(r).cast("long").alias(r) for r in AUDIT_RULES]
+            delta = delta.unionByName(last.select(*row_rule_names)).agg(
+                *[F.sum(r).cast("long").alias(r) for r in row_rule_names]
             )
         commit_batch(delta, totals_dir, batch_id)
 
-    _run(per_key.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
+    _run(checked.writeStream.foreachBatch(row_sink), f"{checkpoint_dir}/rows")
+
+    counts = stream.groupBy("appointment_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated_dir = f"{out_dir}/repeated"
+
+    def key_sink(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(batch.filter(F.col("n") > 1), repeated_dir, batch_id)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(key_sink), f"{checkpoint_dir}/keys")
     return audit_totals(spark, out_dir)
 
 
 def audit_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest committed per-rule totals as (rule, n_violations), non-zero only."""
+    """Current per-rule totals as (rule, n_violations), non-zero only."""
+    parts = []
     totals = read_committed(spark, f"{out_dir}/totals")
-    schema = "rule string, n_violations bigint"
-    if totals is None:
-        return spark.createDataFrame([], schema)
-    last = totals.orderBy(F.col("batch_id").desc()).limit(1)
-    stacked = ", ".join(f"'{r}', `{r}`" for r in AUDIT_RULES)
-    return last.selectExpr(f"stack({len(AUDIT_RULES)}, {stacked}) as (rule, n_violations)").filter(
-        F.col("n_violations") > 0
-    )
+    if totals is not None:
+        last = totals.orderBy(F.col("batch_id").desc()).limit(1)
+        names = [r for r in AUDIT_RULES if r in totals.columns]
+        stacked = ", ".join(f"'{r}', `{r}`" for r in names)
+        parts.append(last.selectExpr(f"stack({len(names)}, {stacked}) as (rule, n_violations)"))
+    repeated = read_committed(spark, f"{out_dir}/repeated")
+    if repeated is not None:
+        latest = latest_per_key(repeated, ["appointment_id"])
+        parts.append(latest.agg(F.sum("n").cast("long").alias("n_violations")).select(
+            F.lit("pk_appointments").alias("rule"), "n_violations"))
+    if not parts:
+        return spark.createDataFrame([], "rule string, n_violations bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.filter(F.col("n_violations") > 0)
 
 
 # Payment ingest ---------------------------------------------------------------
@@ -170,60 +160,43 @@ def audit_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 _PAYMENT_COLS = HOSPITAL["payment_methods"].column_names
 
 
-def _payment_out_schema() -> T.StructType:
-    typed = HOSPITAL["payment_methods"].struct()
-    return T.StructType(
-        list(typed.fields)
-        + [T.StructField("status", T.StringType()), T.StructField("rules", T.ArrayType(T.StringType()))]
-    )
-
-
-def _ingest_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = state.get[0] if state.exists else 0
-    frames = [pdf for pdf in batches]
-    added = sum(len(f) for f in frames)
-    after = before + added
-    state.update((after,))
-    if after == 1:
-        row = frames[0] if len(frames[0]) else next(f for f in frames if len(f))
-        out = row.iloc[:1][_PAYMENT_COLS].copy()
-        rules = list(row.iloc[0]["rules"])
-        out["status"] = "accepted" if not rules else "rejected"
-        out["rules"] = [rules]
-        yield out
-    else:
-        out = pd.DataFrame({c: [None] for c in _PAYMENT_COLS})
-        out["payment_id"] = key[0]
-        out["status"] = "withdrawn"
-        out["rules"] = [["pk_payment_methods"]]
-        yield out
-
-
 def payment_stream_ingest(spark: SparkSession, source: str, checkpoint_dir: str, out_dir: str) -> DataFrame:
     """Ingest the raw payment export as a stream into a typed, validated table.
 
-    Each arriving row is converted and checked on its own; a per-id count in
-    state withdraws an accepted row as soon as a later row repeats its id.
-    Every micro-batch commits its changes (accepted, rejected or withdrawn ids)
-    to ``<out_dir>/changes``; the table is the latest change per id with status
+    Each arriving row is converted and checked on its own.  A streaming
+    aggregation per id keeps the number of rows and the converted row in
+    Spark's state store; every micro-batch commits the ids it touched to
+    ``<out_dir>/changes`` as accepted (one row, no rule broken), rejected (one
+    row breaking a rule) or withdrawn (the id repeated, so an earlier accepted
+    row is taken back).  The table is the latest change per id with status
     accepted, equal to the batch ingest of all rows received.
     """
     table = HOSPITAL["payment_methods"]
     typed = prepare(_stream(spark, source, "payment_methods"), table)
-    rules = [(n, c) for n, c in row_rules(table, typed.columns, DEFAULT_AS_OF)]
+    rules = row_rules(table, typed.columns, DEFAULT_AS_OF)
     checked = typed.select(
-        *_PAYMENT_COLS,
-        F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in rules])).alias("rules"),
+        "payment_id",
+        F.struct(
+            *[c for c in _PAYMENT_COLS if c != "payment_id"],
+            F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in rules])).alias("rules"),
+        ).alias("row"),
     )
-    per_key = checked.groupBy("payment_id").applyInPandasWithState(
-        _ingest_key, _payment_out_schema(), _COUNT_STATE, "update", GroupStateTimeout.NoTimeout
+    per_id = checked.groupBy("payment_id").agg(F.count(F.lit(1)).alias("n"), F.max("row").alias("row"))
+    changes = per_id.select(
+        "payment_id",
+        F.when(F.col("n") > 1, F.lit("withdrawn"))
+        .when(F.size("row.rules") > 0, F.lit("rejected"))
+        .otherwise(F.lit("accepted"))
+        .alias("status"),
+        F.when(F.col("n") > 1, F.array(F.lit("pk_payment_methods"))).otherwise(F.col("row.rules")).alias("rules"),
+        *[F.col(f"row.{c}").alias(c) for c in _PAYMENT_COLS if c != "payment_id"],
     )
     changes_dir = f"{out_dir}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         commit_batch(batch, changes_dir, batch_id)
 
-    _run(per_key.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
+    _run(changes.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
     return ingested_payments(spark, out_dir)
 
 

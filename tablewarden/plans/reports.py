@@ -257,24 +257,28 @@ def visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the same patient's previous visit, per medical record.
 
     Exact repeated rows count once.  The previous visit is the latest one
-    strictly earlier in (visit_date, medical_record_id) order, so rows tied on
-    both share the same predecessor.  The window runs over distinct
-    (patient, date, id) triples only.
+    strictly earlier in (visit_date, medical_record_id) order.  Within one
+    patient and day every record after the lowest id has a same-day
+    predecessor (0 days); the first record of a day looks back to the
+    patient's previous visit day.  The only window runs over one row per
+    (patient, day), bounded by the calendar span rather than by the number of
+    records, so a patient with a very large share of the records is never
+    sorted in one task.
     """
     records = (
         load_one(spark, data_dir, "medical_records")
         .distinct()
         .filter(F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull())
+        .select("medical_record_id", "patient_id", "visit_date")
     )
-    keys = records.select("patient_id", "visit_date", "medical_record_id").distinct()
-    w = Window.partitionBy("patient_id").orderBy("visit_date", "medical_record_id")
-    gaps = keys.withColumn(
-        "days_since_previous", F.datediff(F.col("visit_date"), F.lag("visit_date").over(w)).cast("int")
-    )
-    out = records.select("medical_record_id", "patient_id", "visit_date").join(
-        gaps, ["patient_id", "visit_date", "medical_record_id"], "inner"
-    )
-    return out.select("medical_record_id", "patient_id", "visit_date", "days_since_previous")
+    days = records.groupBy("patient_id", "visit_date").agg(F.min("medical_record_id").alias("__first_id"))
+    w = Window.partitionBy("patient_id").orderBy("visit_date")
+    days = days.withColumn("__previous_day", F.lag("visit_date").over(w))
+    out = records.join(days, ["patient_id", "visit_date"], "inner")
+    gap = F.when(
+        F.col("medical_record_id") == F.col("__first_id"), F.datediff("visit_date", "__previous_day")
+    ).otherwise(F.lit(0))
+    return out.select("medical_record_id", "patient_id", "visit_date", gap.cast("int").alias("days_since_previous"))
 
 
 def completed_without_record(spark: SparkSession, data_dir: str) -> DataFrame:

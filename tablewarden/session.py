@@ -7,10 +7,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job here is written for: adaptive execution re-plans joins from
-# measured shuffle sizes (runtime broadcast of small key sets, split of skewed
-# partitions), and a UTC session keeps date arithmetic independent of the host.
+# Settings every job here is written for.  No join is hinted; a side is
+# broadcast only behind a size check.  At planning time the check uses file
+# sizes with a 4x allowance for decompression, capped at 10 MB; at run time
+# adaptive execution measures the shuffled side and broadcasts it under 32 MB.
+# Anything larger is sort-merge joined, and skewed partitions are split.  A UTC
+# session keeps date arithmetic independent of the host.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.sources.fileCompressionFactor": "4.0",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

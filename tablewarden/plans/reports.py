@@ -33,16 +33,16 @@ def doctor_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     appts = spread(load_one(spark, data_dir, "appointments"))
     slots = (
-        appts.select("appointment_id", "doctor_id", "date", parse_time(F.col("time")).alias("slot"), "canceled")
-        .filter(F.col("doctor_id").isNotNull() & F.col("date").isNotNull() & F.col("slot").isNotNull())
-        .filter(~_true("canceled"))
-        .select("doctor_id", "date", F.col("slot").alias("time"), "appointment_id")
-        .distinct()
+        appts.filter(F.col("doctor_id").isNotNull() & F.col("date").isNotNull() & ~_true("canceled"))
+        .select("doctor_id", "date", parse_time(F.col("time")).alias("time"), "appointment_id")
+        .filter(F.col("time").isNotNull())
+    )
+    # collect_set drops repeated rows of one id and merges map-side, in one shuffle.
+    booked = slots.groupBy("doctor_id", "date", "time").agg(
+        F.sort_array(F.collect_set("appointment_id")).alias("appointment_ids")
     )
-    return (
-        slots.groupBy("doctor_id", "date", "time")
-        .agg(F.count(F.lit(1)).alias("n_appointments"), F.sort_array(F.collect_list("appointment_id")).alias("appointment_ids"))
-        .filter(F.col("n_appointments") >= 2)
+    return booked.filter(F.size("appointment_ids") >= 2).select(
+        "doctor_id", "date", "time", F.size("appointment_ids").cast("bigint").alias("n_appointments"), "appointment_ids"
     )
 
 

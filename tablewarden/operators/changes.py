@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.model import Table
-from tablewarden.operators.keys import check_referenced
+from tablewarden.operators.keys import check_referenced, unique_value
 from tablewarden.operators.rules import row_rules, violation_names
-from tablewarden.operators.validate import VIOLATIONS, flag_rows, prepare, row_key
+from tablewarden.operators.validate import VIOLATIONS, flag_rows, mark_keys, prepare, row_key
 
 
 class ConstraintViolation(RuntimeError):
@@ -73,8 +73,9 @@ def update_rows(
 
     ``changes`` holds the key columns plus the columns to set (NULL is a value
     to set).  A change is rejected when its key repeats within ``changes``,
-    names no current row, or leaves a changed row breaking a row rule or a
-    foreign key.  Accepted changes apply to every current row with that key;
+    names no current row, or leaves a changed row breaking a row rule, a
+    foreign key or a unique column.  Uniqueness is checked on the final state,
+    so two rows may swap values.  Accepted changes apply to every current row with that key;
     all other rows are unchanged.  Key columns never change.
     """
     keys = list(table.primary_key)
@@ -109,6 +110,24 @@ def update_rows(
                     F.concat(F.col("__bad"), F.array(F.lit(f"fk_{table.name}_{fk.column}"))),
                 ).otherwise(F.col("__bad")),
             ).drop(f"__ok_{fk.column}")
+    # Unique columns are checked on the final state, so two rows may swap values.
+    for i, col in enumerate(table.unique):
+        if col not in set_cols:
+            continue
+        text = table.col(col).dtype == "string"
+        shared = (
+            applied.groupBy(unique_value(col, text).alias("__v"))
+            .agg(F.count(F.lit(1)).alias("__n"))
+            .filter(F.col("__n") > 1)
+            .select("__v")
+        )
+        flag = f"__uq_{i}"
+        checked = mark_keys(checked, shared, [unique_value(col, text)], ["__v"], flag, null_equal=True)
+        checked = checked.withColumn(
+            "__bad",
+            F.when(F.col("__chg") & F.col(flag), F.concat(F.col("__bad"), F.array(F.lit(f"uq_{table.name}_{col}"))))
+            .otherwise(F.col("__bad")),
+        ).drop(flag)
     bad_keys = checked.filter(F.col("__chg") & (F.size("__bad") > 0)).select(*keys, "__bad")
     bad_key_set = bad_keys.select(*keys).distinct()
 

@@ -162,3 +162,20 @@ def test_update_rejects_repeated_changes_and_rechecks(spark):
     assert sorted(tuple(r) for r in new.collect()) == [(1, False, True, False), (2, True, False, False),
                                                        (3, True, False, False)]
     assert {r.row_key: r.rules for r in rejected.collect()} == {"2": ["repeated_change"], "3": ["chk_status"]}
+
+
+def test_update_checks_unique_values_on_the_final_state(spark):
+    schema = "staff_id long, staff_name string, accountant boolean, admin boolean, receptionist boolean, " \
+             "phone_number string, dept_id int"
+    # Made-up staff rows.
+    current = spark.createDataFrame(
+        [(1, "a", True, False, False, "100", None), (2, "b", True, False, False, "200", None),
+         (3, "c", True, False, False, "300", None)], schema)
+    swap = spark.createDataFrame([(1, "200"), (2, "100")], "staff_id long, phone_number string")
+    new, rejected = update_rows(HOSPITAL["staff"], current, swap, {}, AS_OF)
+    assert rejected.count() == 0
+    assert sorted((r.staff_id, r.phone_number) for r in new.collect()) == [(1, "200"), (2, "100"), (3, "300")]
+    clash = spark.createDataFrame([(1, "300 ")], "staff_id long, phone_number string")
+    new, rejected = update_rows(HOSPITAL["staff"], current, clash, {}, AS_OF)
+    assert {r.row_key: r.rules for r in rejected.collect()} == {"1": ["uq_staff_phone_number"]}
+    assert sorted(r.phone_number for r in new.collect()) == ["100", "200", "300"]

@@ -1,6 +1,6 @@
 """Run one hospital job from the command line.
 
-    spark-submit --master yarn -m tablewarden hospital_audit_summary /data/hospital /shared/out/audit
+    spark-submit --py-files tablewarden.zip tablewarden/__main__.py hospital_audit_summary /data/hospital /shared/out/audit
     python -m tablewarden doctor_daily_load /data/hospital /tmp/daily --master local[8]
 
 The job reads ``<data_dir>/<table>.parquet`` and its result is written as

@@ -249,6 +249,21 @@ def parent_key_map(schema: Schema, tables: Mapping[str, DataFrame], child: str)
     return out
 
 
+def shared_parent_keys(schema: Schema, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Distinct non-NULL key values of every table that some other table references.
+
+    Built once and persisted, so children checked side by side reuse one key
+    set per parent instead of each re-reading and re-aggregating the parent.
+    Callers unpersist them when done.
+    """
+    out = {}
+    for _, fk in schema.edges(tables):
+        if fk.parent not in out:
+            col = fk.parent_column
+            out[fk.parent] = tables[fk.parent].select(col).filter(F.col(col).isNotNull()).distinct().persist()
+    return out
+
+
 def audit_rows(schema: Schema, tables: Mapping[str, DataFrame], as_of: str) -> DataFrame:
     """Violations of every declared rule across ``tables``, each checked against
     its parents as given: (table_name, row_key, rule, n_rows)."""

@@ -15,6 +15,7 @@ from tablewarden.operators.validate import (
     parent_key_map,
     prepare,
     row_key,
+    shared_parent_keys,
     violation_counts,
 )
 from tablewarden.plans.common import load, union_all
@@ -47,14 +48,21 @@ def write_audit_rows(
     read back.
     """
 
+    keys = shared_parent_keys(HOSPITAL, tables)
+
     def one(name: str) -> None:
         table = HOSPITAL[name]
-        rows = violation_counts(table, prepare(tables[name], table), parent_key_map(HOSPITAL, tables, name), as_of)
+        parents = {fk.parent: keys[fk.parent] for fk in table.foreign_keys if fk.parent in keys}
+        rows = violation_counts(table, prepare(tables[name], table), parents, as_of)
         rows.drop("table_name").write.mode("errorifexists").parquet(f"{out_dir}/table_name={name}")
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for future in [pool.submit(one, name) for name in tables]:
-            future.result()
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for future in [pool.submit(one, name) for name in tables]:
+                future.result()
+    finally:
+        for df in keys.values():
+            df.unpersist()
     return spark.read.parquet(out_dir).select("table_name", "row_key", "rule", "n_rows")
 
 

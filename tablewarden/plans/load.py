@@ -45,9 +45,7 @@ def _load_table(spark: SparkSession, data_dir: str, name: str, accepted: dict[st
                 attempt: str) -> None:
     table = HOSPITAL[name]
     typed = prepare(load_one(spark, data_dir, name), table)
-    parent_keys = {
-        fk.parent: accepted[fk.parent].select(fk.parent_column) for fk in table.foreign_keys if fk.parent in accepted
-    }
+    parent_keys = {fk.parent: accepted[fk.parent] for fk in table.foreign_keys if fk.parent in accepted}
     flagged = flag_rows(table, typed, parent_keys, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(flagged.filter(F.size(VIOLATIONS) == 0), f"{attempt}/accepted", table)
@@ -93,8 +91,15 @@ def run_load(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFA
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
             for future in [pool.submit(load_and_commit, name) for name in level]:
                 future.result()
+        # Children only need each accepted parent's distinct keys: build them
+        # once per parent and share them across the next levels' jobs.
         for name in level:
-            accepted[name] = spark.read.parquet(f"{out_dir}/{name}/accepted")
+            if HOSPITAL.children(name, EXPORT_TABLES):
+                col = HOSPITAL[name].primary_key[0]
+                rows = spark.read.parquet(f"{out_dir}/{name}/accepted")
+                accepted[name] = rows.select(col).filter(F.col(col).isNotNull()).distinct().persist()
+    for keys in accepted.values():
+        keys.unpersist()
     return union_all([spark.read.parquet(f"{out_dir}/{n}/summary") for lvl in LOAD_LEVELS for n in lvl])
 
 

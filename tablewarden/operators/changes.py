@@ -75,8 +75,8 @@ def update_rows(
     to set).  A change is rejected when its key repeats within ``changes``,
     names no current row, or leaves a changed row breaking a row rule, a
     foreign key or a unique column.  Uniqueness is checked on the final state,
-    so two rows may swap values.  Accepted changes apply to every current row with that key;
-    all other rows are unchanged.  Key columns never change.
+    so two rows may swap values.  Accepted changes apply to every current row
+    with that key; all other rows are unchanged.  Key columns never change.
     """
     keys = list(table.primary_key)
     set_cols = [c for c in changes.columns if c not in keys]

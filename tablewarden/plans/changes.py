@@ -44,6 +44,26 @@ def append_appointments(
     return append_rows(HOSPITAL["appointments"], stored, batch, parents, as_of, on_violation="quarantine")
 
 
+def append_appointment_batch(
+    spark: SparkSession,
+    stored: DataFrame,
+    batch: DataFrame,
+    patients: DataFrame,
+    doctors: DataFrame,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Append a batch to stored appointments and write the result as a new snapshot.
+
+    Rejected batch rows go to ``<out_dir>/quarantine`` with their keys and rule
+    names; the new table (stored rows unchanged plus accepted batch rows) goes
+    to ``<out_dir>/table`` and is returned as read back.
+    """
+    new_table, rejected = append_appointments(stored, batch, patients, doctors)
+    table, out = _snapshot(spark, new_table, "appointments-append", out_dir)
+    rejected.write.parquet(f"{out}/quarantine")
+    return table
+
+
 def _snapshot(spark: SparkSession, df: DataFrame, purpose: str, out_dir: str | None) -> tuple[DataFrame, str]:
     out = out_dir or scratch_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(f"{out}/table")

@@ -83,7 +83,9 @@ def appointment_stream_audit(
       passed at first.
 
     Returns (rule, n_violations) for rules with violations, equal to the batch
-    audit of the same rows whatever the arrival order.
+    audit of the same rows whatever the arrival order.  Each query keeps its
+    own checkpoint under ``checkpoint_dir``; after both have processed the same
+    files their totals describe the same rows.
     """
     table = HOSPITAL["appointments"]
     stream = _stream(spark, source, "appointments")

@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,7 @@ LOAD_LEVELS = (
 
 def _load_table(spark: SparkSession, data_dir: str, name: str, accepted: dict[str, DataFrame], as_of: str,
                 attempt: str) -> None:
+    """Validate one table against its parents' accepted keys and write its outputs to ``attempt``."""
     table = HOSPITAL[name]
     typed = prepare(load_one(spark, data_dir, name), table)
     parent_keys = {fk.parent: accepted[fk.parent] for fk in table.foreign_keys if fk.parent in accepted}
@@ -73,34 +74,42 @@ def run_load(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFA
     types), ``quarantine`` (table, row key, rule names; never other values) and
     ``summary`` (rows rejected per rule plus ``accepted``).  Completed tables
     are reused, so calling this again after a stop resumes the load.
+
+    Each table starts as soon as its own parents are committed (nurse does not
+    wait for payments), and runs as its own Spark job sharing the executors.
     """
-    accepted: dict[str, DataFrame] = {}
+    order = [name for level in LOAD_LEVELS for name in level]
+    parent_keys: dict[str, DataFrame] = {}
+    futures: dict[str, Future] = {}
 
     def load_and_commit(name: str) -> None:
+        table = HOSPITAL[name]
+        for parent in {fk.parent for fk in table.foreign_keys if fk.parent in futures}:
+            futures[parent].result()
         final = f"{out_dir}/{name}"
-        if path_exists(spark, final):
-            return
-        attempt = f"{out_dir}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
-        _load_table(spark, data_dir, name, accepted, as_of, attempt)
-        if not rename(spark, attempt, final) and not path_exists(spark, final):
-            raise RuntimeError(f"could not commit {name} to {final}")
-
-    for level in LOAD_LEVELS:
-        # Tables of one level only read committed parents, so they load as
-        # concurrent Spark jobs sharing the executors.
-        with ThreadPoolExecutor(max_workers=len(level)) as pool:
-            for future in [pool.submit(load_and_commit, name) for name in level]:
-                future.result()
-        # Children only need each accepted parent's distinct keys: build them
-        # once per parent and share them across the next levels' jobs.
-        for name in level:
-            if HOSPITAL.children(name, EXPORT_TABLES):
-                col = HOSPITAL[name].primary_key[0]
-                rows = spark.read.parquet(f"{out_dir}/{name}/accepted")
-                accepted[name] = rows.select(col).filter(F.col(col).isNotNull()).distinct().persist()
-    for keys in accepted.values():
-        keys.unpersist()
-    return union_all([spark.read.parquet(f"{out_dir}/{n}/summary") for lvl in LOAD_LEVELS for n in lvl])
+        if not path_exists(spark, final):
+            attempt = f"{out_dir}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+            _load_table(spark, data_dir, name, parent_keys, as_of, attempt)
+            if not rename(spark, attempt, final) and not path_exists(spark, final):
+                raise RuntimeError(f"could not commit {name} to {final}")
+        if HOSPITAL.children(name, EXPORT_TABLES):
+            # Children need only the accepted rows' distinct keys: build them once.
+            col = table.primary_key[0]
+            rows = spark.read.parquet(f"{final}/accepted")
+            parent_keys[name] = rows.select(col).filter(F.col(col).isNotNull()).distinct().persist()
+
+    try:
+        # Parents are submitted before their children; one worker per table, so a
+        # child waiting on its parents never holds up a table it depends on.
+        with ThreadPoolExecutor(max_workers=len(order)) as pool:
+            for name in order:
+                futures[name] = pool.submit(load_and_commit, name)
+            for name in order:
+                futures[name].result()
+    finally:
+        for keys in parent_keys.values():
+            keys.unpersist()
+    return union_all([spark.read.parquet(f"{out_dir}/{n}/summary") for n in order])
 
 
 def hospital_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:

@@ -165,57 +165,66 @@ _PAYMENT_COLS = HOSPITAL["payment_methods"].column_names
 def payment_stream_ingest(spark: SparkSession, source: str, checkpoint_dir: str, out_dir: str) -> DataFrame:
     """Ingest the raw payment export as a stream into a typed, validated table.
 
-    Each arriving row is converted and checked on its own.  A streaming
-    aggregation per id keeps the number of rows and the converted row in
-    Spark's state store; every micro-batch commits the ids it touched to
-    ``<out_dir>/changes`` as accepted (one row, no rule broken), rejected (one
-    row breaking a rule) or withdrawn (the id repeated, so an earlier accepted
-    row is taken back).  The table is the latest change per id with status
-    accepted, equal to the batch ingest of all rows received.
+    Two streaming queries read the same files:
+
+    * a stateless one converts and checks each arriving row on its own and
+      appends it, with the names of the rules it breaks, to ``<out_dir>/rows``;
+    * a stateful one keeps only a row count per payment id in Spark's state
+      store and logs the new count of every id a micro-batch touches to
+      ``<out_dir>/counts``.
+
+    The table is the logged rows that break no rule and whose id's latest count
+    is one, so a row accepted earlier is withdrawn as soon as a later row
+    repeats its id.  It equals the batch ingest of all rows received.  State
+    holds one count per id, never the rows themselves.
     """
     table = HOSPITAL["payment_methods"]
-    typed = prepare(_stream(spark, source, "payment_methods"), table)
+    stream = _stream(spark, source, "payment_methods")
+    typed = prepare(stream, table)
     rules = row_rules(table, typed.columns, DEFAULT_AS_OF)
     checked = typed.select(
-        "payment_id",
-        F.struct(
-            *[c for c in _PAYMENT_COLS if c != "payment_id"],
-            F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in rules])).alias("rules"),
-        ).alias("row"),
+        *_PAYMENT_COLS, F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in rules])).alias("rules")
     )
-    per_id = checked.groupBy("payment_id").agg(F.count(F.lit(1)).alias("n"), F.max("row").alias("row"))
-    changes = per_id.select(
-        "payment_id",
-        F.when(F.col("n") > 1, F.lit("withdrawn"))
-        .when(F.size("row.rules") > 0, F.lit("rejected"))
-        .otherwise(F.lit("accepted"))
-        .alias("status"),
-        F.when(F.col("n") > 1, F.array(F.lit("pk_payment_methods"))).otherwise(F.col("row.rules")).alias("rules"),
-        *[F.col(f"row.{c}").alias(c) for c in _PAYMENT_COLS if c != "payment_id"],
-    )
-    changes_dir = f"{out_dir}/changes"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, changes_dir, batch_id)
+    def row_sink(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(batch, f"{out_dir}/rows", batch_id)
 
-    _run(changes.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
+    _run(checked.writeStream.foreachBatch(row_sink), f"{checkpoint_dir}/rows")
+
+    counts = stream.groupBy("payment_id").agg(F.count(F.lit(1)).alias("n"))
+
+    def count_sink(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(batch, f"{out_dir}/counts", batch_id)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(count_sink), f"{checkpoint_dir}/counts")
     return ingested_payments(spark, out_dir)
 
 
+def _payment_state(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Logged rows with their id's latest count, or None before the first batch."""
+    rows = read_committed(spark, f"{out_dir}/rows")
+    counts = read_committed(spark, f"{out_dir}/counts")
+    if rows is None or counts is None:
+        return None
+    latest = latest_per_key(counts, ["payment_id"]).select("payment_id", "n")
+    return rows.drop("batch_id").join(latest, "payment_id", "inner")
+
+
 def ingested_payments(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current accepted payments from the committed change log."""
-    log = read_committed(spark, f"{out_dir}/changes")
-    if log is None:
+    """Current accepted payments: rows breaking no rule whose id occurs once."""
+    state = _payment_state(spark, out_dir)
+    if state is None:
         return spark.createDataFrame([], HOSPITAL["payment_methods"].struct())
-    latest = latest_per_key(log, ["payment_id"])
-    return latest.filter(F.col("status") == "accepted").select(*_PAYMENT_COLS)
+    return state.filter((F.col("n") == 1) & (F.size("rules") == 0)).select(*_PAYMENT_COLS)
 
 
 def payment_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current rejected or withdrawn payment ids with rule names (never card numbers)."""
-    log = read_committed(spark, f"{out_dir}/changes")
-    latest = latest_per_key(log, ["payment_id"])
-    return latest.filter(F.col("status") != "accepted").select("payment_id", "status", "rules")
+    """Current rejected or withdrawn payment rows: ids and rule names, never card numbers."""
+    state = _payment_state(spark, out_dir)
+    rules = F.when(F.col("n") > 1, F.array_union(F.col("rules"), F.array(F.lit("pk_payment_methods")))).otherwise(
+        F.col("rules")
+    )
+    return state.select("payment_id", rules.alias("rules")).filter(F.size("rules") > 0)
 
 
 # Visit counts -------------------------------------------------------------------

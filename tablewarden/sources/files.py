@@ -45,3 +45,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 def parent_dir(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[0]
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.sources.files import path_exists, rename
+from tablewarden.sources.files import child_names, path_exists, rename
 
 
 def committed(spark: SparkSession, base: str, batch_id: int) -> bool:
@@ -32,14 +32,12 @@ def commit_batch(df: DataFrame, base: str, batch_id: int) -> None:
     rename(spark, attempt, target)
 
 
-def read_committed(spark: SparkSession, base: str, schema_hint: DataFrame | None = None) -> DataFrame | None:
-    """All committed batches under ``base`` with their ``batch_id`` column, or None."""
-    if not path_exists(spark, base):
-        return None
-    try:
-        return spark.read.parquet(base)
-    except Exception:
+def read_committed(spark: SparkSession, base: str) -> DataFrame | None:
+    """All committed batches under ``base`` with their ``batch_id`` column, or
+    None while no batch has been committed."""
+    if not any(name.startswith("batch_id=") for name in child_names(spark, base)):
         return None
+    return spark.read.parquet(base)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:

@@ -73,3 +73,36 @@ def test_audit_matches_brute_force_under_any_partitioning(spark, rows, parts):
         for rule in r.violations:
             per_rule[(str(r.appointment_id), rule)] += 1
     assert per_rule == got
+
+
+def test_hot_doctor_holding_a_third_of_rows(spark):
+    """One doctor and one patient each hold a third of the rows; results stay exact
+    with few shuffle partitions, so the hot key shares its partition with others."""
+    n = 3000
+    # Made-up appointment rows: ids repeat every 1000, so each id is held three times.
+    rows = [
+        (i % 1000, "09:00", None, 1 if i % 3 == 0 else 2 + i % 50, 7 if i % 3 == 0 else 8 + i % 40,
+         i % 2 == 0, i % 5 == 0, None)
+        for i in range(n)
+    ]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    table = HOSPITAL["appointments"]
+    parents = {
+        "patients": spark.createDataFrame([(p,) for p in range(1, 60)], "patient_id long"),
+        "doctors": spark.createDataFrame([(d,) for d in range(7, 40)], "doctor_id long"),
+    }
+    expected = Counter()
+    for aid, _, _, pid, did, *_ in rows:
+        expected[(str(aid), "pk_appointments")] += 1
+        if did >= 40:
+            expected[(str(aid), "fk_appointments_doctor_id")] += 1
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        counts = violation_counts(table, prepare(df, table), parents, AS_OF)
+        got = Counter({(r.row_key, r.rule): r.n_rows for r in counts.collect()})
+        flagged = flag_rows(table, prepare(df, table), parents, AS_OF)
+        n_flagged = flagged.count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == expected
+    assert n_flagged == n

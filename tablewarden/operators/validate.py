@@ -127,37 +127,34 @@ def violation_counts(
         per_key = df.filter(_nonnull(pk)).groupBy(*pk).agg(F.count(F.lit(1)).alias(COUNT))
         parts.append(per_key.filter(F.col(COUNT) > 1).select(rk, F.lit(pk_rule(table)).alias("rule"), COUNT))
     else:
-        per_key = (
-            df.filter(_nonnull(pk))
-            .select(rk, *key_exprs(df, pk, tk))
-            .groupBy("row_key", *pk)
-            .agg(F.count(F.lit(1)).alias(COUNT))
-        )
-        dup = per_key.groupBy(*pk).agg(F.sum(COUNT).alias("__total")).filter(F.col("__total") > 1)
+        # Normalised keys held more than once (partial aggregation), then the
+        # rows holding them, counted per stored spelling of the key.
+        keyed = df.filter(_nonnull(pk)).select(rk, *key_exprs(df, pk, tk))
+        dup = keyed.groupBy(*pk).agg(F.count(F.lit(1)).alias("__total")).filter(F.col("__total") > 1).select(*pk)
         parts.append(
-            per_key.join(dup, pk, "left_semi").select("row_key", F.lit(pk_rule(table)).alias("rule"), COUNT)
+            keyed.join(dup, pk, "left_semi")
+            .groupBy("row_key")
+            .agg(F.count(F.lit(1)).alias(COUNT))
+            .select("row_key", F.lit(pk_rule(table)).alias("rule"), COUNT)
         )
 
     for col in table.unique:
         if col not in df.columns:
             continue
         text = table.col(col).dtype == "string"
-        per_value = (
-            df.select(rk, unique_value(col, text).alias("__value"))
-            .groupBy("row_key", "__value")
-            .agg(F.count(F.lit(1)).alias(COUNT))
-        )
+        valued = df.select(rk, unique_value(col, text).alias("__value"))
+        # Values held by more than one row (NULLs form one group), found with
+        # partial aggregation; usually a small set matched back to the rows.
         dup = (
-            per_value.groupBy("__value")
-            .agg(F.sum(COUNT).alias("__total"))
+            valued.groupBy("__value")
+            .agg(F.count(F.lit(1)).alias("__total"))
             .filter(F.col("__total") > 1)
             .select(F.col("__value").alias("__dup"))
         )
-        # One row key can hold several shared values (its rows differ), so sum per key.
         parts.append(
-            per_value.join(dup, per_value["__value"].eqNullSafe(dup["__dup"]), "left_semi")
+            valued.join(dup, valued["__value"].eqNullSafe(dup["__dup"]), "left_semi")
             .groupBy("row_key")
-            .agg(F.sum(COUNT).cast("bigint").alias(COUNT))
+            .agg(F.count(F.lit(1)).alias(COUNT))
             .select("row_key", F.lit(uq_rule(table, col)).alias("rule"), COUNT)
         )
 

@@ -4,8 +4,9 @@ The load runs level by level, parents first.  Each table is validated against
 the rows already *accepted* for its parents, so a rejected nurse also rejects
 the patients that name her, their visits, and so on down the graph.
 
-Every table's output (accepted rows, quarantine, rule summary) is written to a
-fresh attempt folder and then renamed into place in one step.  A table folder
+Every table's output (accepted rows and quarantine) is written to a fresh
+attempt folder and then renamed into place in one step; the rule summary is
+committed the same way once all tables are in.  A table folder
 therefore either holds complete output or does not exist, and a stopped job
 restarted with the same output location resumes after the last completed
 table.  Accepted parents are read back from storage, which also cuts the
@@ -55,25 +56,34 @@ def _load_table(spark: SparkSession, data_dir: str, name: str, accepted: dict[st
         ).write.parquet(f"{attempt}/quarantine")
     finally:
         flagged.unpersist()
-    rejected = (
-        spark.read.parquet(f"{attempt}/quarantine")
-        .select("table_name", F.explode("rules").alias("rule"))
-        .groupBy("table_name", "rule")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    kept = spark.read.parquet(f"{attempt}/accepted").agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(name).alias("table_name"), F.lit("accepted").alias("rule"), "n_rows"
-    )
-    rejected.unionByName(kept).coalesce(1).write.parquet(f"{attempt}/summary")
+
+
+def _rule_summary(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
+    """Rows rejected per table and rule, plus accepted rows per table, from the committed output."""
+    parts = []
+    for name in names:
+        parts.append(
+            spark.read.parquet(f"{out_dir}/{name}/quarantine")
+            .select("table_name", F.explode("rules").alias("rule"))
+            .groupBy("table_name", "rule")
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+        )
+        parts.append(
+            spark.read.parquet(f"{out_dir}/{name}/accepted")
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(name).alias("table_name"), F.lit("accepted").alias("rule"), "n_rows")
+        )
+    return union_all(parts)
 
 
 def run_load(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Load the twelve tables into ``out_dir`` and return the rule summary.
 
     Output per table: ``<out_dir>/<table>/accepted`` (declared column order and
-    types), ``quarantine`` (table, row key, rule names; never other values) and
-    ``summary`` (rows rejected per rule plus ``accepted``).  Completed tables
-    are reused, so calling this again after a stop resumes the load.
+    types) and ``quarantine`` (table, row key, rule names; never other values);
+    then ``<out_dir>/summary`` (rows rejected per table and rule, plus
+    ``accepted``).  Completed tables are reused, so calling this again after a
+    stop resumes the load.
 
     Each table starts as soon as its own parents are committed (nurse does not
     wait for payments), and runs as its own Spark job sharing the executors.
@@ -109,7 +119,14 @@ def run_load(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFA
     finally:
         for keys in parent_keys.values():
             keys.unpersist()
-    return union_all([spark.read.parquet(f"{out_dir}/{n}/summary") for n in order])
+    # The rule summary is built once from the committed tables and committed the same way.
+    summary = f"{out_dir}/summary"
+    if not path_exists(spark, summary):
+        attempt = f"{out_dir}/_attempts/summary-{uuid.uuid4().hex[:12]}"
+        _rule_summary(spark, out_dir, order).coalesce(1).write.parquet(attempt)
+        if not rename(spark, attempt, summary) and not path_exists(spark, summary):
+            raise RuntimeError(f"could not commit the summary to {summary}")
+    return spark.read.parquet(summary)
 
 
 def hospital_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:

@@ -5,10 +5,12 @@ Each job takes ``(spark, data_dir)`` and returns a DataFrame over the whole tabl
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import mixing, near_duplicates, quality
+from tablewarden.llm import bpe, mixing, near_duplicates, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +33,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_quality(_table(spark, data_dir, "documents"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return judged.select("doc_id", *[f"quality.{name}" for name in names])
+
+
+def token_digests(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Encode every document and decode it again; digests of the ids and of the decoded text."""
+    vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = bpe.encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary_file)
+    encoded = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(F.array_join("ids", " "), 256)})
+    decoded = bpe.decode_documents(encoded, vocabulary_file)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import bpe, mixing, near_duplicates, quality
+from tablewarden.llm import bpe, context_tree, mixing, near_duplicates, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,9 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary_file: str | Non
     encoded = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(F.array_join("ids", " "), 256)})
     decoded = bpe.decode_documents(encoded, vocabulary_file)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model of four fifths of them, picked by a checksum of their ids."""
+    picked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1
+    return context_tree.score_documents(_table(spark, data_dir, "documents"), picked)

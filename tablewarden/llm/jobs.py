@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import bpe, context_tree, mixing, near_duplicates, quality
+from tablewarden.llm import bpe, context_tree, mixing, near_duplicates, quality, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,12 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of four fifths of them, picked by a checksum of their ids."""
     picked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1
     return context_tree.score_documents(_table(spark, data_dir, "documents"), picked)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with a count of each pattern and a digest of their spans."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    fixed = F.filter("secrets", lambda s: s["kind"] != "tagged")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import bpe, context_tree, mixing, near_duplicates, quality, secrets
+from tablewarden.llm import bpe, context_tree, mixing, near_duplicates, neighbours, quality, secrets, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,21 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+#: Which sites and sections to take, and which to leave; the longest that covers a url counts.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take every page, by its url; the words of all page titles serve as dictionary."""
+    pages = _table(spark, data_dir, "pages")
+    title = F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1)
+    judged = urls.judge_urls(pages.select("page_id", "url"), URL_RULES, urls.word_counts(title, pages))
+    return judged.select("page_id", "judged.host", "judged.path", "judged.rule", "judged.verdict")
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one, searched among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))

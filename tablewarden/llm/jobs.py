@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import bpe, context_tree, mixing, near_duplicates, neighbours, quality, secrets, urls
+from tablewarden.llm import bpe, context_tree, mixing, near_duplicates, neighbours, paragraphs, quality, secrets, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one, searched among all."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def paragraph_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs that documents repeat from others, and where each was first."""
+    return paragraphs.repeated_paragraphs(_table(spark, data_dir, "documents"))

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.llm.components import checkpointed, connected_components
-from tablewarden.llm.shingles import chunks, hash_shingles, hash_words, shingle_sets
+from tablewarden.llm.shingles import chunks, hash_shingles, hash_words
+from tablewarden.llm.similar_sets import connect_group, similar_pairs
 
 COORDINATES = 64
 MATCHES = 40
@@ -115,53 +116,13 @@ def _candidate_groups(nodes: DataFrame, ratio: tuple[int, int]) -> DataFrame:
 
 
 def _confirm_group(group: pd.DataFrame, ratio: tuple[int, int]) -> pd.DataFrame:
-    """Links that connect what the full sets of one group connect."""
-    near, whole = ratio
-    ids, sketch = group["id"].to_numpy(), np.ascontiguousarray(group[_SKETCH].to_numpy(np.int64)).view(np.uint8)
-    sets = list(shingle_sets(list(group["text"])))
-    sizes = np.array([len(x) for x in sets])
-    _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    sets = np.split(numbers, np.cumsum(sizes)[:-1])
-    present = np.zeros(len(numbers), dtype=bool)
-    root = np.arange(len(ids))
-    links = []
-
-    def linked(k: int, partners: np.ndarray) -> np.ndarray:
-        begins = np.concatenate([[0], np.cumsum(sizes[partners])[:-1]])
-        both = np.add.reduceat(present[np.concatenate([sets[j] for j in partners])].astype(np.int64), begins)
-        return partners[whole * both >= near * (sizes[partners] + sizes[k] - both)]
-
-    for k in range(1, len(ids)):
+    sketch = np.ascontiguousarray(group[_SKETCH].to_numpy(np.int64)).view(np.uint8)
+
+    def agreement(k: int) -> np.ndarray:
         equal = np.count_nonzero(sketch[:k] == sketch[k], axis=1)
-        fits = (equal >= MATCHES) & (sizes[:k] * whole >= sizes[k] * near) & (sizes[k] * whole >= sizes[:k] * near)
-        partners = np.flatnonzero(fits)
-        partners = partners[np.argsort(-equal[partners], kind="stable")]
-        present[sets[k]] = True
-        while len(partners):  # the most similar of each component first, then whatever is still apart
-            _, first = np.unique(root[partners], return_index=True)
-            tried = partners[first]
-            found = linked(k, tried)
-            links += [(ids[k], ids[j]) for j in found]
-            root[np.isin(root, root[found])] = k
-            partners = np.delete(partners, first)
-            partners = partners[root[partners] != k]
-            if len(partners) and len(found) == 0:
-                found = linked(k, partners)
-                links += [(ids[k], ids[j]) for j in found]
-                root[np.isin(root, root[found])] = k
-                break
-        present[sets[k]] = False
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-
-def _confirm_pairs(batches: Iterator[pd.DataFrame], ratio: tuple[int, int]) -> Iterator[pd.DataFrame]:
-    near, whole = ratio
-    for batch in batches:
-        keep = []
-        for x, y in zip(shingle_sets(list(batch["text_a"])), shingle_sets(list(batch["text_b"])), strict=True):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(whole * both >= near * (len(x) + len(y) - both))
-        yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
+        return np.where(equal >= MATCHES, equal, 0)
+
+    return connect_group(group["id"].to_numpy(), list(group["text"]), ratio, agreement)
 
 
 def _links(docs: DataFrame, classes: DataFrame, ratio: tuple[int, int], limits: tuple[int, int]) -> DataFrame:
@@ -181,7 +142,7 @@ def _links(docs: DataFrame, classes: DataFrame, ratio: tuple[int, int], limits:
     met = posts.join(posts.withColumnRenamed("x", "y"), "pair").where((F.col("x.id") < F.col("y.id")) & close & (_matches("x", "y") >= MATCHES))
     pairs = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return links.union(pairs.mapInPandas(lambda batches: _confirm_pairs(batches, ratio), "a long, b long"))
+    return links.union(pairs.mapInPandas(lambda batches: similar_pairs(batches, ratio), "a long, b long"))
 
 
 def near_duplicates(

@@ -13,6 +13,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from tablewarden.llm.lexicon import build_automaton, find_words
 from tablewarden.session import scratch_dir
 
-LEXICON_WORDS = 200_000
+LEXICON_WORDS = 100_000
 LEXICON_MIN_COUNT = 3
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
+_ROWS = 500
 _SPACES = "[\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
 
 
@@ -50,28 +52,35 @@ class WordVocabulary:
         letters = [chr(b) if b in visible else chr(next(hidden)) for b in range(256)]
         self.inner = [self.ids[c] for c in letters]
         self.last = [self.ids[c + model["end_of_word_suffix"]] for c in letters]
-        self.words = regex.compile(split.replace("\\s", _SPACES[1:-2])).findall
+        self.parts = regex.compile(split.replace("\\s", _SPACES[1:-2])).findall
+        self.gaps = regex.compile(_SPACES)
+        self.merge = lru_cache(maxsize=CACHED_WORDS)(self._merge)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
-    def split(self, text: str) -> list[str]:
-        """The words of ``text``; a special token stays one word with a leading NUL."""
-        if not any(mark in text for mark in self.special):
-            return self.words(self._normal(text))
-        out = []
-        for piece in self.marks.split(text):
-            out += ["\0" + piece] if piece in self.special else self.words(self._normal(piece))
-        return out
+    def words_of(self, text: str) -> list[str]:
+        """``text`` cut at white space.  No id crosses such a cut, so each word can be encoded alone."""
+        if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the vocabulary
+            return [w for w in self.gaps.split(text) if w]
+        return text.split()
+
+    def encode_word(self, word: str) -> list[int]:
+        ids: list[int] = []
+        for piece in self.marks.split(word) if any(mark in word for mark in self.special) else [word]:
+            if piece in self.special:
+                ids.append(self.special[piece])
+            else:
+                for part in self.parts(self._normal(piece)):
+                    ids += self.merge(part)
+        return ids
 
     @staticmethod
     def _normal(text: str) -> str:
         # Letters are lowered one by one, so a capital sigma never becomes a final one.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
-    def merge(self, word: str) -> list[int]:
-        """The ids of one word: the pair of lowest rank is merged first, from the left."""
-        if word[:1] == "\0" and word[1:] in self.special:
-            return [self.special[word[1:]]]
-        data = word.encode("utf-8", "surrogatepass")
+    def _merge(self, part: str) -> list[int]:
+        """The ids of a run of letters, a digit or a run of signs: the pair of lowest rank merges first, from the left."""
+        data = part.encode("utf-8", "surrogatepass")
         parts = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
         if len(parts) > 64:
             return self._merge_long(parts)
@@ -110,12 +119,12 @@ def _vocabulary(source: str) -> WordVocabulary:
 
 
 def _count_words(batches: Iterator[pd.DataFrame], source: str) -> Iterator[pd.DataFrame]:
-    split, seen = _vocabulary(source).split, Counter()
+    words_of, seen = _vocabulary(source).words_of, Counter()
     table = lambda: pd.DataFrame({"word": list(seen), "n": list(seen.values())})
     for batch in batches:
         for text in batch["text"]:
-            seen.update(split(text or ""))
-            if len(seen) > CACHED_WORDS:
+            seen.update(words_of(text or ""))
+            if len(seen) > 5 * CACHED_WORDS:
                 yield table()
                 seen.clear()
     yield table()
@@ -127,7 +136,7 @@ def build_lexicon(docs: DataFrame, source: str, size: int = LEXICON_WORDS) -> st
     counts = docs.select("text").mapInPandas(lambda b: _count_words(b, source), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.where(F.col("n") >= LEXICON_MIN_COUNT).orderBy(F.desc("n"), "word").limit(size).select("word").toPandas()["word"]
     words = sorted((w.encode("utf-8", "surrogatepass"), w) for w in top)
-    ids = [_vocabulary(source).merge(w) for _, w in words]
+    ids = [_vocabulary(source).encode_word(w) for _, w in words]
     automaton = build_automaton([data for data, _ in words])
     ends = np.cumsum([0, *map(len, ids)])
     flat = np.array([i for own in ids for i in own], dtype=np.int64)
@@ -149,43 +158,42 @@ def _share(spark: SparkSession, values: np.ndarray) -> str:
     return path.rsplit("/", 1)[-1]
 
 
-def _encode(batches: Iterator[pd.DataFrame], source: str, file: str) -> Iterator[pd.DataFrame]:
+def _encode(batches: Iterator[pd.DataFrame], source: str, file: str, decoded: bool) -> Iterator[pd.DataFrame]:
     vocabulary = _vocabulary(source)
     stored = np.memmap(SparkFiles.get(file), dtype="<i8", mode="r")
     edges, n = int(stored[0]), int(stored[1])
     automaton, ends, flat = stored[2 : 2 + edges], stored[2 + edges : 3 + edges + n], stored[3 + edges + n :]
     known: dict[str, list[int]] = {}
-    for batch in batches:
-        out = []
-        for text in batch["text"]:
-            words = vocabulary.split(text or "")
-            new = [w for w in set(words) if w not in known]
-            if new:
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for word, k in zip(new, find_words(automaton, [w.encode("utf-8", "surrogatepass") for w in new]).tolist(), strict=True):
-                    known[word] = flat[ends[k] : ends[k + 1]].tolist() if k >= 0 else vocabulary.merge(word)
-            ids: list[int] = []
-            for word in words:
-                ids += known[word]
-            out.append(np.array(ids, dtype=np.int32))
-        yield batch.drop(columns="text").assign(ids=out)
-
-
-def encode_documents(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+    for batch in (whole.iloc[k : k + _ROWS] for whole in batches for k in range(0, len(whole), _ROWS)):
+        texts = [vocabulary.words_of(text or "") for text in batch["text"]]
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = list(set().union(*texts).difference(known))
+        for word, k in zip(new, find_words(automaton, [w.encode("utf-8", "surrogatepass") for w in new]).tolist(), strict=True):
+            known[word] = flat[ends[k] : ends[k + 1]].tolist() if k >= 0 else vocabulary.encode_word(word)
+        ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), dtype=np.int32) for words in texts]
+        rows = batch.drop(columns="text").assign(ids=ids)
+        yield rows.assign(decoded=[_decoded(x, vocabulary) for x in ids]) if decoded else rows
+
+
+def _decoded(ids: np.ndarray, vocabulary: WordVocabulary) -> str:
+    return " ".join(map(vocabulary.names.__getitem__, ids.tolist()))
+
+
+def encode_documents(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS, decoded: bool = False) -> DataFrame:
     """``docs`` with the column ``ids`` (array of int) in place of ``text``.
 
     ``vocabulary_file`` is read on the driver.  Special tokens written out in a text become their ids,
     and none is added.  A null or empty text has no ids.  Every row is encoded by its text alone; a
-    column named ``ids`` is replaced and all others stay.
+    column named ``ids`` is replaced and all others stay.  With ``decoded``, the column of that name holds
+    the text that the ids stand for, to check a round trip without another pass.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
         source = file.read()
     lexicon = build_lexicon(docs, source, lexicon_words)
-    rows = docs.drop("ids")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInPandas(lambda b: _encode(b, source, lexicon), f"{schema}, ids array<int>" if schema else "ids array<int>")
+    rows = docs.drop("ids", "decoded") if decoded else docs.drop("ids")
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "text") + "ids array<int>"
+    return rows.mapInPandas(lambda b: _encode(b, source, lexicon, decoded), f"{schema}, decoded string" if decoded else schema)
 
 
 def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -194,9 +202,9 @@ def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
         source = file.read()
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = _vocabulary(source).names
+        vocabulary = _vocabulary(source)
         for batch in batches:
-            yield batch.drop(columns="ids").assign(text=[" ".join([names[i] for i in ids.tolist()]) if ids is not None else "" for ids in batch["ids"]])
+            yield batch.drop(columns="ids").assign(text=[_decoded(ids, vocabulary) if ids is not None else "" for ids in batch["ids"]])
 
     rows = encoded.drop("text")
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "ids")

@@ -38,10 +38,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the decoded text."""
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = bpe.encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary_file)
-    encoded = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(F.array_join("ids", " "), 256)})
-    decoded = bpe.decode_documents(encoded, vocabulary_file)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = bpe.encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary_file, decoded=True)
+    digest = lambda text, name: F.sha2(text, 256).alias(name)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join("ids", " "), "ids_sha256"), digest(F.col("decoded"), "decoded_sha256"))
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

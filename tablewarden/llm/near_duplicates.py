@@ -31,7 +31,7 @@ COORDINATES = 64
 MATCHES = 40
 GROUP_SHINGLES = 8_000_000
 GROUP_MEMBERS = 20_000
-#: Ids this close may be neighbours in a posting list; it keeps any one list's windows small.
+#: Length of the id stretches in which posting lists are sorted.
 NEIGHBOURHOOD = 1 << 16
 
 _seeds = np.random.default_rng(5)
@@ -98,8 +98,12 @@ def _candidate_groups(nodes: DataFrame, ratio: tuple[int, int]) -> DataFrame:
     """Groups that hold every two classes with enough matches together."""
     near, whole = ratio
     posts = nodes.select(F.explode("pairs").alias("pair"), "id", F.struct("id", "n", *_SKETCH).alias("x"))
-    by_id = Window.partitionBy("pair", F.expr(f"id div {NEIGHBOURHOOD}")).orderBy("id")
-    beside = posts.withColumn("y", F.lag("x").over(by_id)).where("y is not null")
+    # The neighbour before each class by id.  A list is sorted in stretches of ids, and the ends of
+    # the stretches are compared once more.
+    posts = posts.withColumn("stretch", F.expr(f"id div {NEIGHBOURHOOD}"))
+    ends = posts.groupBy("pair", "stretch").agg(F.min_by("x", "id").alias("x"), F.max_by("x", "id").alias("last"))
+    ends = ends.withColumn("y", F.lag("last").over(Window.partitionBy("pair").orderBy("stretch"))).select("x", "y")
+    beside = posts.select("x", F.lag("x").over(Window.partitionBy("pair", "stretch").orderBy("id")).alias("y")).union(ends).where("y is not null")
     beside = beside.where(_matches("x", "y") >= MATCHES).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     first = connected_components(beside.distinct())
     named = nodes.join(first, "id", "left").withColumn("root", F.coalesce("root", "id"))

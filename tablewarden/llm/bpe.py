@@ -26,8 +26,10 @@ from tablewarden.session import scratch_dir
 
 LEXICON_WORDS = 100_000
 LEXICON_MIN_COUNT = 3
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
 _ROWS = 500
+_LONG_RUN = 64
+_NO_PAIR = 1 << 40
 _SPACES = "[\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
 
 
@@ -54,7 +56,10 @@ class WordVocabulary:
         self.last = [self.ids[c + model["end_of_word_suffix"]] for c in letters]
         self.parts = regex.compile(split.replace("\\s", _SPACES[1:-2])).findall
         self.gaps = regex.compile(_SPACES)
-        self.merge = lru_cache(maxsize=CACHED_WORDS)(self._merge)
+        order = sorted((a << 32 | b, rank, made) for (a, b), (rank, made) in self.ranks.items())
+        self.pair_keys, self.pair_ranks, _ = np.array(order, dtype=np.int64).T
+        self.pair_made = np.zeros(len(pairs), dtype=np.int64)
+        self.pair_made[self.pair_ranks] = [made for _, _, made in order]
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
     def words_of(self, text: str) -> list[str]:
@@ -63,39 +68,82 @@ class WordVocabulary:
             return [w for w in self.gaps.split(text) if w]
         return text.split()
 
-    def encode_word(self, word: str) -> list[int]:
-        ids: list[int] = []
-        for piece in self.marks.split(word) if any(mark in word for mark in self.special) else [word]:
-            if piece in self.special:
-                ids.append(self.special[piece])
-            else:
-                for part in self.parts(self._normal(piece)):
-                    ids += self.merge(part)
-        return ids
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word: its runs of letters, digits and runs of signs are merged one by one."""
+        pieces: list[tuple[int, str]] = []
+        runs: dict[str, int] = {}
+        for k, word in enumerate(words):
+            for piece in self.marks.split(word) if any(mark in word for mark in self.special) else [word]:
+                if piece in self.special:
+                    pieces.append((k, piece))
+                else:
+                    for run in self.parts(self._normal(piece)):
+                        runs.setdefault(run, len(runs))
+                        pieces.append((k, run))
+        merged = self.merge_runs([run.encode("utf-8", "surrogatepass") for run in runs])
+        out: list[list[int]] = [[] for _ in words]
+        for k, piece in pieces:
+            out[k] += [self.special[piece]] if piece in self.special else merged[runs[piece]]
+        return out
+
+    def merge_runs(self, runs: list[bytes]) -> list[list[int]]:
+        """The ids of each run: its pair of lowest rank merges first, from the left, until none is left.
+
+        Runs of like length are merged side by side, a row each, one merge of every row at a time.
+        """
+        out: list[list[int]] = [[] for _ in runs]
+        sizes = np.array([len(run) for run in runs], dtype=np.int64)
+        by_size = np.argsort(sizes, kind="stable")
+        limits = np.searchsorted(sizes[by_size], [1, 9, 17, 33, _LONG_RUN + 1])
+        for first, end in zip(limits[:-1], limits[1:], strict=True):
+            own = by_size[first:end]
+            if len(own):
+                for k, ids in zip(own.tolist(), self._merge_rows([runs[k] for k in own], sizes[own]), strict=True):
+                    out[k] = ids
+        for k in by_size[limits[-1] :].tolist():
+            out[k] = self._merge_long([self.inner[b] for b in runs[k][:-1]] + [self.last[runs[k][-1]]])
+        return out
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pair_keys, wanted), len(self.pair_keys) - 1)
+        return np.where((self.pair_keys[at] == wanted) & (right >= 0), self.pair_ranks[at], _NO_PAIR)
+
+    def _merge_rows(self, runs: list[bytes], sizes: np.ndarray) -> list[list[int]]:
+        width, rows = int(sizes.max()), np.arange(len(runs))
+        parts = np.full((len(runs), width + 2), -1, dtype=np.int64)
+        inside = np.arange(width) < sizes[:, None]
+        data = np.frombuffer(b"".join(runs), dtype=np.uint8)
+        parts[:, :width][inside] = np.array(self.inner)[data]
+        parts[rows, sizes - 1] = np.array(self.last)[data[np.cumsum(sizes) - 1]]
+        ranks = np.full((len(runs), width + 2), _NO_PAIR, dtype=np.int64)
+        ranks[:, :-1] = self._ranks(parts[:, :-1], parts[:, 1:])
+        done: list[list[int]] = [[] for _ in runs]
+        while True:
+            best = ranks.argmin(axis=1)
+            rank = ranks[np.arange(len(rows)), best]
+            over = rank == _NO_PAIR
+            for k, ids in zip(rows[over].tolist(), parts[over].tolist(), strict=True):
+                done[k] = ids[: ids.index(-1)]
+            if over.all():
+                return done
+            rows, parts, ranks, best, rank = rows[~over], parts[~over], ranks[~over], best[~over], rank[~over]
+            here = np.arange(len(rows))
+            columns = np.arange(parts.shape[1])
+            columns = np.minimum(columns + (columns > best[:, None]), len(columns) - 1)
+            parts, ranks = np.take_along_axis(parts, columns, axis=1), np.take_along_axis(ranks, columns, axis=1)
+            parts[here, best] = self.pair_made[rank]
+            ranks[here, best] = self._ranks(parts[here, best], parts[here, best + 1])
+            later = np.flatnonzero(best > 0)
+            ranks[later, best[later] - 1] = self._ranks(parts[later, best[later] - 1], parts[later, best[later]])
 
     @staticmethod
     def _normal(text: str) -> str:
         # Letters are lowered one by one, so a capital sigma never becomes a final one.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
-    def _merge(self, part: str) -> list[int]:
-        """The ids of a run of letters, a digit or a run of signs: the pair of lowest rank merges first, from the left."""
-        data = part.encode("utf-8", "surrogatepass")
-        parts = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
-        if len(parts) > 64:
-            return self._merge_long(parts)
-        none, find = (1 << 30, 0), self.ranks.get
-        while len(parts) > 1:
-            ranked = [find(pair, none) for pair in zip(parts, parts[1:], strict=False)]
-            best = min(ranked)
-            if best is none:
-                break
-            k = ranked.index(best)
-            parts[k : k + 2] = [best[1]]
-        return parts
-
     def _merge_long(self, parts: list[int]) -> list[int]:
-        """The same with a queue of pairs, for words too long to search again after each merge."""
+        """The same for one long run, with a queue of its pairs."""
         after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
         queue = [(*self.ranks[pair], k, pair) for k, pair in enumerate(zip(parts, parts[1:], strict=False)) if pair in self.ranks]
         heapq.heapify(queue)
@@ -124,7 +172,7 @@ def _count_words(batches: Iterator[pd.DataFrame], source: str) -> Iterator[pd.Da
     for batch in batches:
         for text in batch["text"]:
             seen.update(words_of(text or ""))
-            if len(seen) > 5 * CACHED_WORDS:
+            if len(seen) > 2 * CACHED_WORDS:
                 yield table()
                 seen.clear()
     yield table()
@@ -136,7 +184,7 @@ def build_lexicon(docs: DataFrame, source: str, size: int = LEXICON_WORDS) -> st
     counts = docs.select("text").mapInPandas(lambda b: _count_words(b, source), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.where(F.col("n") >= LEXICON_MIN_COUNT).orderBy(F.desc("n"), "word").limit(size).select("word").toPandas()["word"]
     words = sorted((w.encode("utf-8", "surrogatepass"), w) for w in top)
-    ids = [_vocabulary(source).encode_word(w) for _, w in words]
+    ids = _vocabulary(source).encode_words([w for _, w in words])
     automaton = build_automaton([data for data, _ in words])
     ends = np.cumsum([0, *map(len, ids)])
     flat = np.array([i for own in ids for i in own], dtype=np.int64)
@@ -169,8 +217,10 @@ def _encode(batches: Iterator[pd.DataFrame], source: str, file: str, decoded: bo
         if len(known) > CACHED_WORDS:
             known.clear()
         new = list(set().union(*texts).difference(known))
-        for word, k in zip(new, find_words(automaton, [w.encode("utf-8", "surrogatepass") for w in new]).tolist(), strict=True):
-            known[word] = flat[ends[k] : ends[k + 1]].tolist() if k >= 0 else vocabulary.encode_word(word)
+        places = find_words(automaton, [w.encode("utf-8", "surrogatepass") for w in new]).tolist()
+        known.update((w, flat[ends[k] : ends[k + 1]].tolist()) for w, k in zip(new, places, strict=True) if k >= 0)
+        unseen = [w for w, k in zip(new, places, strict=True) if k < 0]
+        known.update(zip(unseen, vocabulary.encode_words(unseen), strict=True))
         ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), dtype=np.int32) for words in texts]
         rows = batch.drop(columns="text").assign(ids=ids)
         yield rows.assign(decoded=[_decoded(x, vocabulary) for x in ids]) if decoded else rows

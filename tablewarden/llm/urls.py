@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from tablewarden.llm.components import checkpointed
 
@@ -48,7 +49,7 @@ def word_counts(text: Column, docs: DataFrame) -> DataFrame:
     return docs.select(F.explode(found).alias("word")).where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count("*").alias("n"))
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def _best_split(names: pd.Series, pieces: pd.Series) -> pd.Series:
     out = []
     for name, own in zip(names, pieces, strict=True):

@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: a $ would also match before a final line feed.
 # Decimal text: optional sign, digits, optional point followed by digits.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Integer text for a bit: zero is false, any other integer is true.
-ZERO_PATTERN = r"^[+-]?0+$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+ZERO_PATTERN = r"^[+-]?0+\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Calendar date text, ISO order only.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Time of day: H:mm, HH:mm, H:mm:ss or HH:mm:ss, optionally a point and 1-7 digits.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?:\.([0-9]{1,7}))?$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?:\.([0-9]{1,7}))?\z"
 # Fraction digits kept by the declared time type (100 ns precision).
 TIME_FRACTION_DIGITS = 7
 

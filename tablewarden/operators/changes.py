@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.model import Table
-from tablewarden.operators.keys import check_referenced, unique_value
+from tablewarden.operators.keys import COUNT, check_referenced, unique_value
 from tablewarden.operators.rules import row_rules, violation_names
 from tablewarden.operators.validate import VIOLATIONS, flag_rows, mark_keys, prepare, row_key
+from tablewarden.sources.conform import apply_defaults
 
 
 class ConstraintViolation(RuntimeError):
@@ -48,16 +49,22 @@ def append_rows(
 
     A batch row is rejected when it breaks a row rule (including text that
     fails conversion), when its key repeats within the batch or is already
-    stored, or when a foreign key names no parent in ``parent_keys``.
-    Accepted rows are appended with their values exactly as supplied.
+    stored, when it shares a unique value with another batch row or a stored
+    row (NULLs are equal), or when a foreign key names no parent in
+    ``parent_keys``.  Columns that the batch leaves out get their defaults.
+    Accepted values are appended as supplied, and converted where the stored
+    column has another type.
     """
+    batch = apply_defaults(batch, table)
     original = F.struct(*[F.col(c) for c in stored.columns]).alias("__orig")
     typed = prepare(batch.select("*", original), table)
     flagged = flag_rows(table, typed, parent_keys, as_of, existing=stored)
     rejected = _rejections(table, flagged)
     if on_violation == "fail":
         _fail_if_any(rejected, f"append to {table.name}")
-    accepted = flagged.filter(F.size(VIOLATIONS) == 0).select("__orig.*")
+    supplied = dict(batch.dtypes)
+    values = [F.col(f"__orig.{c}") if supplied[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in stored.dtypes]
+    accepted = flagged.filter(F.size(VIOLATIONS) == 0).select(*values)
     return stored.unionByName(accepted), rejected
 
 
@@ -74,8 +81,10 @@ def update_rows(
     ``changes`` holds the key columns plus the columns to set (NULL is a value
     to set).  A change is rejected when its key repeats within ``changes``,
     names no current row, or leaves a changed row breaking a row rule, a
-    foreign key or a unique column.  Uniqueness is checked on the final state,
-    so two rows may swap values.  Accepted changes apply to every current row
+    foreign key or a unique column.  In ``'fail'`` mode uniqueness is checked on
+    the final state, so two rows may swap values.  In ``'quarantine'`` mode a new
+    value must also differ from what any other row held before: that row's own
+    change may be rejected, and it would keep the value.  Accepted changes apply to every current row
     with that key; all other rows are unchanged.  Key columns never change.
     """
     keys = list(table.primary_key)
@@ -110,7 +119,8 @@ def update_rows(
                     F.concat(F.col("__bad"), F.array(F.lit(f"fk_{table.name}_{fk.column}"))),
                 ).otherwise(F.col("__bad")),
             ).drop(f"__ok_{fk.column}")
-    # Unique columns are checked on the final state, so two rows may swap values.
+    # Unique columns are checked on the final state and, if changes can be rejected
+    # one by one, against the values that other rows held before.
     for i, col in enumerate(table.unique):
         if col not in set_cols:
             continue
@@ -128,6 +138,14 @@ def update_rows(
             F.when(F.col("__chg") & F.col(flag), F.concat(F.col("__bad"), F.array(F.lit(f"uq_{table.name}_{col}"))))
             .otherwise(F.col("__bad")),
         ).drop(flag)
+        if on_violation != "fail":
+            own = F.struct(*keys)
+            before = current.groupBy(unique_value(col, text).alias("__v")).agg(F.min(own).alias("__low"), F.max(own).alias("__high"))
+            checked = checked.join(before, F.col("__chg") & unique_value(col, text).eqNullSafe(F.col("__v")), "left")
+            others = F.col("__chg") & F.coalesce((F.col("__low") != own) | (F.col("__high") != own), F.lit(False))
+            name = F.array(F.lit(f"uq_{table.name}_{col}"))
+            checked = checked.withColumn("__bad", F.when(others, F.array_union("__bad", name)).otherwise(F.col("__bad")))
+            checked = checked.drop("__v", "__low", "__high")
     bad_keys = checked.filter(F.col("__chg") & (F.size("__bad") > 0)).select(*keys, "__bad")
     bad_key_set = bad_keys.select(*keys).distinct()
 
@@ -155,15 +173,22 @@ def delete_rows(
     table: Table,
     current: DataFrame,
     keys: DataFrame,
-    children: Sequence[tuple[str, DataFrame, str]],
+    children: Sequence[tuple[str, DataFrame, str]] = (),
+    on_violation: str = "quarantine",
 ) -> tuple[DataFrame, DataFrame]:
-    """Remove rows by key unless a child still references them; never cascades.
+    """Remove rows by their whole primary key unless a child still references them; never cascades.
 
+    ``keys`` has every column of the key; a row with a NULL part names nothing.
     Returns the new table and the blocked keys with the blocking table and the
-    number of referencing rows.
+    number of referencing rows.  In ``'fail'`` mode one blocked key raises.
     """
-    key = table.primary_key[0]
-    wanted = keys.select(key).filter(F.col(key).isNotNull()).distinct()
-    blocked = check_referenced(wanted, key, children)
-    deletable = wanted.join(blocked.select(key).distinct(), key, "left_anti")
+    key = list(table.primary_key)
+    wanted = keys.select(*key).dropna().distinct()
+    if not children:
+        blocked = wanted.limit(0).select(*key, F.lit("").alias("child_table"), F.lit(0).cast("bigint").alias(COUNT))
+        return current.join(wanted, key, "left_anti"), blocked
+    blocked = check_referenced(wanted, key[0], children)
+    if on_violation == "fail":
+        _fail_if_any(blocked, f"delete from {table.name}")
+    deletable = wanted.join(blocked.select(key[0]).distinct(), key[0], "left_anti")
     return current.join(deletable, key, "left_anti"), blocked

@@ -144,10 +144,9 @@ def check_referenced(
     ks = keys.select(F.col(key).alias("__ref")).filter(F.col("__ref").isNotNull()).distinct()
     parts = []
     for name, child, col in children:
-        refs = child.select(F.col(col).alias("__ref")).join(ks, "__ref", "left_semi")
+        refs = child.groupBy(F.col(col).alias("__ref")).agg(F.count(F.lit(1)).alias(COUNT))
         parts.append(
-            refs.groupBy("__ref")
-            .agg(F.count(F.lit(1)).alias(COUNT))
+            refs.join(ks, "__ref", "left_semi")
             .select(F.col("__ref").alias(key), F.lit(name).alias("child_table"), COUNT)
         )
     out = parts[0]

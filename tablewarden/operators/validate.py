@@ -58,31 +58,10 @@ def text_keys(table: Table) -> list[str]:
     return [k for k in table.primary_key if table.text_key(k)]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the input has fewer splits than that.
-
-    A file holding one large row group scans as a single task; per-row
-    conversion work would then run on one core.  Inputs with at least as many
-    splits as the session's parallelism (any large dataset) are returned
-    unchanged, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as planned.
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 def prepare(df: DataFrame, table: Table) -> DataFrame:
     """Convert raw text columns to declared types, listing failures in ``failed_columns``."""
     if FAILED_COLUMNS in df.columns:
         return df
-    if table.raw_columns:
-        df = spread(df)
     return coerce_types(df, table)
 
 
@@ -200,7 +179,7 @@ def flag_rows(
     """Every row of ``df`` with ``violations``: the names of the rules it breaks.
 
     Rules: row rules, primary key (all holders of a repeated key, and keys
-    already in ``existing``), unique columns (NULLs equal), and foreign keys
+    already in ``existing``), unique columns (NULLs equal, ``existing`` included), and foreign keys
     against ``parent_keys``.  Only the offending key sets are joined back to
     the rows; each is small unless the data is badly broken, and adaptive
     execution broadcasts it when its measured size allows.
@@ -222,8 +201,14 @@ def flag_rows(
         dupv = df.select(unique_value(col, text).alias("__value")).groupBy("__value").count().filter(
             F.col("count") > 1
         )
+        shared = dupv.select("__value")
+        if existing is not None and col in existing.columns:
+            stored = existing.select(unique_value(col, text).alias("__held")).distinct()
+            values = df.select(unique_value(col, text).alias("__value")).distinct()
+            held = values.join(stored, values["__value"].eqNullSafe(stored["__held"]), "left_semi")
+            shared = shared.union(held).distinct()
         flag = f"__uq_bad_{i}"
-        out = mark_keys(out, dupv.select("__value"), [unique_value(col, text)], ["__value"], flag, null_equal=True)
+        out = mark_keys(out, shared, [unique_value(col, text)], ["__value"], flag, null_equal=True)
         names.append((flag, uq_rule(table, col)))
 
     for i, fk in enumerate(table.foreign_keys):

@@ -17,7 +17,6 @@ the current table.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -30,7 +29,7 @@ from tablewarden.operators.validate import VIOLATIONS, flag_rows, prepare, row_k
 from tablewarden.plans.common import load_one, union_all
 from tablewarden.session import checkpoint_root, scratch_dir
 from tablewarden.sources.conform import FAILED_COLUMNS
-from tablewarden.sources.files import path_exists, rename
+from tablewarden.sources.files import file_marks, path_exists, rename
 from tablewarden.sources.tables import declared_order, write_table
 
 # Parents load first: each inner tuple is one level.
@@ -136,9 +135,9 @@ def hospital_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 
 
 def restart_location(spark: SparkSession, data_dir: str, as_of: str) -> str:
-    """Stable output folder for a given input and load instant, so that running
-    the same load again resumes it."""
-    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{as_of}".encode()).hexdigest()[:16]
+    """Stable output folder for given input files and load instant, so that running
+    the same load again resumes it and changed input starts a new one."""
+    tag = hashlib.sha1("|".join([as_of, *file_marks(spark, [f"{data_dir}/{t}.parquet" for t in EXPORT_TABLES])]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/hospital-load-{tag}"
 
 

@@ -53,3 +53,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def file_marks(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Full name, size and modification time of every file under ``paths``, sorted."""
+    marks = []
+    for path in paths:
+        fs, jpath = _fs_path(spark, path)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            status = files.next()
+            marks.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(marks)

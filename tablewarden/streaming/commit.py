@@ -29,7 +29,8 @@ def commit_batch(df: DataFrame, base: str, batch_id: int) -> None:
         return
     attempt = f"{base}/_attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(attempt)
-    rename(spark, attempt, target)
+    if not rename(spark, attempt, target) and not path_exists(spark, target):
+        raise RuntimeError(f"could not commit micro-batch {batch_id} to {target}")
 
 
 def read_committed(spark: SparkSession, base: str) -> DataFrame | None:

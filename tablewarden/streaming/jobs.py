@@ -25,9 +25,6 @@ from tablewarden.operators.validate import prepare
 from tablewarden.sources.files import is_directory
 from tablewarden.streaming.commit import commit_batch, committed, latest_per_key, read_committed
 
-# Files taken per micro-batch.
-FILES_PER_TRIGGER = 1
-
 AUDIT_RULES = (
     "pk_appointments",
     "chk_status",
@@ -40,9 +37,7 @@ AUDIT_RULES = (
 def _stream(spark: SparkSession, source: str, table_name: str) -> DataFrame:
     """Files under ``source`` (a folder, or a single file) as a stream with the
     table's declared stored schema."""
-    reader = spark.readStream.schema(HOSPITAL[table_name].struct(stored=True)).option(
-        "maxFilesPerTrigger", FILES_PER_TRIGGER
-    )
+    reader = spark.readStream.schema(HOSPITAL[table_name].struct(stored=True))
     if not is_directory(spark, source):
         # A file stream source lists a folder or a glob; a one-file glob keeps
         # the file's own folder as the base.

@@ -172,10 +172,70 @@ def test_update_checks_unique_values_on_the_final_state(spark):
         [(1, "a", True, False, False, "100", None), (2, "b", True, False, False, "200", None),
          (3, "c", True, False, False, "300", None)], schema)
     swap = spark.createDataFrame([(1, "200"), (2, "100")], "staff_id long, phone_number string")
-    new, rejected = update_rows(HOSPITAL["staff"], current, swap, {}, AS_OF)
+    new, rejected = update_rows(HOSPITAL["staff"], current, swap, {}, AS_OF, on_violation="fail")
     assert rejected.count() == 0
     assert sorted((r.staff_id, r.phone_number) for r in new.collect()) == [(1, "200"), (2, "100"), (3, "300")]
     clash = spark.createDataFrame([(1, "300 ")], "staff_id long, phone_number string")
     new, rejected = update_rows(HOSPITAL["staff"], current, clash, {}, AS_OF)
     assert {r.row_key: r.rules for r in rejected.collect()} == {"1": ["uq_staff_phone_number"]}
     assert sorted(r.phone_number for r in new.collect()) == ["100", "200", "300"]
+
+
+def test_quarantined_update_never_leaves_a_shared_unique_value(spark):
+    schema = "staff_id long, staff_name string, accountant boolean, admin boolean, receptionist boolean, " \
+             "phone_number string, dept_id int"
+    # Made-up staff rows.
+    current = spark.createDataFrame(
+        [(1, "a", True, False, False, "1", None), (2, "b", True, False, False, "2", None)], schema)
+    changes = spark.createDataFrame([(1, "2"), (2, "9" * 30)], "staff_id long, phone_number string")
+    new, rejected = update_rows(HOSPITAL["staff"], current, changes, {}, AS_OF)
+    assert {r.row_key for r in rejected.collect()} == {"1", "2"}
+    assert sorted((r.staff_id, r.phone_number) for r in new.collect()) == [(1, "1"), (2, "2")]
+
+
+def test_append_refuses_stored_unique_values_and_fills_defaults(spark):
+    schema = "staff_id long, staff_name string, accountant boolean, admin boolean, receptionist boolean, " \
+             "phone_number string, dept_id int"
+    # Made-up staff rows.
+    stored = spark.createDataFrame([(1, "a", True, False, False, "100", None)], schema)
+    batch = spark.createDataFrame(
+        [(2, "b", True, "100 "), (3, "c", True, "300")], "staff_id long, staff_name string, admin boolean, phone_number string")
+    new, rejected = append_rows(HOSPITAL["staff"], stored, batch, {}, AS_OF)
+    assert {r.row_key: r.rules for r in rejected.collect()} == {"2": ["uq_staff_phone_number"]}
+    assert [tuple(r) for r in new.where("staff_id = 3").collect()] == [(3, "c", False, True, False, "300", None)]
+
+
+def test_append_stores_converted_payments(spark):
+    table = HOSPITAL["payment_methods"]
+    names = [c.name for c in table.columns]
+    # Made-up payment.
+    values = {"payment_id": 2, "credit_card": None, "transaction_date": "2024-05-01", "amount": "0.005", "pending": "0",
+              "failed": "0", "completed": "1", "cash": "1", "insurance": "0"}
+    batch = spark.createDataFrame([tuple(values[n] for n in names)],
+                                  ", ".join(f"{n} {'long' if n == 'payment_id' else 'string'}" for n in names))
+    stored = coerce_types(batch, table).select(*names).limit(0)
+    new, rejected = append_rows(table, stored, batch, {}, AS_OF)
+    assert rejected.count() == 0
+    assert dict(new.dtypes)["amount"] == "decimal(10,2)"
+    assert str(new.first().amount) == "0.01"
+
+
+def test_delete_uses_the_whole_key_and_needs_no_children(spark):
+    links = spark.createDataFrame([(1, 7), (1, 8), (2, 7)], "patient_id long, doctor_id long")
+    gone = spark.createDataFrame([(1, 7)], "patient_id long, doctor_id long")
+    new, blocked = delete_rows(HOSPITAL["patients_doctors"], links, gone)
+    assert sorted(tuple(r) for r in new.collect()) == [(1, 8), (2, 7)]
+    assert blocked.count() == 0
+
+
+def test_delete_can_fail_as_a_whole(spark):
+    patients = spark.createDataFrame([(1,), (2,)], "patient_id long")
+    phones = spark.createDataFrame([(1, "5")], "patient_id long, phone_number string")
+    with pytest.raises(ConstraintViolation):
+        delete_rows(HOSPITAL["patients"], patients, patients, [("patient_phone", phones, "patient_id")], on_violation="fail")
+
+
+@pytest.mark.parametrize("column, text", [("amount", "12.50\n"), ("transaction_date", "2024-05-01\n"), ("pending", "1\n")])
+def test_text_with_a_final_line_feed_fails_to_convert(spark, column, text):
+    df = spark.createDataFrame([(1, text)], f"payment_id long, {column} string")
+    assert coerce_types(df, HOSPITAL["payment_methods"]).first().failed_columns == [column]

@@ -17,11 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.components import checkpointed
+from tablewarden.llm.components import checkpointed, stored
 from tablewarden.llm.shingles import chunks, hash_words
 
 DEPTH = 4
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 32_000_000
 _CONTEXT, _WORD, _END = 0, 1, 2
 
 
@@ -137,7 +137,7 @@ def score_documents(docs: DataFrame, train: Column, block_chars: int = BLOCK_CHA
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = math.ceil((size + 1) / block_chars)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
-    asked = checkpointed(rows.groupBy("block").applyInPandas(_block_counts, "block long, kind int, key long, n long"))
+    asked = stored(rows.groupBy("block").applyInPandas(_block_counts, "block long, kind int, key long, n long"))
     counts = checkpointed(asked.groupBy("kind", "key").agg(F.sum("n").alias("n")))
     tokens = counts.where(F.col("kind") != _CONTEXT)
     total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()

@@ -26,8 +26,9 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = inspect.signature(fn).parameters
+            needed = [name for name, p in params.items() if p.default is p.empty]
+            if needed == ["spark", "data_dir"]:
                 jobs[name] = fn
     return jobs
 

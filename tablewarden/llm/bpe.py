@@ -13,7 +13,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -54,7 +54,7 @@ class WordVocabulary:
         letters = [chr(b) if b in visible else chr(next(hidden)) for b in range(256)]
         self.inner = [self.ids[c] for c in letters]
         self.last = [self.ids[c + model["end_of_word_suffix"]] for c in letters]
-        self.parts = regex.compile(split.replace("\\s", _SPACES[1:-2])).findall
+        self.parts = regex.compile(split.replace("\\s", _SPACES[1:-2]) + "|\n").findall
         self.gaps = regex.compile(_SPACES)
         order = sorted((a << 32 | b, rank, made) for (a, b), (rank, made) in self.ranks.items())
         self.pair_keys, self.pair_ranks, _ = np.array(order, dtype=np.int64).T
@@ -69,22 +69,28 @@ class WordVocabulary:
         return text.split()
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word: its runs of letters, digits and runs of signs are merged one by one."""
-        pieces: list[tuple[int, str]] = []
-        runs: dict[str, int] = {}
-        for k, word in enumerate(words):
-            for piece in self.marks.split(word) if any(mark in word for mark in self.special) else [word]:
-                if piece in self.special:
-                    pieces.append((k, piece))
-                else:
-                    for run in self.parts(self._normal(piece)):
-                        runs.setdefault(run, len(runs))
-                        pieces.append((k, run))
-        merged = self.merge_runs([run.encode("utf-8", "surrogatepass") for run in runs])
-        out: list[list[int]] = [[] for _ in words]
-        for k, piece in pieces:
-            out[k] += [self.special[piece]] if piece in self.special else merged[runs[piece]]
-        return out
+        """The ids of each word: its runs of letters, digits and runs of signs are merged one by one.
+
+        The words are split together, a line feed apart, since none holds white space.
+        """
+        pieces: list[str | int] = []
+        for text in self.marks.split("\n".join(words)):
+            if text in self.special:
+                pieces.append(self.special[text])
+            else:
+                pieces += self.parts(self._normal(text))
+        runs = [piece for piece in set(pieces) if isinstance(piece, str) and piece != "\n"]
+        merged: dict[str | int, list[int]] = {k: [k] for k in self.special.values()}
+        merged.update(zip(runs, self.merge_runs([run.encode("utf-8", "surrogatepass") for run in runs]), strict=True))
+        own: list[int] = []
+        out = [own]
+        for piece in pieces:
+            if piece == "\n":
+                own = []
+                out.append(own)
+            else:
+                own += merged[piece]
+        return out[: len(words)]
 
     def merge_runs(self, runs: list[bytes]) -> list[list[int]]:
         """The ids of each run: its pair of lowest rank merges first, from the left, until none is left.
@@ -206,22 +212,31 @@ def _share(spark: SparkSession, values: np.ndarray) -> str:
     return path.rsplit("/", 1)[-1]
 
 
+def _packed(ids: list[list[int]]) -> list[bytes]:
+    data = np.fromiter(chain.from_iterable(ids), dtype="<i8").tobytes()
+    ends = [0, *accumulate(8 * len(own) for own in ids)]
+    return [data[first:end] for first, end in pairwise(ends)]
+
+
 def _encode(batches: Iterator[pd.DataFrame], source: str, file: str, decoded: bool) -> Iterator[pd.DataFrame]:
     vocabulary = _vocabulary(source)
-    stored = np.memmap(SparkFiles.get(file), dtype="<i8", mode="r")
+    stored = np.asarray(np.memmap(SparkFiles.get(file), dtype="<i8", mode="r"))
     edges, n = int(stored[0]), int(stored[1])
     automaton, ends, flat = stored[2 : 2 + edges], stored[2 + edges : 3 + edges + n], stored[3 + edges + n :]
-    known: dict[str, list[int]] = {}
+    flat = memoryview(flat.view(np.uint8))
+    known: dict[str, bytes] = {}  # the ids of a word, eight bytes each
     for batch in (whole.iloc[k : k + _ROWS] for whole in batches for k in range(0, len(whole), _ROWS)):
         texts = [vocabulary.words_of(text or "") for text in batch["text"]]
         if len(known) > CACHED_WORDS:
             known.clear()
         new = list(set().union(*texts).difference(known))
-        places = find_words(automaton, [w.encode("utf-8", "surrogatepass") for w in new]).tolist()
-        known.update((w, flat[ends[k] : ends[k + 1]].tolist()) for w, k in zip(new, places, strict=True) if k >= 0)
-        unseen = [w for w, k in zip(new, places, strict=True) if k < 0]
-        known.update(zip(unseen, vocabulary.encode_words(unseen), strict=True))
-        ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), dtype=np.int32) for words in texts]
+        places = find_words(automaton, [w.encode("utf-8", "surrogatepass") for w in new])
+        found = np.flatnonzero(places >= 0)
+        limits = zip((ends[places[found]] * 8).tolist(), (ends[places[found] + 1] * 8).tolist(), strict=True)
+        known.update((new[k], bytes(flat[first:end])) for k, (first, end) in zip(found.tolist(), limits, strict=True))
+        unseen = [new[k] for k in np.flatnonzero(places < 0).tolist()]
+        known.update(zip(unseen, _packed(vocabulary.encode_words(unseen)), strict=True))
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i8").astype(np.int32) for words in texts]
         rows = batch.drop(columns="text").assign(ids=ids)
         yield rows.assign(decoded=[_decoded(x, vocabulary) for x in ids]) if decoded else rows
 

@@ -8,6 +8,7 @@ of similar paragraphs the first occurrence stays, and all others are listed for
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +27,11 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def choose_bands(similarity: float, recall: float = RECALL, minima: int = 64) -> tuple[int, int]:
-    """Bands and rows in each: the longest rows with which a pair at ``similarity`` still collides with ``recall``."""
-    fits = [(minima // rows, rows) for rows in range(1, minima + 1) if 1 - (1 - similarity**rows) ** (minima // rows) >= recall]
-    return fits[-1]
+    """Bands and rows in each: the longest rows that ``minima`` allow, in the fewest bands in which a pair
+    at ``similarity`` still collides with ``recall``.
+    """
+    needed = lambda rows: max(1, math.ceil(math.log(1 - recall) / math.log1p(-(similarity**rows))))
+    return [(needed(rows), rows) for rows in range(1, minima + 1) if rows == 1 or needed(rows) * rows <= minima][-1]
 
 
 def _banded(batches: Iterator[pd.DataFrame], bands: int, rows: int, min_words: int) -> Iterator[pd.DataFrame]:

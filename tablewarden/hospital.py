@@ -153,7 +153,7 @@ MEDIC_DOCTORS = Table(
 INSURANCE_PROVIDERS = Table(
     "insurance_providers",
     (
-        Col("provider_id", "int"),
+        Col("provider_id", "bigint"),
         Col("provider_name", "string", nullable=False, max_len=100, utf16=False),
         Col("email", "string", nullable=False, max_len=100, utf16=False),
         Col("insurance_type", "string", nullable=False, max_len=50, utf16=False),
@@ -166,7 +166,7 @@ INSURANCE_PROVIDERS = Table(
 
 INSURANCE_PROVIDERS_PATIENT = Table(
     "insurance_providers_patient",
-    (Col("patient_id", "bigint"), Col("provider_id", "int")),
+    (Col("patient_id", "bigint"), Col("provider_id", "bigint")),
     primary_key=("patient_id", "provider_id"),
     foreign_keys=(_fk("patient_id", "patients"), _fk("provider_id", "insurance_providers")),
 )

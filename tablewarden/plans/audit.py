@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tablewarden.operators.validate import (
     shared_parent_keys,
     violation_counts,
 )
-from tablewarden.plans.common import load, union_all
+from tablewarden.plans.common import load, load_child, union_all
 from tablewarden.session import scratch_dir
 
 
@@ -38,10 +39,17 @@ def appointment_batch_audit(spark: SparkSession, data_dir: str, as_of: str = DEF
 
 
 def write_audit_rows(
-    spark: SparkSession, tables: dict[str, DataFrame], as_of: str, out_dir: str, parallelism: int = 4
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    as_of: str,
+    out_dir: str,
+    parallelism: int = 4,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """Audit every table and write (table_name, row_key, rule, n_rows) to ``out_dir``.
 
+    With ``only``, the tables it names are audited and the others serve as parents.
+
     Each table is audited as its own Spark job, several at a time, into its own
     ``table_name=<table>`` folder: plans stay small, tables share the executors,
     and the report is never routed through the driver.  Returns the report as
@@ -58,7 +66,7 @@ def write_audit_rows(
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for future in [pool.submit(one, name) for name in tables]:
+            for future in [pool.submit(one, name) for name in only or tables]:
                 future.result()
     finally:
         for df in keys.values():
@@ -80,6 +88,15 @@ def hospital_audit_rows(
     return write_audit_rows(spark, tables, as_of, out_dir or scratch_dir(spark, "audit-rows"))
 
 
+def _write_summary(
+    spark: SparkSession, tables: dict[str, DataFrame], as_of: str, out: str, only: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the row-level report and its summary under ``out``; returns the summary as read back."""
+    rows = write_audit_rows(spark, tables, as_of, f"{out}/rows", only=only)
+    audit_summary(rows).coalesce(1).write.mode("errorifexists").parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
+
+
 def hospital_audit_summary(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
@@ -90,10 +107,40 @@ def hospital_audit_summary(
     default); the summary is returned as read back.
     """
     tables = load(spark, data_dir, EXPORT_TABLES)
-    out = out_dir or scratch_dir(spark, "audit-summary")
-    rows = write_audit_rows(spark, tables, as_of, f"{out}/rows")
-    audit_summary(rows).coalesce(1).write.mode("errorifexists").parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
+    return _write_summary(spark, tables, as_of, out_dir or scratch_dir(spark, "audit-summary"))
+
+
+def _audit_with_links(
+    spark: SparkSession, data_dir: str, own: Sequence[str], links: Sequence[str], parents: Sequence[str]
+) -> DataFrame:
+    """Summary for the tables ``own`` and ``links``; ``parents`` are only looked up."""
+    tables = load(spark, data_dir, [*own, *parents]) | {name: load_child(spark, data_dir, name) for name in links}
+    return _write_summary(spark, tables, DEFAULT_AS_OF, scratch_dir(spark, "audit-links"), only=[*own, *links])
+
+
+def review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violating rows per rule among reviews and their comments: ratings, keys, lengths, unknown parents."""
+    return _audit_with_links(spark, data_dir, ["reviews"], ["reviews_comment"], ["patients"])
+
+
+def insurer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violating rows per rule among insurers and their patient links, shared contacts included."""
+    return _audit_with_links(
+        spark, data_dir, ["insurance_providers"], ["insurance_providers_patient"], ["patients"]
+    )
+
+
+def department_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violating rows per rule among the locations and the doctors of departments."""
+    return _audit_with_links(
+        spark, data_dir, [], ["department_location", "department_doctor"], ["departments", "doctors"]
+    )
+
+
+def clinical_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violating rows per rule among the doctors of medical records and the patients of prescriptions."""
+    parents = ["medical_records", "doctors", "prescriptions", "patients"]
+    return _audit_with_links(spark, data_dir, [], ["medic_doctors", "prescriptions_patient"], parents)
 
 
 def cascade_rejections(schema: Schema, tables: dict[str, DataFrame], bad_rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewarden.hospital import HOSPITAL
 from tablewarden.operators.validate import prepare
@@ -20,6 +21,13 @@ def load_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", HOSPITAL[name])
 
 
+def load_child(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables that share the file ``child_rows``; rows without all their parents' ids are left out."""
+    table = HOSPITAL[name]
+    rows = spark.read.parquet(f"{data_dir}/child_rows.parquet").where(F.col("table_name") == name)
+    return rows.select(table.column_names).dropna(subset=[fk.column for fk in table.foreign_keys])
+
+
 def typed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """payment_methods converted to declared types, with ``failed_columns``."""
     return prepare(load_one(spark, data_dir, "payment_methods"), HOSPITAL["payment_methods"])

@@ -13,7 +13,7 @@ from tablewarden.operators.relations import (
     join_extension,
     join_parent,
 )
-from tablewarden.plans.common import load, load_one, typed_payments
+from tablewarden.plans.common import load, load_child, load_one, typed_payments
 
 APPOINTMENT_STATUS = ("confirmed", "completed", "canceled")
 PAYMENT_STATUS = ("pending", "failed", "completed")
@@ -178,3 +178,14 @@ def doctor_roster(departments: DataFrame, links: DataFrame) -> DataFrame:
     out = join_parent(departments.select("dept_id", "department_name"), counts, "dept_id", "dept_id",
                       {"n_doctors": "n_doctors"})
     return out.withColumn("n_doctors", F.coalesce(F.col("n_doctors"), F.lit(0)).cast("bigint"))
+
+
+def prescription_patient_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prescription-patient link resolved into named pairs, and whether the prescription names that patient itself."""
+    t = load(spark, data_dir, ["prescriptions", "patients"])
+    links = load_child(spark, data_dir, "prescriptions_patient")
+    prescriptions = t["prescriptions"].select("prescription_id", "medication_name", F.col("patient_id").alias("named_patient"))
+    patients = t["patients"].select("patient_id", F.col("last_name").alias("patient_last_name"))
+    return links.join(prescriptions, "prescription_id").join(patients, "patient_id").select(
+        "prescription_id", "patient_id", "medication_name", "patient_last_name", (F.col("named_patient") == F.col("patient_id")).alias("same_patient")
+    )

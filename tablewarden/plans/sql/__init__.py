@@ -11,7 +11,15 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
+#: Jobs that must return what another job returns.
+SAME_RESULT = {
+    "load_restart": "hospital_load",
+    "appointment_stream_audit": "appointment_batch_audit",
+    "payment_stream_ingest": "payment_feed_ingest",
+}
+
 
 def oracle_queries() -> dict[str, str]:
-    """{job name: DuckDB SQL} for every statement in this folder."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """{job name: DuckDB SQL} for every job that has a statement."""
+    found = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return found | {name: found[same] for name, same in SAME_RESULT.items()}

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.text import norm_key, violates
 from tablewarden.hospital import DEFAULT_AS_OF, EXPORT_TABLES, HOSPITAL
 from tablewarden.operators.changes import append_rows, delete_rows, update_rows
+from tablewarden.operators.rules import passes_max_length
 from tablewarden.plans.checks import RETENTION_BORN_BEFORE
-from tablewarden.plans.common import load, load_one
+from tablewarden.plans.common import load, load_one, union_all
 from tablewarden.session import scratch_dir
 
 # Appointments dated before this day that are still only confirmed get completed.
@@ -149,3 +151,37 @@ def patient_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     table, out = _snapshot(spark, new_patients, "patients-delete", out_dir)
     blocked.write.parquet(f"{out}/blocked")
     return table
+
+
+def staff_phone_swap_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply batches of staff phone changes, each whole or not at all, so that staff can trade phones.
+
+    Writes refused batches with the reasons to ``<out_dir>/refused`` and the staff table after all
+    other batches to ``<out_dir>/staff``, which is returned.
+    """
+    out = out_dir or scratch_dir(spark, "staff-phones")
+    # NULL phones count as equal, and no text has the key that stands for them.
+    phone = F.coalesce(F.concat(F.lit("="), norm_key(F.col("phone_number"))), F.lit("")).alias("phone")
+    staff = load_one(spark, data_dir, "staff")
+    changes = spark.read.parquet(f"{data_dir}/changes.parquet").where("table_name = 'staff_phone_changes'")
+    changes = changes.select("batch_id", "staff_id", "phone_number", phone).where("batch_id is not null and staff_id is not null")
+    several = lambda column: F.min(column) < F.max(column)
+    # A phone is held by others if it has more holders than the batch itself moves to another phone.
+    holders = staff.select("staff_id", phone).distinct()
+    held = holders.groupBy("phone").agg(F.count("*").alias("held"))
+    freed = changes.select("batch_id", "staff_id").distinct().join(holders, "staff_id").groupBy("batch_id", "phone").agg(F.count("*").alias("freed"))
+    taken = changes.select("batch_id", "phone").distinct().join(held, "phone").join(freed, ["batch_id", "phone"], "left")
+    reasons = {
+        "unknown staff": changes.join(staff, "staff_id", "left_anti"),
+        "staff named twice": changes.join(changes.groupBy("staff_id").count().where("count > 1"), "staff_id", "left_semi"),
+        "phone given by two batches": changes.join(changes.groupBy("phone").agg(several("batch_id").alias("shared")).where("shared"), "phone", "left_semi"),
+        "phone given twice": changes.groupBy("batch_id", "phone").agg(several("staff_id").alias("shared")).where("shared"),
+        "phone too long": changes.where(violates(passes_max_length("phone_number", 20))),
+        "phone held by others": taken.where(F.col("held") > F.coalesce("freed", F.lit(0))),
+    }
+    union_all([rows.select("batch_id", F.lit(reason).alias("reason")).distinct() for reason, rows in reasons.items()]).write.parquet(f"{out}/refused")
+    applied = changes.join(spark.read.parquet(f"{out}/refused"), "batch_id", "left_anti")
+    applied = applied.select("staff_id", F.struct("phone_number").alias("new"))
+    given = F.when(F.col("new").isNotNull(), F.col("new.phone_number")).otherwise(F.col("phone_number"))
+    staff.join(applied, "staff_id", "left").withColumn("phone_number", given).select(staff.columns).write.parquet(f"{out}/staff")
+    return spark.read.parquet(f"{out}/staff")

@@ -55,6 +55,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Every data file under ``path`` (or the file itself); Spark skips names that begin with ``_`` or ``.``."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    base = fs.getFileStatus(jpath).getPath().toString()
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        name = files.next().getPath().toString()
+        if not any(part[:1] in ("_", ".") for part in name[len(base) :].split("/")):
+            found.append(name)
+    return found
+
+
 def file_marks(spark: SparkSession, paths: list[str]) -> list[str]:
     """Full name, size and modification time of every file under ``paths``, sorted."""
     marks = []

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewarden.model import Schema, Table
+from tablewarden.sources.files import data_files
 
 
 class SchemaMismatch(ValueError):
@@ -35,10 +36,22 @@ def _check_stored_schema(found: T.StructType, table: Table, path: str) -> None:
     for name in have:
         if name not in want:
             problems.append(f"undeclared column {name}")
+    if not problems and list(have) != list(want):
+        problems.append(f"columns are in the order {', '.join(have)}")
     if problems:
         raise SchemaMismatch(f"{table.name} at {path}: " + "; ".join(problems))
 
 
+def _check_files(spark: SparkSession, path: str, table: Table) -> None:
+    """Fail unless every file under ``path`` has the declared columns; executors read the footers."""
+    def check(file: str) -> None:
+        _check_stored_schema(spark.read.parquet(file).schema, table, file)
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for _ in pool.map(check, data_files(spark, path)):
+            pass
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -49,14 +62,14 @@ def read_table(
     """Read one declared table with its explicit schema, never an inferred one.
 
     Parquet is read with the declared stored schema (raw text columns stay
-    text).  With ``strict`` a file whose columns or types differ from the
+    text).  With ``strict`` any file whose columns, order or types differ from the
     declaration fails the job instead of being read; the check reads only file
     metadata.  CSV and JSON are read as text so that conversion can report bad
     values, and columns the file omits stay omitted so that defaults apply.
     """
     if fmt == "parquet":
         if strict:
-            _check_stored_schema(spark.read.parquet(path).schema, table, path)
+            _check_files(spark, path, table)
         return spark.read.schema(table.struct(stored=True)).parquet(path)
     if fmt == "csv":
         df = spark.read.option("header", True).option("inferSchema", False).csv(path)

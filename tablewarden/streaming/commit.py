@@ -41,6 +41,13 @@ def read_committed(spark: SparkSession, base: str) -> DataFrame | None:
     return spark.read.parquet(base)
 
 
+def read_last(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
+    """The last committed batch under ``base`` (before batch ``before``, if given); older ones are not read."""
+    ids = [int(name.removeprefix("batch_id=")) for name in child_names(spark, base) if name.startswith("batch_id=")]
+    ids = [k for k in ids if before is None or k < before]
+    return spark.read.parquet(f"{base}/batch_id={max(ids)}") if ids else None
+
+
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the highest ``batch_id`` for each key of a change log.
 

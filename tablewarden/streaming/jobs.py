@@ -23,7 +23,7 @@ from tablewarden.hospital import DEFAULT_AS_OF, HOSPITAL
 from tablewarden.operators.rules import row_rules
 from tablewarden.operators.validate import prepare
 from tablewarden.sources.files import is_directory
-from tablewarden.streaming.commit import commit_batch, committed, latest_per_key, read_committed
+from tablewarden.streaming.commit import commit_batch, committed, latest_per_key, read_committed, read_last
 
 AUDIT_RULES = (
     "pk_appointments",
@@ -110,10 +110,9 @@ def appointment_stream_audit(
         delta = batch.agg(
             *[F.count(F.when(F.array_contains("rules", r), 1)).cast("long").alias(r) for r in row_rule_names]
         )
-        previous = read_committed(batch.sparkSession, totals_dir)
+        previous = read_last(batch.sparkSession, totals_dir, batch_id)
         if previous is not None:
-            last = previous.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1)
-            delta = delta.unionByName(last.select(*row_rule_names)).agg(
+            delta = delta.unionByName(previous.select(*row_rule_names)).agg(
                 *[F.sum(r).cast("long").alias(r) for r in row_rule_names]
             )
         commit_batch(delta, totals_dir, batch_id)
@@ -133,10 +132,9 @@ def appointment_stream_audit(
 def audit_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-rule totals as (rule, n_violations), non-zero only."""
     parts = []
-    totals = read_committed(spark, f"{out_dir}/totals")
-    if totals is not None:
-        last = totals.orderBy(F.col("batch_id").desc()).limit(1)
-        names = [r for r in AUDIT_RULES if r in totals.columns]
+    last = read_last(spark, f"{out_dir}/totals")
+    if last is not None:
+        names = [r for r in AUDIT_RULES if r in last.columns]
         stacked = ", ".join(f"'{r}', `{r}`" for r in names)
         parts.append(last.selectExpr(f"stack({len(names)}, {stacked}) as (rule, n_violations)"))
     repeated = read_committed(spark, f"{out_dir}/repeated")
@@ -152,6 +150,18 @@ def audit_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return out.filter(F.col("n_violations") > 0)
 
 
+def audit_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every appointment id that breaks a rule so far, with each rule: (appointment_id, rule)."""
+    found = spark.createDataFrame([], "appointment_id bigint, rule string")
+    rows = read_committed(spark, f"{out_dir}/quarantine")
+    if rows is not None:
+        found = found.union(rows.select("appointment_id", F.explode("rules")))
+    repeated = read_committed(spark, f"{out_dir}/repeated")
+    if repeated is not None:
+        found = found.union(repeated.select("appointment_id", F.lit("pk_appointments")))
+    return found.distinct()
+
+
 # Payment ingest ---------------------------------------------------------------
 
 _PAYMENT_COLS = HOSPITAL["payment_methods"].column_names
@@ -162,16 +172,15 @@ def payment_stream_ingest(spark: SparkSession, source: str, checkpoint_dir: str,
 
     Two streaming queries read the same files:
 
-    * a stateless one converts and checks each arriving row on its own and
-      appends it, with the names of the rules it breaks, to ``<out_dir>/rows``;
+    * a stateless one converts and checks each arriving row on its own.  Rows
+      that break no rule go to ``<out_dir>/rows``; of all others only the id and
+      the rule names are kept, under ``<out_dir>/rejected``;
     * a stateful one keeps only a row count per payment id in Spark's state
-      store and logs the new count of every id a micro-batch touches to
-      ``<out_dir>/counts``.
+      store and logs ids that repeat to ``<out_dir>/repeated``.
 
-    The table is the logged rows that break no rule and whose id's latest count
-    is one, so a row accepted earlier is withdrawn as soon as a later row
-    repeats its id.  It equals the batch ingest of all rows received.  State
-    holds one count per id, never the rows themselves.
+    The table is the rows whose id does not repeat, so a row accepted earlier is
+    withdrawn as soon as a later row has its id.  It equals the batch ingest of
+    all rows received.  :func:`payment_quarantine` lists what was turned away.
     """
     table = HOSPITAL["payment_methods"]
     stream = _stream(spark, source, "payment_methods")
@@ -182,44 +191,38 @@ def payment_stream_ingest(spark: SparkSession, source: str, checkpoint_dir: str,
     )
 
     def row_sink(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, f"{out_dir}/rows", batch_id)
+        commit_batch(batch.filter(F.size("rules") == 0).drop("rules"), f"{out_dir}/rows", batch_id)
+        commit_batch(batch.filter(F.size("rules") > 0).select("payment_id", "rules"), f"{out_dir}/rejected", batch_id)
 
     _run(checked.writeStream.foreachBatch(row_sink), f"{checkpoint_dir}/rows")
 
     counts = stream.groupBy("payment_id").agg(F.count(F.lit(1)).alias("n"))
 
     def count_sink(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, f"{out_dir}/counts", batch_id)
+        commit_batch(batch.filter(F.col("n") > 1).select("payment_id"), f"{out_dir}/repeated", batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(count_sink), f"{checkpoint_dir}/counts")
     return ingested_payments(spark, out_dir)
 
 
-def _payment_state(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Logged rows with their id's latest count, or None before the first batch."""
-    rows = read_committed(spark, f"{out_dir}/rows")
-    counts = read_committed(spark, f"{out_dir}/counts")
-    if rows is None or counts is None:
-        return None
-    latest = latest_per_key(counts, ["payment_id"]).select("payment_id", "n")
-    return rows.drop("batch_id").join(latest, "payment_id", "inner")
+def _payment_log(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    log = read_committed(spark, f"{out_dir}/{name}")
+    return spark.createDataFrame([], schema) if log is None else log.drop("batch_id")
 
 
 def ingested_payments(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current accepted payments: rows breaking no rule whose id occurs once."""
-    state = _payment_state(spark, out_dir)
-    if state is None:
-        return spark.createDataFrame([], HOSPITAL["payment_methods"].struct())
-    return state.filter((F.col("n") == 1) & (F.size("rules") == 0)).select(*_PAYMENT_COLS)
+    rows = _payment_log(spark, out_dir, "rows", HOSPITAL["payment_methods"].struct())
+    repeated = _payment_log(spark, out_dir, "repeated", "payment_id bigint")
+    return rows.join(repeated, "payment_id", "left_anti").select(*_PAYMENT_COLS)
 
 
 def payment_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current rejected or withdrawn payment rows: ids and rule names, never card numbers."""
-    state = _payment_state(spark, out_dir)
-    rules = F.when(F.col("n") > 1, F.array_union(F.col("rules"), F.array(F.lit("pk_payment_methods")))).otherwise(
-        F.col("rules")
-    )
-    return state.select("payment_id", rules.alias("rules")).filter(F.size("rules") > 0)
+    """Ids of rejected or withdrawn payments with each rule they break: (payment_id, rule)."""
+    rejected = _payment_log(spark, out_dir, "rejected", "payment_id bigint, rules array<string>")
+    repeated = _payment_log(spark, out_dir, "repeated", "payment_id bigint")
+    broken = rejected.select("payment_id", F.explode("rules").alias("rule"))
+    return broken.union(repeated.select("payment_id", F.lit("pk_payment_methods"))).distinct()
 
 
 # Visit counts -------------------------------------------------------------------
@@ -230,24 +233,21 @@ def visit_counts_stream(spark: SparkSession, source: str, checkpoint_dir: str, o
     as files.
 
     No watermark is set: a record arriving months after later-dated ones still
-    updates its month.  Updated groups are committed per micro-batch to
-    ``<out_dir>/updates``; the current counts are the latest update per group.
+    updates its month.  Every micro-batch commits all counts, one row per month
+    and diagnosis, under ``<out_dir>/counts``; the last one is current.
     """
     records = _stream(spark, source, "medical_records")
     counts = records.groupBy(
         F.trunc("visit_date", "month").alias("month"), norm_label(F.col("diagnosis")).alias("diagnosis")
     ).agg(F.count(F.lit(1)).alias("n_visits"))
-    updates_dir = f"{out_dir}/updates"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, updates_dir, batch_id)
+        commit_batch(batch, f"{out_dir}/counts", batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint_dir)
     return current_visit_counts(spark, out_dir)
 
 
 def current_visit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_committed(spark, f"{out_dir}/updates")
-    if log is None:
-        return spark.createDataFrame([], "month date, diagnosis string, n_visits bigint")
-    return latest_per_key(log, ["month", "diagnosis"]).select("month", "diagnosis", "n_visits")
+    counts = read_last(spark, f"{out_dir}/counts")
+    return spark.createDataFrame([], "month date, diagnosis string, n_visits bigint") if counts is None else counts

@@ -60,3 +60,12 @@ def test_validate_returns_flagged_rows_and_summary(spark, small_dir):
     per_rule = {r.rule: r.n_violations for r in summary.collect()}
     exploded = flagged["appointments"].select(F.explode("violations").alias("rule")).groupBy("rule").count()
     assert per_rule == {r.rule: r["count"] for r in exploded.collect()}
+
+
+@pytest.mark.parametrize("columns", ["dept_id int", "department_name string, dept_id int", "dept_id bigint, department_name string"])
+def test_one_deviating_file_fails_the_read(spark, columns):
+    out = scratch_dir(spark, "deviating")
+    for kind in ("dept_id int, department_name string", columns):
+        spark.createDataFrame([], kind).coalesce(1).write.mode("append").parquet(out)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, out, HOSPITAL["departments"])

@@ -64,6 +64,7 @@ def _prune(points: np.ndarray, of: np.ndarray, near: np.ndarray, degree: int, re
     near[:, 1:][near[:, 1:] == near[:, :-1]] = n
     vectors = points[np.minimum(near, n - 1)]
     distance = np.where(near == n, np.inf, ((vectors - points[of][:, None]) ** 2).sum(axis=2))
+    squares = (vectors**2).sum(axis=2)
     kept = np.full((len(of), degree), n)
     rows = np.arange(len(of))
     for k in range(degree):
@@ -72,7 +73,7 @@ def _prune(points: np.ndarray, of: np.ndarray, near: np.ndarray, degree: int, re
         if not some.any():
             break
         kept[:, k] = np.where(some, near[rows, best], n)
-        between = ((vectors - vectors[rows, best][:, None]) ** 2).sum(axis=2)
+        between = squares + squares[rows, best][:, None] - 2 * np.matmul(vectors, vectors[rows, best][:, :, None])[:, :, 0]
         distance = np.where(relaxed**2 * between <= distance, np.inf, distance)
         distance[rows, best] = np.inf
     return kept
@@ -141,7 +142,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, beam
         return shard.assign(node=np.arange(len(shard)), start=start, edges=list(edges[:-1].astype(np.int32)))
 
     kind = vectors.schema["embedding"].dataType.simpleString()
-    graph = checkpointed(classes.groupBy("shard").applyInPandas(index, f"embedding {kind}, ids array<long>, shard long, node int, start int, edges array<int>"))
+    # Small shards take long to index: a stated number of partitions keeps them from being merged into one task.
+    graph = checkpointed(classes.repartition(shards, "shard").groupBy("shard").applyInPandas(index, f"embedding {kind}, ids array<long>, shard long, node int, start int, edges array<int>"))
     graph = graph.withColumn("block", F.explode(_numbers(blocks)))
 
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:

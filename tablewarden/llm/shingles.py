@@ -64,6 +64,13 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.searchsorted(starts, limits)
 
 
+def hash_stretches(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the word sequence from each start up to its end; stretches may overlap."""
+    power, inverse = _power_tables(len(words) + 1)
+    total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words * power[: len(words)], dtype=np.uint64)])
+    return mix((total[ends] - total[starts]) * inverse[starts])
+
+
 def hash_shingles(words: np.ndarray, offsets: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's ``width``-word shingles, repeats included, and where each text's begin.
 

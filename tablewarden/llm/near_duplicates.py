@@ -3,9 +3,9 @@
 1. Every document's set of five-word shingles gets a signature of ``COORDINATES`` minima.
    Documents with equal sets form one class, which its smallest id stands for.
 2. Classes are posted under each (coordinate, value) pair.  Two sets whose similarity reaches the
-   limit agree on at least ``MATCHES`` coordinates but for a chance near 1e-6, so the pairs that
-   no other class shares are skipped, and of a class's other pairs only the rarest are kept: if
-   two classes agree on ``MATCHES`` coordinates, these prefixes have a pair in common.
+   limit agree on at least ``needed_matches`` coordinates but for a chance of ``MISS``, so the pairs
+   that no other class shares are skipped, and of a class's other pairs only the rarest are kept: if
+   two classes agree on so many coordinates, these prefixes have a pair in common.
 3. Collisions are counted from 8-bit copies of the coordinates, inside the join.  Neighbours in a
    posting list are compared first; afterwards only classes that are not connected yet meet, so a
    large group of copies never yields all its pairs.
@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,7 +29,8 @@ from tablewarden.llm.shingles import chunks, hash_shingles, hash_words
 from tablewarden.llm.similar_sets import connect_group, similar_pairs
 
 COORDINATES = 64
-MATCHES = 40
+#: Highest chance that a pair at the limit agrees on too few coordinates to be compared.
+MISS = 2.5e-6
 GROUP_SHINGLES = 8_000_000
 GROUP_MEMBERS = 20_000
 #: Length of the id stretches in which posting lists are sorted.
@@ -40,6 +42,18 @@ _FACTOR = _seeds.integers(0, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2)
 _SKETCH = [f"s{k}" for k in range(COORDINATES // 8)]
 
 
+def needed_matches(ratio: tuple[int, int], miss: float = MISS) -> int:
+    """The most coordinates on which sets at the limit ``ratio`` agree but for a chance of ``miss``; at least one."""
+    same, matches = ratio[0] / ratio[1], 0
+    below = 0.0
+    while matches < COORDINATES:
+        below += math.comb(COORDINATES, matches) * same**matches * (1 - same) ** (COORDINATES - matches)
+        if below > miss:
+            break
+        matches += 1
+    return max(matches, 1)
+
+
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from hashlib import blake2b
 
@@ -82,19 +96,19 @@ def _matches(left: str, right: str) -> Column:
     return F.lit(COORDINATES) - reduce(lambda a, b: a + b, map(unequal, _SKETCH))
 
 
-def _rare_pairs(classes: DataFrame) -> DataFrame:
+def _rare_pairs(classes: DataFrame, matches: int) -> DataFrame:
     """Each class's posted pairs: the rarest that any partner must share one of."""
     sketch = ", ".join(f"{name} long" for name in _SKETCH)
     made = classes.mapInPandas(_postings, f"id long, mark binary, n long, pairs array<long>, {sketch}")
     posts = made.select("id", "mark", F.explode("pairs").alias("pair"))
     shared = posts.groupBy("pair").count().where("count > 1")
     kept = posts.join(shared, "pair").groupBy("id", "mark").agg(F.sort_array(F.collect_list(F.struct("count", "pair"))).alias("shared"))
-    prefix = F.slice("shared", 1, F.size("shared") - MATCHES + 1).getField("pair")
-    kept = kept.where(F.size("shared") >= MATCHES).select("id", "mark", prefix.alias("pairs"))
+    prefix = F.slice("shared", 1, F.size("shared") - matches + 1).getField("pair")
+    kept = kept.where(F.size("shared") >= matches).select("id", "mark", prefix.alias("pairs"))
     return made.drop("pairs").join(kept, ["id", "mark"])
 
 
-def _candidate_groups(nodes: DataFrame, ratio: tuple[int, int]) -> DataFrame:
+def _candidate_groups(nodes: DataFrame, ratio: tuple[int, int], matches: int) -> DataFrame:
     """Groups that hold every two classes with enough matches together."""
     near, whole = ratio
     posts = nodes.select(F.explode("pairs").alias("pair"), "id", F.struct("id", "n", *_SKETCH).alias("x"))
@@ -104,7 +118,7 @@ def _candidate_groups(nodes: DataFrame, ratio: tuple[int, int]) -> DataFrame:
     ends = posts.groupBy("pair", "stretch").agg(F.min_by("x", "id").alias("x"), F.max_by("x", "id").alias("last"))
     ends = ends.withColumn("y", F.lag("last").over(Window.partitionBy("pair").orderBy("stretch"))).select("x", "y")
     beside = posts.select("x", F.lag("x").over(Window.partitionBy("pair", "stretch").orderBy("id")).alias("y")).union(ends).where("y is not null")
-    beside = beside.where(_matches("x", "y") >= MATCHES).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    beside = beside.where(_matches("x", "y") >= matches).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     first = connected_components(beside.distinct())
     named = nodes.join(first, "id", "left").withColumn("root", F.coalesce("root", "id"))
     posts = named.select(F.explode("pairs").alias("pair"), "root", F.struct("id", "n", *_SKETCH).alias("x"))
@@ -112,38 +126,39 @@ def _candidate_groups(nodes: DataFrame, ratio: tuple[int, int]) -> DataFrame:
     posts = checkpointed(posts.join(apart, "pair"))
     other = posts.select("pair", F.col("root").alias("other"), F.col("x").alias("y"))
     close = (F.col("x.n") * whole >= F.col("y.n") * near) & (F.col("y.n") * whole >= F.col("x.n") * near)
-    met = posts.join(other, "pair").where((F.col("root") < F.col("other")) & close & (_matches("x", "y") >= MATCHES))
+    met = posts.join(other, "pair").where((F.col("root") < F.col("other")) & close & (_matches("x", "y") >= matches))
     second = connected_components(met.select(F.col("root").alias("a"), F.col("other").alias("b")).distinct())
     second = second.select(F.col("id").alias("root"), F.col("root").alias("top"))
     grouped = named.join(second, "root", "left").withColumn("grp", F.coalesce("top", "root")).drop("root", "top")
     return checkpointed(grouped)
 
 
-def _confirm_group(group: pd.DataFrame, ratio: tuple[int, int]) -> pd.DataFrame:
+def _confirm_group(group: pd.DataFrame, ratio: tuple[int, int], matches: int) -> pd.DataFrame:
     sketch = np.ascontiguousarray(group[_SKETCH].to_numpy(np.int64)).view(np.uint8)
 
     def agreement(k: int) -> np.ndarray:
         equal = np.count_nonzero(sketch[:k] == sketch[k], axis=1)
-        return np.where(equal >= MATCHES, equal, 0)
+        return np.where(equal >= matches, equal, 0)
 
     return connect_group(group["id"].to_numpy(), list(group["text"]), ratio, agreement)
 
 
 def _links(docs: DataFrame, classes: DataFrame, ratio: tuple[int, int], limits: tuple[int, int]) -> DataFrame:
     """Confirmed links ``a``, ``b`` that connect all classes which similar sets connect."""
-    groups = _candidate_groups(checkpointed(_rare_pairs(classes)), ratio)
+    matches = needed_matches(ratio)
+    groups = _candidate_groups(checkpointed(_rare_pairs(classes, matches)), ratio, matches)
     sizes = groups.groupBy("grp").agg(F.count("*").alias("members"), F.sum("n").alias("total")).where("members > 1")
     members = groups.join(sizes, "grp").withColumn("fits", (F.col("total") <= limits[0]) & (F.col("members") <= limits[1]))
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     small = members.where("fits").select("id", "grp", *_SKETCH).join(texts, "id")
-    links = small.groupBy("grp").applyInPandas(lambda group: _confirm_group(group, ratio), "a long, b long")
+    links = small.groupBy("grp").applyInPandas(lambda group: _confirm_group(group, ratio, matches), "a long, b long")
     large = checkpointed(members.where("not fits").select("id", "n", "pairs", *_SKETCH))
     if large.isEmpty():
         return links
     near, whole = ratio
     posts = large.select(F.explode("pairs").alias("pair"), F.struct("id", "n", *_SKETCH).alias("x"))
     close = (F.col("x.n") * whole >= F.col("y.n") * near) & (F.col("y.n") * whole >= F.col("x.n") * near)
-    met = posts.join(posts.withColumnRenamed("x", "y"), "pair").where((F.col("x.id") < F.col("y.id")) & close & (_matches("x", "y") >= MATCHES))
+    met = posts.join(posts.withColumnRenamed("x", "y"), "pair").where((F.col("x.id") < F.col("y.id")) & close & (_matches("x", "y") >= matches))
     pairs = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return links.union(pairs.mapInPandas(lambda batches: similar_pairs(batches, ratio), "a long, b long"))

@@ -63,10 +63,9 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to take every page, by its url; the words of all page titles serve as dictionary."""
+    """Whether to take every page, by its url; the words of all pages serve as dictionary."""
     pages = _table(spark, data_dir, "pages")
-    title = F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1)
-    judged = urls.judge_urls(pages.select("page_id", "url"), URL_RULES, urls.word_counts(title, pages))
+    judged = urls.judge_urls(pages.select("page_id", "url"), URL_RULES, urls.word_counts(urls.page_text(F.col("html")), pages))
     return judged.select("page_id", "judged.host", "judged.path", "judged.rule", "judged.verdict")
 
 

@@ -43,6 +43,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return reduce(lambda found, rule: F.coalesce(found, F.when(fits(rule), F.lit(rule))), ordered, F.lit(None).cast("string"))
 
 
+def page_text(html: Column) -> Column:
+    """What a page says, title included: ``html`` without scripts, styles, comments and tags."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+
+
 def word_counts(text: Column, docs: DataFrame) -> DataFrame:
     """``word`` and ``n``: how often ``docs`` use each word of letters in ``text``."""
     found = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))

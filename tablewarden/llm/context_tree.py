@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.components import checkpointed, stored
+from tablewarden.llm.components import stored
 from tablewarden.llm.shingles import chunks, hash_words
 
-DEPTH = 4
+DEPTH = 6
 BLOCK_CHARS = 32_000_000
 _CONTEXT, _WORD, _END = 0, 1, 2
 
@@ -84,7 +84,7 @@ def context_probabilities(counts: DataFrame) -> DataFrame:
         high = F.greatest("own", "longer")
         both = high + F.log(F.exp(F.col("own") - high) + F.exp(F.col("longer") - high))
         level = level.withColumn("weighted", both - math.log(2)).withColumn("stay", F.exp(F.col("own") - both))
-        levels.append(checkpointed(level.drop("own", "longer")))
+        levels.append(stored(level.drop("own", "longer")))
     one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
     carried = lambda before, left: [(before + left * F.col("stay") * one).alias("before"), (left * (1 - F.col("stay"))).alias("left")]
     mixed = levels[-1].select("context", "prefix", one.alias("p"), *carried(F.lit(0.0), F.lit(1.0)))
@@ -138,7 +138,7 @@ def score_documents(docs: DataFrame, train: Column, block_chars: int = BLOCK_CHA
     blocks = math.ceil((size + 1) / block_chars)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
     asked = stored(rows.groupBy("block").applyInPandas(_block_counts, "block long, kind int, key long, n long"))
-    counts = checkpointed(asked.groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    counts = stored(asked.groupBy("kind", "key").agg(F.sum("n").alias("n")))
     tokens = counts.where(F.col("kind") != _CONTEXT)
     total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     token_p = F.log10((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import bpe, context_tree, mixing, near_duplicates, neighbours, paragraphs, quality, secrets, urls
+from tablewarden.llm import bpe, context_tree, mixing, near_duplicates, neighbours, paragraphs, quality, rule_ensemble, secrets, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,13 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def paragraph_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraphs that documents repeat from others, and where each was first."""
     return paragraphs.repeated_paragraphs(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, judged by rules that four fifths of the labelled ones taught."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    taught = rule_ensemble.labelled_statistics(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    score = rule_ensemble.fit_rules(taught, list(rule_ensemble.statistics(F.lit(""))))
+    scored = rule_ensemble.score_texts(docs.select("doc_id", "text"), score)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -100,10 +100,10 @@ def plan_repairs(signatures: DataFrame) -> DataFrame:
 
 def _signed(turns: DataFrame) -> DataFrame:
     """``turns`` with the first fault of each and its sign."""
-    earlier = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")) > 1
+    turns = turns.withColumn("time", F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")))
     fault = (
         F.when(~F.col("text").rlike(FILLED), "blank")
-        .when(earlier, "duplicate")
+        .when(F.col("time") > 1, "duplicate")
         .when(~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z"), "truncated")
     )
     initial = F.substring("role", 1, 1)
@@ -143,7 +143,7 @@ def repair_conversations(turns: DataFrame, ids: DataFrame | None = None) -> Data
         rows = rows.union(ids.select("conv_id", *absent, F.lit(False)).distinct())
     signed = _signed(rows.repartition("conv_id"))
     count = lambda fault: F.count_if(F.col("fault") == fault).alias(fault)
-    listed = F.when(F.col("present"), F.struct("turn", "role", "text", "sign", "initial"))
+    listed = F.when(F.col("present"), F.struct("turn", "role", "text", "time", "sign", "initial"))
     gaps = F.max("turn") - F.min("turn") + 1 - F.size(F.collect_set("turn"))
     grouped = signed.groupBy("conv_id").agg(
         F.coalesce(gaps, F.lit(0)).alias("gaps"), count("blank"), count("duplicate"), count("truncated"), F.sort_array(F.collect_list(listed)).alias("rows")

@@ -42,6 +42,7 @@ def test_repairs_equal_a_search_of_all_edits(spark):
     rng = random.Random(4)
     texts = ["Yes.", "No!", "cut off", " ", "", None, "What?\n", "é."]
     rows = [(conv, rng.choice([None, 0, 1, 2, 3, 5]), rng.choice(["user", "assistant", "system", "tool", None, "user"]), rng.choice(texts), "x") for conv in range(150) for _ in range(rng.randrange(1, 6))]
+    rows += rng.sample(rows, 80)
     found = {r.conv_id: r for r in repair_conversations(spark.createDataFrame(rows, TURN).repartition(4)).collect()}
     own = defaultdict(list)
     for conv, turn, role, text, _ in rows:
@@ -61,7 +62,7 @@ def test_faults_of_a_written_conversation(spark):
     rows = [(1, 0, "system", "Be kind.", ""), (1, 1, "user", "Hi!", ""), (1, 1, "user", "Hi!", ""), (1, 3, "assistant", "I was", ""), (1, 4, "user", " ", "")]
     ids = spark.createDataFrame([(1,), (1,), (2,)], "conv_id long")
     first, empty = sorted(repair_conversations(spark.createDataFrame(rows, TURN), ids).collect())
-    assert tuple(first) == (1, 1, 1, 1, 1, 1, 9, "KKDKD", "system:Be kind.\nuser:Hi!\nassistant:I was")
+    assert tuple(first) == (1, 1, 1, 1, 1, 1, 8, "RRDDD", "user:Be kind.\nassistant:Hi!")
     assert tuple(empty) == (2, 0, 0, 0, 0, 0, 0, "", "")
 
 

@@ -11,23 +11,24 @@ import heapq
 import json
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewarden.llm.lexicon import build_automaton, find_words
+from tablewarden.llm.texts import map_texts
 from tablewarden.session import scratch_dir
 
 LEXICON_WORDS = 100_000
 LEXICON_MIN_COUNT = 3
 CACHED_WORDS = 200_000
-_ROWS = 500
 _LONG_RUN = 64
 _NO_PAIR = 1 << 40
 _SPACES = "[\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
@@ -172,22 +173,26 @@ def _vocabulary(source: str) -> WordVocabulary:
     return WordVocabulary(source)
 
 
-def _count_words(batches: Iterator[pd.DataFrame], source: str) -> Iterator[pd.DataFrame]:
+def _count_words(batches: Iterator[pa.RecordBatch], source: str) -> Iterator[pa.RecordBatch]:
     words_of, seen = _vocabulary(source).words_of, Counter()
-    table = lambda: pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+
+    def table() -> Iterator[pa.RecordBatch]:
+        if seen:
+            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
+            seen.clear()
+
     for batch in batches:
-        for text in batch["text"]:
+        for text in batch.column("text").to_pylist():
             seen.update(words_of(text or ""))
             if len(seen) > 2 * CACHED_WORDS:
-                yield table()
-                seen.clear()
-    yield table()
+                yield from table()
+    yield from table()
 
 
 def build_lexicon(docs: DataFrame, source: str, size: int = LEXICON_WORDS) -> str:
     """Compile the ``size`` most frequent words of all ``docs``; returns the name of the shared file."""
     spark = docs.sparkSession
-    counts = docs.select("text").mapInPandas(lambda b: _count_words(b, source), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(lambda b: _count_words(b, source), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.where(F.col("n") >= LEXICON_MIN_COUNT).orderBy(F.desc("n"), "word").limit(size).select("word").toPandas()["word"]
     words = sorted((w.encode("utf-8", "surrogatepass"), w) for w in top)
     ids = _vocabulary(source).encode_words([w for _, w in words])
@@ -218,27 +223,35 @@ def _packed(ids: list[list[int]]) -> list[bytes]:
     return [data[first:end] for first, end in pairwise(ends)]
 
 
-def _encode(batches: Iterator[pd.DataFrame], source: str, file: str, decoded: bool) -> Iterator[pd.DataFrame]:
+def _encoder(source: str, file: str, decoded: bool) -> Callable[[list[bytes]], list[pa.Array]]:
+    """What a task needs to encode texts: the mapped lexicon, and the ids of words it has met."""
     vocabulary = _vocabulary(source)
     stored = np.asarray(np.memmap(SparkFiles.get(file), dtype="<i8", mode="r"))
     edges, n = int(stored[0]), int(stored[1])
     automaton, ends, flat = stored[2 : 2 + edges], stored[2 + edges : 3 + edges + n], stored[3 + edges + n :]
     flat = memoryview(flat.view(np.uint8))
     known: dict[str, bytes] = {}  # the ids of a word, eight bytes each
-    for batch in (whole.iloc[k : k + _ROWS] for whole in batches for k in range(0, len(whole), _ROWS)):
-        texts = [vocabulary.words_of(text or "") for text in batch["text"]]
+
+    def encode(texts: list[bytes]) -> list[pa.Array]:
+        split = [vocabulary.words_of(text.decode()) for text in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = list(set().union(*texts).difference(known))
-        places = find_words(automaton, [w.encode("utf-8", "surrogatepass") for w in new])
+        new = list(set().union(*split).difference(known))
+        places = find_words(automaton, [w.encode() for w in new])
         found = np.flatnonzero(places >= 0)
         limits = zip((ends[places[found]] * 8).tolist(), (ends[places[found] + 1] * 8).tolist(), strict=True)
         known.update((new[k], bytes(flat[first:end])) for k, (first, end) in zip(found.tolist(), limits, strict=True))
         unseen = [new[k] for k in np.flatnonzero(places < 0).tolist()]
         known.update(zip(unseen, _packed(vocabulary.encode_words(unseen)), strict=True))
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i8").astype(np.int32) for words in texts]
-        rows = batch.drop(columns="text").assign(ids=ids)
-        yield rows.assign(decoded=[_decoded(x, vocabulary) for x in ids]) if decoded else rows
+        packed = [b"".join(map(known.__getitem__, words)) for words in split]
+        ids = np.frombuffer(b"".join(packed), dtype="<i8").astype(np.int32)
+        bounds = np.cumsum([0, *(len(own) // 8 for own in packed)])
+        arrays = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))]
+        if decoded:
+            arrays.append(pa.array([_decoded(ids[a:b], vocabulary) for a, b in pairwise(bounds.tolist())], pa.string()))
+        return arrays
+
+    return encode
 
 
 def _decoded(ids: np.ndarray, vocabulary: WordVocabulary) -> str:
@@ -256,9 +269,8 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, lexicon_words: int =
     with open(vocabulary_file, encoding="utf-8") as file:
         source = file.read()
     lexicon = build_lexicon(docs, source, lexicon_words)
-    rows = docs.drop("ids", "decoded") if decoded else docs.drop("ids")
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "text") + "ids array<int>"
-    return rows.mapInPandas(lambda b: _encode(b, source, lexicon, decoded), f"{schema}, decoded string" if decoded else schema)
+    added = "ids array<int>, decoded string" if decoded else "ids array<int>"
+    return map_texts(docs, lambda: _encoder(source, lexicon, decoded), added, keep_text=False)
 
 
 def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -266,11 +278,13 @@ def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     with open(vocabulary_file, encoding="utf-8") as file:
         source = file.read()
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(source)
         for batch in batches:
-            yield batch.drop(columns="ids").assign(text=[_decoded(ids, vocabulary) if ids is not None else "" for ids in batch["ids"]])
+            texts = [_decoded(ids.values.to_numpy(), vocabulary) if ids.is_valid else "" for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in others), pa.array(texts, pa.string())], names=[*others, "text"])
 
     rows = encoded.drop("text")
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "ids")
-    return rows.mapInPandas(decode, f"{schema}text string")
+    others = [name for name in rows.columns if name != "ids"]
+    schema = StructType([rows.schema[name] for name in others]).add("text", "string")
+    return rows.mapInArrow(decode, schema)

@@ -18,15 +18,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.llm.components import checkpointed, connected_components
 from tablewarden.llm.shingles import chunks, hash_shingles, hash_words
 from tablewarden.llm.similar_sets import connect_group, similar_pairs
+from tablewarden.llm.texts import map_texts
 
 COORDINATES = 64
 #: Highest chance that a pair at the limit agrees on too few coordinates to be compared.
@@ -54,25 +57,24 @@ def needed_matches(ratio: tuple[int, int], miss: float = MISS) -> int:
     return max(matches, 1)
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from hashlib import blake2b
-
-    for batch in batches:
-        for first, part in chunks(list(batch["text"]), 1 << 18):
-            values, where = hash_shingles(*hash_words(part))
-            filled = np.flatnonzero(np.diff(where))
-            low = np.zeros((len(part), COORDINATES), dtype=np.uint32)
-            if len(values):
-                short = (values >> np.uint64(32)).astype(np.uint32)
-                for k in range(COORDINATES):
-                    low[filled, k] = np.minimum.reduceat((short ^ _XOR[k]) * _FACTOR[k], where[filled])
-            sizes, marks = np.zeros(len(part), dtype=np.int64), []
-            for d in range(len(part)):
-                own = np.sort(values[where[d] : where[d + 1]])
-                own = own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
-                sizes[d] = len(own)
-                marks.append(blake2b(own.tobytes(), digest_size=16).digest())
-            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[first : first + len(part)].to_numpy(), "n_shingles": sizes, "mark": marks, "low": [x.tobytes() for x in low]})
+def _signatures(texts: list[bytes]) -> list[pa.Array]:
+    """Of each text: how many shingles it has, a digest of their set, and the minima of its signature."""
+    sizes, marks, lows = [], [], []
+    for _, part in chunks(texts, 1 << 18):
+        values, where = hash_shingles(*hash_words(part))
+        filled = np.flatnonzero(np.diff(where))
+        low = np.zeros((len(part), COORDINATES), dtype=np.uint32)
+        if len(values):
+            short = (values >> np.uint64(32)).astype(np.uint32)
+            for k in range(COORDINATES):
+                low[filled, k] = np.minimum.reduceat((short ^ _XOR[k]) * _FACTOR[k], where[filled])
+        lows += [x.tobytes() for x in low]
+        for d in range(len(part)):
+            own = np.sort(values[where[d] : where[d + 1]])
+            own = own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
+            sizes.append(len(own))
+            marks.append(blake2b(own.tobytes(), digest_size=16).digest())
+    return [pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(lows, pa.binary())]
 
 
 def _postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,7 +181,8 @@ def near_duplicates(
     with nothing; its component is null and it is kept.  ``limits`` are the shingles and the classes
     of a group up to which one task confirms it.
     """
-    signed = docs.select("doc_id", "text").mapInPandas(_signatures, "doc_id long, n_shingles long, mark binary, low binary")
+    signed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed = map_texts(signed, lambda: _signatures, "n_shingles long, mark binary, low binary", keep_text=False)
     signed = checkpointed(signed)
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
     classes = linkable.groupBy("mark").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("low").alias("low"))

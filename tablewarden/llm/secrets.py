@@ -8,13 +8,15 @@ patterns found secrets, and then also finds those that no pattern describes.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.llm.texts import map_texts
+
 SAMPLE_TEXTS = 400
 KINDS = ("assign", "access", "hex", "tagged")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -187,26 +189,28 @@ def find_secrets(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame
     ``sample_texts`` rows in which a pattern occurs and as many others; without the former it adds
     nothing.
     """
-    rows = docs.drop("secrets")
     texts = docs.select("text").where("text is not null")
     marked = texts.where(F.col("text").rlike(HINT)).limit(sample_texts).toPandas()["text"]
     tagger = train_tagger([*marked, *texts.limit(sample_texts).toPandas()["text"]])
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start() -> Callable[[list[bytes]], list[pa.Array]]:
         shapes = _Shapes()
-        for batch in batches:
+
+        def scan(texts: list[bytes]) -> list[pa.Array]:
             found = []
-            for text in batch["text"]:
-                spans = pattern_spans(text or "")
-                for kind, start, end in _tagged_spans(text, tagger, shapes) if text and len(marked) else []:
-                    if all(end <= a or start >= b for _, a, b in spans):
-                        spans.append((kind, start, end))
+            for text in map(bytes.decode, texts):
+                spans = pattern_spans(text)
+                for kind, first, end in _tagged_spans(text, tagger, shapes) if text and len(marked) else []:
+                    if all(end <= a or first >= b for _, a, b in spans):
+                        spans.append((kind, first, end))
                 spans.sort(key=lambda x: (x[1], KINDS.index(x[0])))
                 found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-            yield batch.assign(secrets=found)
+            span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+            return [pa.array(found, pa.list_(span))]
+
+        return scan
 
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema)
-    return rows.mapInPandas(scan, f"{schema}secrets {SPANS}")
+    return map_texts(docs, start, f"secrets {SPANS}")
 
 
 def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:

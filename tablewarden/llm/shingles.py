@@ -38,11 +38,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: list[str | None], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def chunks(texts: list[str | bytes | None], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive lower-cased texts of about ``limit`` bytes together, each with its first position."""
     first, size, part = 0, 0, []
     for k, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "surrogatepass").lower()
+        data = (text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")).lower()
         if part and size + len(data) > limit:
             yield first, part
             first, size, part = k, 0, []

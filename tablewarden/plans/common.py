@@ -21,11 +21,15 @@ def load_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", HOSPITAL[name])
 
 
+def load_shared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All rows of one of the tables that share the file ``child_rows``."""
+    rows = spark.read.parquet(f"{data_dir}/child_rows.parquet").where(F.col("table_name") == name)
+    return rows.select(HOSPITAL[name].column_names)
+
+
 def load_child(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables that share the file ``child_rows``; rows without all their parents' ids are left out."""
-    table = HOSPITAL[name]
-    rows = spark.read.parquet(f"{data_dir}/child_rows.parquet").where(F.col("table_name") == name)
-    return rows.select(table.column_names).dropna(subset=[fk.column for fk in table.foreign_keys])
+    return load_shared(spark, data_dir, name).dropna(subset=[fk.column for fk in HOSPITAL[name].foreign_keys])
 
 
 def typed_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.hospital import HOSPITAL
-from tablewarden.plans.common import load_child, load_one, union_all
-from tablewarden.session import scratch_dir
+from tablewarden.operators.erasure import ERASED, erase_rows
+from tablewarden.plans.checks import RETENTION_BORN_BEFORE
+from tablewarden.plans.common import load, load_child, load_one, load_shared, union_all
+from tablewarden.session import checkpoint_root, scratch_dir
+from tablewarden.sources.snapshots import SnapshotStore
 
 LINK_TABLES = ("patients_doctors", "department_doctor", "medic_doctors", "insurance_providers_patient", "prescriptions_patient")
 
@@ -64,3 +69,33 @@ def insurer_removal(spark: SparkSession, data_dir: str, out_dir: str | None = No
     removed = requests.join(refused, "batch_id", "left_anti")
     insurers.join(removed, "provider_id", "left_anti").select(insurers.columns).write.parquet(f"{out}/insurance_providers")
     return spark.read.parquet(f"{out}/insurance_providers")
+
+
+#: Tables that name a patient, in files of their own and in the shared one.
+PATIENT_TABLES = ("patients", "patient_phone", "patients_doctors", "appointments", "medical_records", "prescriptions", "reviews", "patient_payment")
+PATIENT_SHARED_TABLES = ("insurance_providers_patient", "medic_doctors", "prescriptions_patient", "reviews_comment")
+
+
+def patient_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None, born_before: str = RETENTION_BORN_BEFORE) -> DataFrame:
+    """Erase patients born before ``born_before`` together with every row that depends on them.
+
+    The remaining rows of all tables become one new version of the store in ``out_dir``
+    (:class:`SnapshotStore`), so no reader meets a child without its parent.  Erased rows are not
+    kept anywhere.  Returns how many rows of each table went and how many stayed.
+    """
+    store = SnapshotStore(spark, out_dir or scratch_dir(spark, "erasure"))
+    checkpoint_root(spark)
+    tables = load(spark, data_dir, PATIENT_TABLES) | {name: load_shared(spark, data_dir, name) for name in PATIENT_SHARED_TABLES}
+    old = tables["patients"].where(F.col("dob") < F.lit(born_before).cast("date"))
+    marked = erase_rows(HOSPITAL, tables, "patients", old, keep=lambda ids: ids.checkpoint())
+
+    def write(name: str) -> tuple[str, str, int, int]:
+        seen = Observation()
+        rows = marked[name].observe(seen, F.count_if(ERASED).alias("deleted"), F.count_if(~F.col(ERASED)).alias("kept"))
+        folder = store.stage(name, rows.where(~F.col(ERASED)).drop(ERASED))
+        return name, folder, seen.get["deleted"], seen.get["kept"]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = list(pool.map(write, marked))  # children come before their parents
+    store.publish({name: folder for name, folder, _, _ in written}, after=store.current())
+    return spark.createDataFrame([(name, deleted, kept) for name, _, deleted, kept in written], "table_name string, n_deleted long, n_kept long")

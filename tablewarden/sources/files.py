@@ -6,6 +6,7 @@ then renamed into place, so readers never see a partial table.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -79,3 +80,46 @@ def file_marks(spark: SparkSession, paths: list[str]) -> list[str]:
             status = files.next()
             marks.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
     return sorted(marks)
+
+
+def data_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Size of every data file under the folder ``path``, by its name within the folder."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return {}
+    base = len(fs.getFileStatus(jpath).getPath().toString()) + 1
+    found, files = {}, fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().toString()[base:]
+        if not any(part[:1] in ("_", ".") for part in name.split("/")):
+            found[name] = status.getLen()
+    return found
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
+    fs, jpath = _fs_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small new UTF-8 file; returns False, and changes nothing, if it exists."""
+    fs, jpath = _fs_path(spark, path)
+    if fs.exists(jpath):
+        return False
+    try:
+        stream = fs.create(jpath, False)
+    except Py4JJavaError:
+        if fs.exists(jpath):  # another writer was faster
+            return False
+        raise
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    return True

@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tablewarden.plans import audit, changes, checks, conform, load, patients, profile, relations, removals, reports, streams
+from tablewarden.plans import arrivals, audit, changes, checks, conform, load, patients, profile, relations, removals, reports, streams
 from tablewarden.session import build_session
 
-MODULES = (audit, changes, checks, conform, load, patients, profile, relations, removals, reports, streams)
+MODULES = (arrivals, audit, changes, checks, conform, load, patients, profile, relations, removals, reports, streams)
 
 
 def available_jobs() -> dict:

@@ -31,12 +31,12 @@ def rejected_keys(quarantine: DataFrame, table: Table) -> DataFrame:
 def sift_rows(
     table: Table, rows: DataFrame, parent_keys: Mapping[str, DataFrame], as_of: str, quarantine_dir: str, existing: DataFrame | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Write the rejected rows' keys and rules to ``quarantine_dir``; return the accepted rows and counts.
+    """Check ``rows`` and write the rejected ones' keys and rules to ``quarantine_dir``.
 
-    The counts are those of accepted rows and of rejected ones under each rule they break; Spark collects
-    them while it writes, so nothing is read again for them.  A row with a repeated or missing key is
-    always rejected, so the accepted rows are the ones whose key is not in the quarantine: the rules are
-    evaluated once, and no table is held in memory.
+    Returns the keys of rejected rows, and how many rows are accepted and how many break each rule.  Spark
+    counts while it writes, so nothing is read again for that.  A row with a repeated or missing key is always
+    rejected, so the accepted rows are those with a key that is not among the rejected: callers find them with
+    an anti join, and no table has to be held in memory.
     """
     typed = prepare(rows, table)
     flagged = flag_rows(table, typed, parent_keys, as_of, existing)
@@ -47,6 +47,4 @@ def sift_rows(
     reported = counted.where(bad).select(F.lit(table.name).alias("table_name"), row_key(table).alias("row_key"), F.col(VIOLATIONS).alias("rules"))
     reported.write.parquet(quarantine_dir)
     counts = {name: n for name, n in seen.get.items() if n or name == ACCEPTED}
-    keys = list(table.primary_key)
-    rejected = rejected_keys(rows.sparkSession.read.parquet(quarantine_dir), table)
-    return typed.dropna(subset=keys).join(rejected, keys, "left_anti"), counts
+    return rejected_keys(rows.sparkSession.read.parquet(quarantine_dir), table), counts

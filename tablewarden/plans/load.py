@@ -20,12 +20,12 @@ import hashlib
 import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.hospital import DEFAULT_AS_OF, EXPORT_TABLES, HOSPITAL
-from tablewarden.operators.validate import VIOLATIONS, flag_rows, prepare, row_key
+from tablewarden.operators.intake import sift_rows
+from tablewarden.operators.validate import prepare
 from tablewarden.plans.common import load_one, union_all
 from tablewarden.session import checkpoint_root, scratch_dir
 from tablewarden.sources.conform import FAILED_COLUMNS
@@ -45,34 +45,20 @@ def _load_table(spark: SparkSession, data_dir: str, name: str, accepted: dict[st
                 attempt: str) -> None:
     """Validate one table against its parents' accepted keys and write its outputs to ``attempt``."""
     table = HOSPITAL[name]
-    typed = prepare(load_one(spark, data_dir, name), table)
     parent_keys = {fk.parent: accepted[fk.parent] for fk in table.foreign_keys if fk.parent in accepted}
-    flagged = flag_rows(table, typed, parent_keys, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(flagged.filter(F.size(VIOLATIONS) == 0), f"{attempt}/accepted", table)
-        flagged.filter(F.size(VIOLATIONS) > 0).select(
-            F.lit(name).alias("table_name"), row_key(table).alias("row_key"), F.col(VIOLATIONS).alias("rules")
-        ).write.parquet(f"{attempt}/quarantine")
-    finally:
-        flagged.unpersist()
+    counts = _write_checked(load_one(spark, data_dir, name), name, parent_keys, as_of, attempt)
+    rows = [(name, rule, n) for rule, n in counts.items()]
+    spark.createDataFrame(rows, "table_name string, rule string, n_rows long").coalesce(1).write.parquet(f"{attempt}/counts")
 
 
-def _rule_summary(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
-    """Rows rejected per table and rule, plus accepted rows per table, from the committed output."""
-    parts = []
-    for name in names:
-        parts.append(
-            spark.read.parquet(f"{out_dir}/{name}/quarantine")
-            .select("table_name", F.explode("rules").alias("rule"))
-            .groupBy("table_name", "rule")
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-        )
-        parts.append(
-            spark.read.parquet(f"{out_dir}/{name}/accepted")
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit(name).alias("table_name"), F.lit("accepted").alias("rule"), "n_rows")
-        )
-    return union_all(parts)
+def _write_checked(rows: DataFrame, name: str, parent_keys: dict[str, DataFrame], as_of: str, out_dir: str) -> dict[str, int]:
+    """Write a table's accepted rows and its quarantine under ``out_dir``; returns the rule counts."""
+    table = HOSPITAL[name]
+    keys = list(table.primary_key)
+    typed = prepare(rows, table)
+    rejected, counts = sift_rows(table, typed, parent_keys, as_of, f"{out_dir}/quarantine")
+    write_table(typed.dropna(subset=keys).join(rejected, keys, "left_anti"), f"{out_dir}/accepted", table)
+    return counts
 
 
 def run_load(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -118,11 +104,12 @@ def run_load(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFA
     finally:
         for keys in parent_keys.values():
             keys.unpersist()
-    # The rule summary is built once from the committed tables and committed the same way.
+    # The rule summary puts together what each table counted while it was written.
     summary = f"{out_dir}/summary"
     if not path_exists(spark, summary):
         attempt = f"{out_dir}/_attempts/summary-{uuid.uuid4().hex[:12]}"
-        _rule_summary(spark, out_dir, order).coalesce(1).write.parquet(attempt)
+        counts = union_all([spark.read.parquet(f"{out_dir}/{name}/counts") for name in order])
+        counts.coalesce(1).write.parquet(attempt)
         if not rename(spark, attempt, summary) and not path_exists(spark, summary):
             raise RuntimeError(f"could not commit the summary to {summary}")
     return spark.read.parquet(summary)
@@ -181,33 +168,13 @@ def dataset_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return export_dataset(spark, data_dir, out_dir or scratch_dir(spark, "export"))
 
 
-def ingest_payments(typed: DataFrame, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Validate converted payment rows: (accepted typed rows, quarantine).
+def payment_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert and validate the raw payment export and keep the passing rows as a typed payments table.
 
-    Rejected: text that fails conversion, repeated payment ids (every holder),
-    amounts not above zero, and card numbers of the wrong length or over the
-    column bound.  Flag combinations are all valid.
+    Rejected: text that fails conversion, repeated payment ids (every holder), amounts not above zero, and
+    card numbers of the wrong length or over the column bound.  Flag combinations are all valid.  The
+    table is written, then returned as read back.
     """
-    table = HOSPITAL["payment_methods"]
-    flagged = flag_rows(table, prepare(typed, table), {}, as_of)
-    accepted = flagged.filter(F.size(VIOLATIONS) == 0).select(*table.column_names)
-    quarantine = flagged.filter(F.size(VIOLATIONS) > 0).select("payment_id", F.col(VIOLATIONS).alias("rules"))
-    return accepted, quarantine
-
-
-def payment_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Convert and validate the raw payment export and keep the passing rows as
-    a typed payments table (written, then returned as read back)."""
     out = out_dir or scratch_dir(spark, "payments")
-    raw = load_one(spark, data_dir, "payment_methods")
-    flagged = flag_rows(HOSPITAL["payment_methods"], prepare(raw, HOSPITAL["payment_methods"]), {}, DEFAULT_AS_OF)
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table = HOSPITAL["payment_methods"]
-        write_table(flagged.filter(F.size(VIOLATIONS) == 0), f"{out}/accepted", table)
-        flagged.filter(F.size(VIOLATIONS) > 0).select("payment_id", F.col(VIOLATIONS).alias("rules")).write.parquet(
-            f"{out}/quarantine"
-        )
-    finally:
-        flagged.unpersist()
+    _write_checked(load_one(spark, data_dir, "payment_methods"), "payment_methods", {}, DEFAULT_AS_OF, out)
     return spark.read.parquet(f"{out}/accepted")

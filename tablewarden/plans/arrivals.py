@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.hospital import DEFAULT_AS_OF, HOSPITAL
-from tablewarden.operators.intake import sift_rows
-from tablewarden.plans.common import load
+from tablewarden.operators.intake import ACCEPTED, sift_rows
+from tablewarden.plans.changes import swap_staff_phones
+from tablewarden.plans.common import load, load_child
+from tablewarden.plans.removals import remove_insurers
 from tablewarden.session import scratch_dir
 from tablewarden.sources.conform import apply_defaults
 from tablewarden.sources.snapshots import SnapshotStore
@@ -70,3 +73,35 @@ def arrivals_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     store.publish(folders, after=before)
     rows = [(name, rule, n) for name in ARRIVING for rule, n in counts[name].items()]
     return spark.createDataFrame(rows, "table_name string, rule string, n_rows long")
+
+
+def nightly_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply a night's staff phone changes, insurer removals and arrivals, one after the other.
+
+    All five changed tables become one new version of the store in ``out_dir``: readers see the night's work whole
+    or not at all, and a run that was stopped leaves the version before current and can be started again.
+    Refused batches, refused requests and rejected rows are reported under ``<out_dir>/reports/<run>``.
+    Returns each table's rows before and after, and how many were inserted, updated and deleted.
+    """
+    out = out_dir or scratch_dir(spark, "nightly")
+    store, reports = SnapshotStore(spark, out), f"{out}/reports/{uuid.uuid4().hex}"
+    before = store.current()
+    stored = load(spark, data_dir, [*ARRIVING, "insurance_providers", "departments", "nurse"])
+    changes = spark.read.parquet(f"{data_dir}/changes.parquet")
+    n_before = {name: stored[name].count() for name in (*ARRIVING, "insurance_providers")}
+
+    seen = Observation()
+    staff = swap_staff_phones(stored["staff"], changes, f"{reports}/refused_phone_batches")
+    moved = store.stage("staff", staff.observe(seen, F.count_if("changed").alias("n")).drop("changed"))
+    links = load_child(spark, data_dir, "insurance_providers_patient")
+    insurers = store.stage("insurance_providers", remove_insurers(stored["insurance_providers"], links, changes, f"{reports}/refused_removals"))
+    after_phones = stored | {"staff": spark.read.parquet(f"{store.root}/{moved}")}
+    folders, counts = add_arrivals(spark, after_phones, changes, store, f"{reports}/rejected")
+    store.publish(folders | {"insurance_providers": insurers}, after=before)
+
+    removed = n_before["insurance_providers"] - spark.read.parquet(f"{store.root}/{insurers}").count()
+    rows = []
+    for name, n in n_before.items():
+        inserted, deleted = counts.get(name, {}).get(ACCEPTED, 0), removed if name == "insurance_providers" else 0
+        rows.append((name, n, inserted, seen.get["n"] if name == "staff" else 0, deleted, n + inserted - deleted))
+    return spark.createDataFrame(rows, "table_name string, n_before long, n_inserted long, n_updated long, n_deleted long, n_after long")

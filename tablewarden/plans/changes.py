@@ -153,17 +153,15 @@ def patient_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return table
 
 
-def staff_phone_swap_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply batches of staff phone changes, each whole or not at all, so that staff can trade phones.
+def swap_staff_phones(staff: DataFrame, changes: DataFrame, refused_dir: str) -> DataFrame:
+    """``staff`` after all phone changes that can be applied, with the column ``changed``.
 
-    Writes refused batches with the reasons to ``<out_dir>/refused`` and the staff table after all
-    other batches to ``<out_dir>/staff``, which is returned.
+    ``changes`` has the rows of all batches.  Each batch is applied whole or not at all, so that staff can trade
+    phones; refused batches go to ``refused_dir`` with the reasons.
     """
-    out = out_dir or scratch_dir(spark, "staff-phones")
     # NULL phones count as equal, and no text has the key that stands for them.
     phone = F.coalesce(F.concat(F.lit("="), norm_key(F.col("phone_number"))), F.lit("")).alias("phone")
-    staff = load_one(spark, data_dir, "staff")
-    changes = spark.read.parquet(f"{data_dir}/changes.parquet").where("table_name = 'staff_phone_changes'")
+    changes = changes.where("table_name = 'staff_phone_changes'")
     changes = changes.select("batch_id", "staff_id", "phone_number", phone).where("batch_id is not null and staff_id is not null")
     several = lambda column: F.min(column) < F.max(column)
     # A phone is held by others if it has more holders than the batch itself moves to another phone.
@@ -179,9 +177,21 @@ def staff_phone_swap_update(spark: SparkSession, data_dir: str, out_dir: str | N
         "phone too long": changes.where(violates(passes_max_length("phone_number", 20))),
         "phone held by others": taken.where(F.col("held") > F.coalesce("freed", F.lit(0))),
     }
-    union_all([rows.select("batch_id", F.lit(reason).alias("reason")).distinct() for reason, rows in reasons.items()]).write.parquet(f"{out}/refused")
-    applied = changes.join(spark.read.parquet(f"{out}/refused"), "batch_id", "left_anti")
+    union_all([rows.select("batch_id", F.lit(reason).alias("reason")).distinct() for reason, rows in reasons.items()]).write.parquet(refused_dir)
+    applied = changes.join(staff.sparkSession.read.parquet(refused_dir), "batch_id", "left_anti")
     applied = applied.select("staff_id", F.struct("phone_number").alias("new"))
     given = F.when(F.col("new").isNotNull(), F.col("new.phone_number")).otherwise(F.col("phone_number"))
-    staff.join(applied, "staff_id", "left").withColumn("phone_number", given).select(staff.columns).write.parquet(f"{out}/staff")
+    changed = ~given.eqNullSafe(F.col("phone_number"))
+    return staff.join(applied, "staff_id", "left").select(*[given.alias(c) if c == "phone_number" else F.col(c) for c in staff.columns], changed.alias("changed"))
+
+
+def staff_phone_swap_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply batches of staff phone changes, each whole or not at all, so that staff can trade phones.
+
+    Writes refused batches with the reasons to ``<out_dir>/refused`` and the staff table after all
+    other batches to ``<out_dir>/staff``, which is returned.
+    """
+    out = out_dir or scratch_dir(spark, "staff-phones")
+    changes = spark.read.parquet(f"{data_dir}/changes.parquet")
+    swap_staff_phones(load_one(spark, data_dir, "staff"), changes, f"{out}/refused").drop("changed").write.parquet(f"{out}/staff")
     return spark.read.parquet(f"{out}/staff")

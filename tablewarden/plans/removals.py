@@ -53,6 +53,19 @@ def orphan_link_removal(spark: SparkSession, data_dir: str, out_dir: str | None
     return remaining
 
 
+def remove_insurers(insurers: DataFrame, links: DataFrame, changes: DataFrame, refused_dir: str) -> DataFrame:
+    """The insurers that remain after all removal requests of ``changes`` that can be carried out.
+
+    A request that names an insurer with patients is refused as a whole; each blocking insurer goes to
+    ``refused_dir`` with its number of ``links``.
+    """
+    requests = changes.where("table_name = 'insurer_removals'").select("batch_id", "provider_id").dropna().distinct()
+    links = links.groupBy("provider_id").agg(F.count("*").alias("n_links"))
+    requests.join(links, "provider_id").join(insurers, "provider_id", "left_semi").select("batch_id", "provider_id", "n_links").write.parquet(refused_dir)
+    removed = requests.join(insurers.sparkSession.read.parquet(refused_dir), "batch_id", "left_anti")
+    return insurers.join(removed, "provider_id", "left_anti").select(insurers.columns)
+
+
 def insurer_removal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove insurers by request; a request that names an insurer with patients is refused as a whole.
 
@@ -60,14 +73,9 @@ def insurer_removal(spark: SparkSession, data_dir: str, out_dir: str | None = No
     blocking insurer with its number of links to ``<out_dir>/refused``.  Returns the remaining insurers.
     """
     out = out_dir or scratch_dir(spark, "insurer-removal")
-    insurers = load_one(spark, data_dir, "insurance_providers")
-    changes = spark.read.parquet(f"{data_dir}/changes.parquet").where("table_name = 'insurer_removals'")
-    requests = changes.select("batch_id", "provider_id").dropna().distinct()
-    links = load_child(spark, data_dir, "insurance_providers_patient").groupBy("provider_id").agg(F.count("*").alias("n_links"))
-    requests.join(links, "provider_id").join(insurers, "provider_id", "left_semi").select("batch_id", "provider_id", "n_links").write.parquet(f"{out}/refused")
-    refused = spark.read.parquet(f"{out}/refused")
-    removed = requests.join(refused, "batch_id", "left_anti")
-    insurers.join(removed, "provider_id", "left_anti").select(insurers.columns).write.parquet(f"{out}/insurance_providers")
+    insurers, links = load_one(spark, data_dir, "insurance_providers"), load_child(spark, data_dir, "insurance_providers_patient")
+    remaining = remove_insurers(insurers, links, spark.read.parquet(f"{data_dir}/changes.parquet"), f"{out}/refused")
+    remaining.write.parquet(f"{out}/insurance_providers")
     return spark.read.parquet(f"{out}/insurance_providers")
 
 

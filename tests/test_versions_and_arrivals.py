@@ -7,8 +7,9 @@ import pytest
 
 from tablewarden.hospital import HOSPITAL
 from tablewarden.operators.erasure import erase_rows
-from tablewarden.plans.arrivals import add_arrivals
-from tablewarden.plans.removals import patient_erasure
+from tablewarden.plans.arrivals import add_arrivals, nightly_changes
+from tablewarden.plans.changes import staff_phone_swap_update
+from tablewarden.plans.removals import insurer_removal, patient_erasure
 from tablewarden.session import scratch_dir
 from tablewarden.sources.files import create_text
 from tablewarden.sources.snapshots import ConflictingVersion, IncompleteSnapshot, SnapshotStore
@@ -129,3 +130,24 @@ def test_arrivals_may_name_parents_that_arrive_with_them(spark, store, tmp_path)
     assert sorted(tuple(r)[:2] for r in store.read("appointments").collect()) == [(1, "10:00"), (2, "9:30")]
     assert [tuple(r)[2:5] for r in store.read("staff").where("staff_id = 3").collect()] == [(False, True, False)]
     assert spark.read.parquet(f"{tmp_path}/quarantine/doctors").columns == ["table_name", "row_key", "rules"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_a_night_changes_all_tables_together(spark, data_root, folder, store):
+    """The night's counts equal a comparison of the tables before and after it."""
+    data_dir = f"{data_root}/{folder}"
+    report = {r.table_name: r for r in nightly_changes(spark, data_dir, store.root).collect()}
+    night = store.current()
+    assert set(night.tables) == set(report) == {"staff", "doctors", "patients", "appointments", "insurance_providers"}
+    for name, row in report.items():
+        key = HOSPITAL[name].primary_key[0]
+        old, new = spark.read.parquet(f"{data_dir}/{name}.parquet"), store.read(name)
+        lost, gained = old.exceptAll(new), new.exceptAll(old)
+        updated = lost.join(new, key, "left_semi").count()
+        assert (row.n_before, row.n_after) == (old.count(), new.count())
+        assert (row.n_updated, row.n_deleted, row.n_inserted) == (updated, lost.count() - updated, gained.count() - updated)
+    phones = staff_phone_swap_update(spark, data_dir)
+    assert phones.exceptAll(store.read("staff")).isEmpty()
+    assert insurer_removal(spark, data_dir).exceptAll(store.read("insurance_providers")).isEmpty()
+    again = nightly_changes(spark, data_dir, store.root)
+    assert {tuple(r) for r in again.collect()} == {tuple(r) for r in report.values()} and store.current().number == night.number + 1

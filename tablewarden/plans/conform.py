@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tablewarden.functions.convert import parse_time
 from tablewarden.hospital import EXPORT_TABLES, HOSPITAL
 from tablewarden.plans.common import load, load_one, typed_payments, union_all
-from tablewarden.sources.conform import FAILED_COLUMNS, apply_defaults
-from tablewarden.sources.tables import simple_type_name
+from tablewarden.sources.conform import FAILED_COLUMNS, apply_defaults, coerce_types
+from tablewarden.sources.tables import WHOLE_CSV, read_table, simple_type_name
 
 
 def read_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +64,14 @@ def fill_staff_defaults(staff: DataFrame) -> DataFrame:
     """Staff rows with omitted role columns filled by their declared default
     (false); supplied NULLs stay NULL.  Declared column order."""
     return apply_defaults(staff, HOSPITAL["staff"])
+
+
+def load_csv_delivery(spark: SparkSession, folder: str, name: str, report_dir: str) -> DataFrame:
+    """A table delivered as CSV files, by the column names in each file's header, with declared types.
+
+    Rows with text that does not convert leave their key and the names of those columns in ``report_dir``.
+    """
+    table = HOSPITAL[name]
+    typed = coerce_types(read_table(spark, folder, table, fmt="csv", options=WHOLE_CSV), table)
+    typed.where(F.size(FAILED_COLUMNS) > 0).select(*table.primary_key, FAILED_COLUMNS).write.parquet(report_dir)
+    return typed.select(table.column_names)

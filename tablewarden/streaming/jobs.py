@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewarden.functions.text import norm_label
 from tablewarden.hospital import DEFAULT_AS_OF, HOSPITAL
@@ -34,15 +35,18 @@ AUDIT_RULES = (
 )
 
 
-def _stream(spark: SparkSession, source: str, table_name: str) -> DataFrame:
-    """Files under ``source`` (a folder, or a single file) as a stream with the
-    table's declared stored schema."""
-    reader = spark.readStream.schema(HOSPITAL[table_name].struct(stored=True))
+def file_stream(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    """Parquet files under ``source`` (a folder, or a single file) as a stream."""
     if not is_directory(spark, source):
         # A file stream source lists a folder or a glob; a one-file glob keeps
         # the file's own folder as the base.
         source = f"{source[:-1]}[{source[-1]}]"
-    return reader.parquet(source)
+    return spark.readStream.schema(schema).parquet(source)
+
+
+def table_stream(spark: SparkSession, source: str, table_name: str) -> DataFrame:
+    """A declared table's files under ``source`` as a stream with its stored schema."""
+    return file_stream(spark, source, HOSPITAL[table_name].struct(stored=True))
 
 
 def _run(query_writer, checkpoint_dir: str) -> None:
@@ -83,7 +87,7 @@ def appointment_stream_audit(
     files their totals describe the same rows.
     """
     table = HOSPITAL["appointments"]
-    stream = _stream(spark, source, "appointments")
+    stream = table_stream(spark, source, "appointments")
     typed = prepare(stream, table)
     rules = dict(row_rules(table, typed.columns, as_of))
     patient_keys = patients.select(F.col("patient_id").alias("__pk")).distinct().withColumn("__p_ok", F.lit(True))
@@ -183,7 +187,7 @@ def payment_stream_ingest(spark: SparkSession, source: str, checkpoint_dir: str,
     all rows received.  :func:`payment_quarantine` lists what was turned away.
     """
     table = HOSPITAL["payment_methods"]
-    stream = _stream(spark, source, "payment_methods")
+    stream = table_stream(spark, source, "payment_methods")
     typed = prepare(stream, table)
     rules = row_rules(table, typed.columns, DEFAULT_AS_OF)
     checked = typed.select(
@@ -236,7 +240,7 @@ def visit_counts_stream(spark: SparkSession, source: str, checkpoint_dir: str, o
     updates its month.  Every micro-batch commits all counts, one row per month
     and diagnosis, under ``<out_dir>/counts``; the last one is current.
     """
-    records = _stream(spark, source, "medical_records")
+    records = table_stream(spark, source, "medical_records")
     counts = records.groupBy(
         F.trunc("visit_date", "month").alias("month"), norm_label(F.col("diagnosis")).alias("diagnosis")
     ).agg(F.count(F.lit(1)).alias("n_visits"))

@@ -11,7 +11,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 #: Spark's names of the types that Parquet files store, by their Arrow names.
 TYPE_NAMES = {
@@ -42,14 +41,18 @@ def _declared_columns(uri: str, fmt: str) -> list[tuple[str, str]]:
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch], fmt: str) -> Iterator[pa.RecordBatch]:
+    """The files of each name that declare their columns alike, a row each; ``columns`` is null if they can't be opened."""
+    groups: dict[tuple[str, str | None], list[str]] = {}
     for batch in batches:
-        found = []
-        for uri in batch.column("file").to_pylist():
+        for name, uri in zip(batch.column("name").to_pylist(), batch.column("file").to_pylist(), strict=True):
             try:
-                found.append(json.dumps(_declared_columns(uri, fmt)))
+                columns = json.dumps(_declared_columns(uri, fmt))
             except (OSError, ImportError, pa.ArrowInvalid):  # a store that only Spark's own readers can open
-                found.append(None)
-        yield pa.RecordBatch.from_arrays([batch.column("name"), batch.column("file"), pa.array(found, pa.string())], names=["name", "file", "columns"])
+                columns = None
+            groups.setdefault((name, columns), []).append(uri)
+    if groups:
+        names, columns = zip(*groups, strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(columns, pa.string()), pa.array(list(groups.values()))], names=["name", "columns", "files"])
 
 
 def declared_columns(spark: SparkSession, files: Mapping[str, Iterable[str]], fmt: str = "parquet") -> dict[str, dict[Columns, list[str]]]:
@@ -62,9 +65,10 @@ def declared_columns(spark: SparkSession, files: Mapping[str, Iterable[str]], fm
     listed = [(name, file) for name, own in files.items() for file in own]
     if not listed:
         return found
-    rows = spark.createDataFrame(listed, "name string, file string").repartition(min(1 + len(listed) // FILES_A_TASK, 1000))
-    read = rows.mapInArrow(lambda batches: _read_footers(batches, fmt), "name string, file string, columns string")
-    groups = [tuple(r) for r in read.groupBy("name", "columns").agg(F.collect_list("file")).collect()]
+    rows = spark.createDataFrame(pa.table({"name": [name for name, _ in listed], "file": [file for _, file in listed]}))
+    if len(listed) > FILES_A_TASK:
+        rows = rows.repartition(min(len(listed) // FILES_A_TASK, 1000))
+    groups = rows.mapInArrow(lambda batches: _read_footers(batches, fmt), "name string, columns string, files array<string>").collect()
 
     def by_spark(file: str) -> str:
         reader = spark.read.option("header", True) if fmt == "csv" else spark.read

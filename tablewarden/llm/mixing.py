@@ -1,13 +1,16 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Every source gets a target in words.  What the target holds in whole multiples of the source is
-taken as certain copies of each document.  For the rest, a document's rank is the odds of a random
-number divided by the odds of its inclusion, and the lowest ranks are taken until the words are
-reached.  The cut is found from sums over rank intervals, so no source is sorted in one place.
+taken as certain copies of each document.  For the rest, every document has a chance of one more copy that grows with
+its size, such that the expected words are those still needed.  Its rank is the odds of a random number
+divided by the odds of that chance, and the lowest ranks are taken as long as they fit.  The cut is found
+from sums over rank intervals, so no source is sorted in one place.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,61 +39,107 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     return level.select("source", "source_size", F.coalesce(target, F.lit(0.0)).alias("target"))
 
 
-def _rank(size: Column, seed: int) -> Column:
-    """Odds of a uniform number over odds of inclusion, which grow with the logarithm of the size."""
-    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "source", F.lit(seed)), 11)
+def _rank(size: Column, plan: Column, seed: int) -> Column:
+    """Odds of a uniform number over the odds of one more copy."""
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "source", "__nth", F.lit(seed)), 11)
     uniform = (drawn + 0.5) / float(1 << 53)
-    return uniform / (1 - uniform) / F.log(size + 2.0)
+    chance = F.least(plan["rest"] * size / F.greatest(plan["squares"], F.lit(1.0)), F.lit(1 - 1e-9))
+    return uniform / (1 - uniform) * (1 - chance) / F.greatest(chance, F.lit(1e-12))
 
 
 def _part(rank: Column) -> Column:
     return F.floor(rank / (1 + rank) * INTERVALS)
 
 
+def _key(rank: Column, size: Column) -> Column:
+    return F.struct(rank.alias("rank"), F.col("doc_id"), F.col("__nth").alias("nth"), size.alias("size"))
+
+
+def _taken(passes: Column, key: Column) -> Column:
+    """Whether one of the ``passes`` through the ranks took the document with ``key``."""
+    part = _part(key["rank"])
+    within = lambda p: (part < p["cut"]) | ((part == p["cut"]) & F.coalesce(key <= p["last"], F.lit(False)))
+    return F.exists(passes, lambda p: (key["size"] <= p["gap"]) & within(p))
+
+
+def _next_pass(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` after one more pass: the documents that still fit, by rank, up to the first that doesn't.
+
+    ``rows`` has ``source`` and ``key``.  Sources for which nothing fits are left out.
+    """
+    left = plan.where("gap > 0").select(F.col("source").alias("of"), "gap", "passes")
+    fitting = rows.join(left, F.col("source").eqNullSafe(F.col("of"))).where((F.col("key.size") <= F.col("gap")) & ~_taken(F.col("passes"), F.col("key")))
+    fitting = fitting.select("of", "gap", "key", _part(F.col("key.rank")).alias("part"))
+    running = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = fitting.groupBy("of", "part").agg(F.sum("key.size").alias("words"), F.first("gap").alias("gap"))
+    parts = parts.withColumn("upto", F.sum("words").over(running))
+    over = F.col("upto") > F.col("gap")
+    cuts = parts.groupBy("of").agg(F.coalesce(F.min(F.when(over, F.col("part"))), F.lit(INTERVALS + 1)).alias("cut"), F.coalesce(F.max(F.when(~over, F.col("upto"))), F.lit(0)).alias("before"))
+    cuts = cuts.withColumnRenamed("of", "cut_of")
+    order = Window.partitionBy("of").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    edge = fitting.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("part") == F.col("cut")))
+    edge = edge.withColumn("reached", F.col("before") + F.sum("key.size").over(order)).where("reached <= gap")
+    edge = edge.groupBy(F.col("of").alias("edge_of")).agg(F.max("reached").alias("reached"), F.max("key").alias("last"))
+    found = cuts.join(edge, F.col("cut_of").eqNullSafe(F.col("edge_of")), "left")
+    after = plan.join(found, F.col("source").eqNullSafe(F.col("cut_of")))
+    done = F.struct("gap", "cut", "last")
+    return after.select(*[c for c in plan.columns if c not in ("gap", "passes")], (F.col("gap") - F.coalesce("reached", "before")).alias("gap"), F.concat("passes", F.array(done)).alias("passes"))
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__nth``, which tells rows that agree in id and source apart."""
+    key = ("doc_id", "source")
+    repeated = checkpointed(docs.groupBy(*key).count().where("count > 1").select(*[F.col(name).alias(f"__{name}") for name in key]))
+    once = docs.withColumn("__nth", F.lit(1))
+    if repeated.isEmpty():
+        return once
+    same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & F.col("source").eqNullSafe(F.col("__source"))
+    several = docs.join(repeated, same, "left_semi").withColumn("__nth", F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64("text"), "text")))
+    return once.join(repeated, same, "left_anti").union(several)
+
+
 def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     """``docs`` with ``mix``: ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; a column named ``mix`` is replaced and all
     others stay.  ``size`` is the number of words; a null text has none.  A null source is a source.
-    The same rows and ``seed`` give the same mix.  Rows that agree in id, source and size are taken or
-    left together.  Documents without words are taken in whole copies only.
+    No document is taken more than ``MAX_COPIES`` times.  The same rows and ``seed`` give the same mix.  Rows
+    that repeat an id within a source are taken apart.  Documents without words are taken in whole copies only.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    sized = checkpointed(sized.withColumn("rank", _rank(F.col("size"), seed)).withColumn("part", _part(F.col("rank"))))
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    docs = _numbered(docs.drop("mix"))
+    size = F.col("__size")
+    sized = checkpointed(docs.select("doc_id", "source", "__nth", word_count(F.col("text")).alias("__size")))
+    sums = sized.groupBy("source").agg(F.sum("__size").alias("source_size"), F.sum(size.cast("double") * size).alias("squares"))
+    plan = source_targets(sums.select("source", "source_size")).withColumnRenamed("source", "of")
+    plan = sums.drop("source_size").join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
-    targets = targets.withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    targets = checkpointed(targets.withColumnRenamed("source", "of"))
-    own = F.col("source").eqNullSafe(F.col("of"))
-
-    running = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = sized.groupBy("source", "part").agg(F.sum("size").alias("words")).join(targets, own)
-    parts = parts.withColumn("before", F.sum("words").over(running) - F.col("words"))
-    cut = parts.where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest")))
-    cut = checkpointed(cut.groupBy("of").agg(F.min("part").alias("cut"), F.min_by("before", "part").alias("before"), F.first("rest").alias("rest")))
-
-    order = Window.partitionBy("of").orderBy("rank", "doc_id", "size").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    edge = sized.join(cut, own & (F.col("part") == F.col("cut"))).withColumn("reached", F.col("before") + F.sum("size").over(order))
-    edge = edge.where(F.col("reached") <= F.col("rest")).groupBy("of").agg(F.max("reached").alias("reached"), F.max(F.struct("rank", "doc_id", "size")).alias("last"))
-    cut = checkpointed(cut.join(edge.withColumnRenamed("of", "edge"), F.col("of").eqNullSafe(F.col("edge")), "left").select("of", "cut", (F.col("rest") - F.coalesce("reached", "before")).alias("gap"), "last"))
+    plan = plan.withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
+    key_type = f"struct<rank: double, doc_id: {docs.schema['doc_id'].dataType.simpleString()}, nth: int, size: bigint>"
+    plan = checkpointed(plan.withColumn("gap", F.col("rest")).withColumn("passes", F.array().cast(f"array<struct<gap: double, cut: bigint, last: {key_type}>>")))
+
+    odds = plan.select(F.col("source").alias("of"), F.struct("rest", "squares").alias("plan"))
+    rows = sized.where(size > 0).join(odds, F.col("source").eqNullSafe(F.col("of"))).where("plan.rest > 0")
+    rows = checkpointed(rows.select("source", _key(_rank(size, F.col("plan"), seed), size).alias("key")))
+    done, moving = [], plan
+    while True:
+        after = checkpointed(_next_pass(rows, moving))
+        done.append(moving.join(after.select(F.col("source").alias("of")), F.col("source").eqNullSafe(F.col("of")), "left_anti"))
+        if after.isEmpty():
+            break
+        moving = after
+    plan = checkpointed(reduce(DataFrame.union, done))
 
     # The words still missing come from the one document left whose size is nearest to them.
-    key = F.struct("rank", "doc_id", "size")
-    chosen = (F.col("part") < F.col("cut")) | ((F.col("part") == F.col("cut")) & F.coalesce(key <= F.col("last"), F.lit(False)))
-    missing = F.abs(F.col("size") - F.col("gap"))
-    closing = sized.join(cut, own).where(~chosen & (missing < F.col("gap"))).groupBy("of").agg(F.min_by(key, F.struct(missing, key)).alias("closing"))
-    plan = targets.join(cut.withColumnRenamed("of", "c"), F.col("of").eqNullSafe(F.col("c")), "left").drop("c")
-    plan = plan.join(closing.withColumnRenamed("of", "c"), F.col("of").eqNullSafe(F.col("c")), "left").drop("c")
-    plan = checkpointed(plan)
-
-    fields = ("source_size", "target", "whole", "cut", "last", "closing")
-    plan = plan.select(F.col("of").alias("__of"), F.struct(*fields).alias("__plan"))
+    left = plan.select(F.col("source").alias("of"), "gap", "passes")
+    missing = F.abs(F.col("key.size") - F.col("gap"))
+    closing = rows.join(left, F.col("source").eqNullSafe(F.col("of"))).where((missing < F.col("gap")) & ~_taken(F.col("passes"), F.col("key")))
+    closing = closing.groupBy("of").agg(F.min_by("key", F.struct(missing, "key")).alias("closing"))
+    plan = checkpointed(plan.join(closing, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
+
+    plan = plan.select(F.col("source").alias("__of"), F.struct("source_size", "target", "whole", "rest", "squares", "passes", "closing").alias("__plan"))
     joined = docs.withColumn("__size", word_count(F.col("text"))).join(plan, F.col("source").eqNullSafe(F.col("__of")))
     p = F.col("__plan")
-    key = F.struct(F.col("__rank").alias("rank"), F.col("doc_id"), F.col("__size").alias("size"))
-    part = _part(F.col("__rank"))
-    taken = (part < p["cut"]) | ((part == p["cut"]) & (key <= p["last"])) | (key == p["closing"])
-    extra = F.coalesce(taken, F.lit(False)).cast("int")
-    joined = joined.withColumn("__rank", _rank(F.col("__size"), seed))
-    mix = F.struct(F.col("__size").alias("size"), p["source_size"].alias("source_size"), p["target"].alias("target"), (p["whole"] + extra).alias("copies"))
-    return joined.withColumn("mix", mix).drop("__size", "__rank", "__of", "__plan")
+    joined = joined.withColumn("__key", _key(_rank(size, p, seed), size))
+    extra = (size > 0) & (_taken(p["passes"], F.col("__key")) | F.coalesce(F.col("__key") == p["closing"], F.lit(False)))
+    mix = F.struct(size.alias("size"), p["source_size"].alias("source_size"), p["target"].alias("target"), (p["whole"] + extra.cast("int")).alias("copies"))
+    return joined.withColumn("mix", mix).drop("__size", "__nth", "__key", "__of", "__plan")

@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm.components import checkpointed
 
-SHARD_VECTORS = 4_096
+#: Every query visits every shard.  Their number stays the same until each holds as many vectors as one task
+#: should index, so the work for a query hardly grows with the data.
+SHARDS = 8
+SHARD_VECTORS = 32_768
 QUERY_BLOCK = 65_536
 DEGREE, BEAM, RELAXED = 32, 64, 1.2
 _BATCH = 512
@@ -129,7 +132,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, beam
     first = Window.partitionBy("embedding").orderBy("vec_id")
     classes = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     classes = checkpointed(classes)
-    shards = max(1, math.ceil(classes.count() / shard_vectors))
+    shards = max(SHARDS, math.ceil(classes.count() / shard_vectors))
     classes = classes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)))
     asked = queries.where(usable).select("vec_id", "embedding").distinct()
     asked = checkpointed(asked)

@@ -1,12 +1,15 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random field beside them.
 
 The field tags each word as outside, begin or inside of a secret from its shape, the shapes of its
-neighbours and how code-like the text is.  It learns from a bounded sample of texts in which the
-patterns found secrets, and then also finds those that no pattern describes.
+neighbours and how code-like the text is.  It learns from short pieces of texts in which the patterns found
+secrets.  In copies of these pieces the secret is replaced by one of another form, with another name or none before it, so
+that the field learns what secrets look like rather than the patterns' own words.
 """
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections.abc import Callable
 
@@ -17,7 +20,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm.texts import map_texts
 
-SAMPLE_TEXTS = 400
+SAMPLE_PIECES = 400
+#: Texts that are searched for pieces, at most, and the length of a piece.
+SEARCHED_TEXTS = 50_000
+PIECE_CHARS = 900
 KINDS = ("assign", "access", "hex", "tagged")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 HINT = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}"
@@ -28,7 +34,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _NAMES = re.compile(r"(?i)passw|pwd|secret|token|api.?key|auth|credential|bearer")
 _WORDS = re.compile(r"\S+")
-_CLASSES = 5 * 2 * 2 * 2 * 5 * 2
+#: Places where digits follow letters or letters digits, or where a capital follows a small letter.
+_CHANGES = re.compile(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
+_FACTORS = (5, 8, 4, 5, 2)  # length, letter cases and digits, changes between them, signs, telling names
+_CLASSES = int(np.prod(_FACTORS))
 _OUTSIDE, _BEGIN, _INSIDE = range(3)
 
 
@@ -48,20 +57,34 @@ class _Shapes(dict):
     """The shape class of each word, computed when a word is first met."""
 
     def __missing__(self, word: str) -> int:
-        size = (len(word) > 3) + (len(word) > 7) + (len(word) > 15) + (len(word) > 31)
-        cases = (word != word.upper()) * 4 + (word != word.lower()) * 2 + any("0" <= c <= "9" for c in word)
-        bare = word.strip(".,;:!?()")
-        marks = 0 if bare.isalnum() else 1 if "=" in word or ":" in word[:-1] else 2 if word[0] in "\"'`" else 3 if bare else 4
-        code = ((size * 8 + cases) * 5 + marks) * 2 + bool(_NAMES.search(word))
+        bare = word.strip(".,;:!?()\"'`")
+        core = re.split("[=:]", bare)[-1]  # in name=value, the value
+        size = (len(core) > 3) + (len(core) > 7) + (len(core) > 15) + (len(core) > 31)
+        cases = (core != core.upper()) * 4 + (core != core.lower()) * 2 + any("0" <= c <= "9" for c in core)
+        changes = len(_CHANGES.findall(core))
+        mixed = (changes > 0) + (changes > 2) + (changes > 5)
+        marks = 1 if "=" in word or ":" in word[:-1] else 2 if word[0] in "\"'`" else 3 if word[-1] == ":" else 0 if bare.isalnum() else 4
+        code = int(np.ravel_multi_index((size, cases, mixed, marks, bool(_NAMES.search(word))), _FACTORS))
         if len(self) > 500_000:
             self.clear()
         self[word] = code
         return code
 
 
+def _features() -> np.ndarray:
+    """For each shape class, and for no word, the features it has: each factor alone, and some pairs of them."""
+    size, cases, mixed, marks, named = np.unravel_index(np.arange(_CLASSES), _FACTORS)
+    columns = [(size, 5), (cases, 8), (mixed, 4), (marks, 5), (named, 2), (size * 4 + mixed, 20), (cases * 4 + mixed, 32), (named * 5 + marks, 10)]
+    table = np.concatenate([np.eye(n)[values] for values, n in columns], axis=1)
+    return np.pad(table, ((0, 1), (0, 1))) + np.pad(np.ones((1, 1)), ((_CLASSES, 0), (table.shape[1], 0)))
+
+
+_FEATURES = _features()
+
+
 def _code_like(codes: np.ndarray) -> int:
     """1 if over a fiftieth of a text's words hold ``=``, ``:`` or quotes."""
-    return int(np.mean(codes // 2 % 5 % 3 > 0) > 0.02) if len(codes) else 0
+    return int(np.mean(np.isin(codes // 2 % 5, (1, 2))) > 0.02) if len(codes) else 0
 
 
 class TokenTagger:
@@ -81,12 +104,14 @@ class TokenTagger:
 
     def fit(self, codes: np.ndarray, tags: np.ndarray, kind: np.ndarray, rounds: int = 150, rate: float = 0.3) -> TokenTagger:
         """Raise the likelihood of ``tags`` (one row per window of words) by adaptive gradient steps."""
-        parts = [*self.shape, self.text, self.step]
+        weights = np.zeros((3, _FEATURES.shape[1], 3))
+        parts = [*weights, self.text, self.step]
         squares = [np.full_like(p, 1e-6) for p in parts]
         rows, n = codes.shape
         edge = np.full((rows, 1), _CLASSES)
         around = np.concatenate([edge, codes, edge], axis=1)
         for _ in range(rounds if rows else 0):
+            self.shape = _FEATURES @ weights
             own = self.emissions(codes, kind)
             own, step = np.exp(own - own.max(axis=2, keepdims=True)), np.exp(self.step)
             left, right = np.empty((rows, n, 3)), np.ones((rows, n, 3))
@@ -101,7 +126,9 @@ class TokenTagger:
             gap = np.eye(3)[tags] - chance / chance.sum(axis=2, keepdims=True)
             slopes = [-0.01 * p for p in parts]
             for k in range(3):
-                np.add.at(slopes[k], around[:, k : k + n], gap)
+                by_class = np.zeros((_CLASSES + 1, 3))
+                np.add.at(by_class, around[:, k : k + n], gap)
+                slopes[k] += _FEATURES.T @ by_class
             np.add.at(slopes[3], kind, gap.sum(axis=1))
             pairs = left[:, :-1, :, None] * step * (own[:, 1:] * right[:, 1:])[:, :, None, :]
             slopes[4] -= (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
@@ -109,6 +136,7 @@ class TokenTagger:
             for part, slope, square in zip(parts, slopes, squares, strict=True):
                 square += slope * slope
                 part += rate * slope / np.sqrt(square)
+        self.shape = _FEATURES @ weights
         return self
 
     def decode(self, codes: np.ndarray) -> list[tuple[int, int]]:
@@ -140,26 +168,61 @@ class TokenTagger:
         return spans
 
 
-def train_tagger(texts: list[str], width: int = 40) -> TokenTagger:
+_SMALL, _CAPITAL, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+_ALPHABETS = ("abcdef" + _DIGITS, _SMALL + _DIGITS, _SMALL + _CAPITAL + _DIGITS, _SMALL + _CAPITAL + _DIGITS + "+/-_", _SMALL + _CAPITAL, _CAPITAL + _DIGITS)
+_TELLING = ("pwd", "DB_PASSWORD", "auth", "credential", "client_secret", "passw", "bearer", "Authorization")
+
+
+def _made_up(rng: random.Random) -> tuple[str, str]:
+    """A secret, and a like text that is none."""
+    draw = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
+    value = draw(rng.choice(_ALPHABETS), 12, 48)
+    if rng.random() < 0.3:
+        value = draw(_SMALL, 2, 4) + rng.choice("_-") + value
+    joint = rng.choice(("=", "=", ":", ": ", " = ", '="', ': "'))
+    kind = rng.random()
+    name = draw(_SMALL, 2, 8)
+    harmless = f"{name}{joint}{rng.choice((draw(_SMALL, 2, 9), draw(_DIGITS, 1, 4)))}"
+    if kind < 0.25:
+        return value, harmless
+    if kind < 0.5:
+        return f"{name}{joint}{value}", harmless
+    return f"{rng.choice(_TELLING)}{joint}{rng.choice((value, draw(_SMALL, 6, 14)))}", harmless
+
+
+def train_tagger(texts: list[str], width: int = 40, copies: int = 6) -> TokenTagger:
     """A tagger from texts whose secrets the fixed patterns mark.
 
-    It sees windows around the first secrets of each text, and as many from other places.
+    It sees windows around the first secrets of each text, ``copies`` of each with a made-up secret of another form in its
+    place, and as many windows from other places.
     """
-    shapes, codes, tags, kind = _Shapes(), [], [], []
-    for text in texts:
+    shapes, rng, codes, tags, kind = _Shapes(), random.Random(9), [], [], []
+
+    def add(text: str, spans: list[tuple[int, int]], centres: int) -> None:
         places = [m.span() for m in _WORDS.finditer(text)]
         starts, ends = np.array(places, dtype=np.int64).reshape(-1, 2).T
         marked = np.zeros(len(places) + width, dtype=np.int64)
-        for _, start, end in pattern_spans(text):
+        for start, end in spans:
             inside = np.flatnonzero((starts < end) & (ends > start))
             marked[inside] = _INSIDE
             marked[inside[0]] = _BEGIN
         shaped = np.array([shapes[text[a:b]] for a, b in places] + [_CLASSES] * width)
         found = np.flatnonzero(marked == _BEGIN)[:3]
-        for first in (*np.maximum(found - width // 2, 0), *np.linspace(0, len(places), 3, endpoint=False, dtype=int)):
+        for first in (*np.maximum(found - width // 2, 0), *np.linspace(0, len(places), centres, endpoint=False, dtype=int)):
             codes.append(shaped[first : first + width])
             tags.append(marked[first : first + width])
             kind.append(_code_like(shaped[: len(places)]))
+
+    for text in texts:
+        spans = [(start, end) for _, start, end in pattern_spans(text)]
+        add(text, spans, 3)
+        for _ in range(copies if spans else 0):
+            start, end = spans[0][0], max(b for a, b in spans if a < spans[0][1])
+            secret, harmless = _made_up(rng)
+            before = text[:start].split(" ")
+            before.insert(max(0, len(before) - rng.randint(3, 12)), harmless)
+            changed = f"{' '.join(before)} {secret}"
+            add(changed + re.sub(r"^\S*", "", text[end:]), [(len(changed) - len(secret), len(changed))], 0)
     return TokenTagger().fit(np.array(codes, dtype=np.int64).reshape(-1, width), np.array(tags, dtype=np.int64).reshape(-1, width), np.array(kind, dtype=np.int64))
 
 
@@ -175,23 +238,36 @@ def _tagged_spans(text: str, tagger: TokenTagger, shapes: _Shapes) -> list[tuple
         piece = text[start:stop]
         start += len(piece) - len(piece.lstrip("\"'`([{<"))
         stop -= len(piece) - len(piece.rstrip("\"'`)]}>.,;:!?"))
-        if stop - start >= 8 and any("0" <= c <= "9" for c in text[start:stop]):  # shouted words look alike
+        if stop > start:
             out.append(("tagged", start, stop))
     return out
 
 
-def find_secrets(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+def _training_pieces(docs: DataFrame, n: int) -> tuple[list[str], list[str]]:
+    """At most ``n`` pieces of texts around secrets that the patterns describe, and as many of any texts.
+
+    Texts are picked by a hash, so that every run learns from the same ones, and cut where they are.
+    """
+    share = min(1.0, SEARCHED_TEXTS / max(1, docs.count()))
+    drawn = docs.where("text <> ''").select("text", F.xxhash64("text").alias("drawn"))
+    drawn = drawn.where(F.pmod("drawn", F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
+    first = F.regexp_instr("text", F.lit(HINT))
+    pieces = lambda rows, at: [r[0] for r in rows.orderBy("drawn", "text").limit(n).select(F.substr("text", at, F.lit(PIECE_CHARS))).collect()]
+    marked = pieces(drawn.withColumn("at", first).where("at > 0"), F.greatest(F.col("at") - PIECE_CHARS // 3, F.lit(1)))
+    return marked, pieces(drawn, (F.pmod("drawn", F.length("text")) + 1).cast("int"))
+
+
+def find_secrets(docs: DataFrame, sample_pieces: int = SAMPLE_PIECES) -> DataFrame:
     """``docs`` with ``secrets``: an array of ``kind``, ``start`` and ``end`` (code points, end exclusive).
 
     ``docs`` has ``text``; a column named ``secrets`` is replaced and all others stay.  Spans are ordered
     by start and then by kind as in :data:`KINDS`; those of one kind never overlap, and a tagged span
     never overlaps one of a pattern.  A null or empty text has none.  The tagger learns from at most
-    ``sample_texts`` rows in which a pattern occurs and as many others; without the former it adds
+    ``sample_pieces`` pieces of texts in which a pattern occurs and as many others; without the former it adds
     nothing.
     """
-    texts = docs.select("text").where("text is not null")
-    marked = texts.where(F.col("text").rlike(HINT)).limit(sample_texts).toPandas()["text"]
-    tagger = train_tagger([*marked, *texts.limit(sample_texts).toPandas()["text"]])
+    marked, others = _training_pieces(docs.select("text"), sample_pieces)
+    tagger = train_tagger([*marked, *others])
 
     def start() -> Callable[[list[bytes]], list[pa.Array]]:
         shapes = _Shapes()

@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType, StringType
 
 from tablewarden.llm.components import checkpointed
 
-LONGEST_WORD = 20
+#: No name in a host is longer, so no longer word can be part of one.
+LONGEST_WORD = 63
 #: Natural log probability of a letter outside every known word.
 UNKNOWN_LETTER = -12.0
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

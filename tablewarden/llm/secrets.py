@@ -252,7 +252,8 @@ def _training_pieces(docs: DataFrame, n: int) -> tuple[list[str], list[str]]:
     drawn = docs.where("text <> ''").select("text", F.xxhash64("text").alias("drawn"))
     drawn = drawn.where(F.pmod("drawn", F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
     first = F.regexp_instr("text", F.lit(HINT))
-    pieces = lambda rows, at: [r[0] for r in rows.orderBy("drawn", "text").limit(n).select(F.substr("text", at, F.lit(PIECE_CHARS))).collect()]
+    cut = lambda rows, at: rows.select("drawn", F.substr("text", at, F.lit(PIECE_CHARS)).alias("piece"))
+    pieces = lambda rows, at: [r["piece"] for r in cut(rows, at).orderBy("drawn", "piece").limit(n).collect()]
     marked = pieces(drawn.withColumn("at", first).where("at > 0"), F.greatest(F.col("at") - PIECE_CHARS // 3, F.lit(1)))
     return marked, pieces(drawn, (F.pmod("drawn", F.length("text")) + 1).cast("int"))
 

@@ -4,16 +4,22 @@ Each byte is eight binary decisions.  A decision depends on up to ``DEPTH`` byte
 context of every length keeps its zeros and ones, and the Krichevsky-Trofimov estimates of all
 lengths are mixed by how well each explains the training texts.
 
-Documents are dealt into blocks.  A block asks only for the contexts and words that its own texts
-hold, so what a task loads is bounded by its block and no table is sent to every task.
+A key is a byte with its context, the nearest byte first, so that sorted keys lie in the order of the
+tree.  The tree is cut below contexts of two bytes into pieces, each built by one task.  What they add
+up to above, 65,280 nodes at most, is mixed on the driver.
+
+Documents are dealt into blocks.  A block asks every piece for the keys that its own texts hold, as one
+packed row, so no table goes to every task.  A piece that many blocks ask is copied to several tasks.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,104 +27,199 @@ from tablewarden.llm.components import stored
 from tablewarden.llm.shingles import chunks, hash_words
 
 DEPTH = 6
-BLOCK_CHARS = 32_000_000
-_CONTEXT, _WORD, _END = 0, 1, 2
+BLOCK_CHARS = 16_000_000
+MAX_PIECES = 4096
+SLOT_KEYS = 8_000_000
+MERGED_BLOCKS = 64
+_CONTEXT, _WORD = 0, 1
+_PACKED = "kind int, piece int, size long, total long, seen long, keys binary, n binary"
+
+Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed 8-byte values; equal places of all values lie together."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
 
+def _unpack(data: bytes, dtype: type = np.int64) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1).T.copy().view(dtype).ravel()
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every text, and an end after each: the byte and the ``DEPTH`` before it."""
+
+def byte_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every byte of every text and of an end after each, and where each text's keys begin."""
     data = np.frombuffer(b"".join(bytes(DEPTH) + t + b"\0" for t in texts), dtype=np.uint8).astype(np.int64)
-    grams = np.zeros(len(data) - DEPTH, dtype=np.int64)
-    for k in range(DEPTH + 1):
-        grams = grams << 8 | data[k : len(data) - DEPTH + k]
+    keys = data[DEPTH:].copy()
+    for k in range(1, DEPTH + 1):
+        keys |= data[DEPTH - k : len(data) - k] << 8 * (DEPTH + 1 - k)
     sizes = np.array([len(t) + 1 for t in texts])
     begins = np.concatenate([[0], np.cumsum(sizes + DEPTH)[:-1]])
-    keep = np.ones(len(grams), dtype=bool)
+    keep = np.ones(len(keys), dtype=bool)
     for k in range(1, DEPTH + 1):  # the padding before each text but the first
         keep[begins[1:] - k] = False
-    return grams[keep], np.concatenate([[0], np.cumsum(sizes)])
+    return keys[keep], np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.ones(min(1, len(ordered)), dtype=bool), ordered[1:] != ordered[:-1]])
+
 
+def _merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of all parts with their summed counts."""
+    keys, n = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    starts = np.flatnonzero(_firsts(keys))
+    return keys[starts], np.add.reduceat(n, starts) if len(starts) else n
 
-def _block_counts(block: pd.DataFrame) -> pd.DataFrame:
-    """What a block's texts hold, and how often its training texts do."""
-    number = block["block"].iloc[0]
-    parts: dict[int, list[pd.Series]] = {_CONTEXT: [], _WORD: []}
+
+def _packed_row(kind: int, piece: int, keys: np.ndarray, n: np.ndarray) -> tuple:
+    return kind, piece, len(keys), int(n.sum()), int((n > 0).sum()), _pack(keys), _pack(n)
+
+
+def _block_keys(block: pd.DataFrame, pieces: int) -> pd.DataFrame:
+    """What a block's texts hold, and how often its training texts do, as a row for each piece."""
+    parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {_CONTEXT: [], _WORD: []}
     for train, rows in block.groupby("train"):
         for _, texts in chunks(list(rows["text"])):
-            for kind, keys in ((_CONTEXT, _grams(texts)[0]), (_WORD, hash_words(texts)[0].view(np.int64))):
-                found, n = np.unique(keys, return_counts=True)
-                parts[kind].append(pd.Series(n * int(train), index=found))
-    out = [pd.DataFrame({"block": number, "kind": _END, "key": [0], "n": [int(block["train"].sum())]})]
+            for kind, keys in ((_CONTEXT, byte_keys(texts)[0]), (_WORD, hash_words(texts)[0].view(np.int64))):
+                ordered = np.sort(keys)
+                starts = np.flatnonzero(_firsts(ordered))
+                parts[kind].append((ordered[starts], np.diff(starts, append=len(ordered)) * int(train)))
+    out = []
     for kind, own in parts.items():
-        total = pd.concat(own).groupby(level=0).sum()
-        out.append(pd.DataFrame({"block": number, "kind": kind, "key": total.index, "n": total.to_numpy()}))
-    return pd.concat(out)
+        keys, n = _merged(own)
+        piece = (keys >> 40 & 0xFFFF) * 40503 % 65536 % pieces  # by the two nearest bytes
+        order = np.argsort(piece, kind="stable")
+        edges = np.searchsorted(piece[order], np.arange(pieces + 1))
+        for k in np.flatnonzero(np.diff(edges)):
+            own_keys = order[edges[k] : edges[k + 1]]
+            out.append(_packed_row(kind, int(k), keys[own_keys], n[own_keys]))
+    found = pd.DataFrame(out, columns=["kind", "piece", "size", "total", "seen", "keys", "n"])
+    return found.assign(block=block["block"].iloc[0])
+
 
+def _merge_rows(rows: pd.DataFrame) -> pd.DataFrame:
+    keys, n = _merged((_unpack(k), _unpack(c)) for k, c in zip(rows["keys"], rows["n"]))
+    row = _packed_row(int(rows["kind"].iloc[0]), int(rows["piece"].iloc[0]), keys, n)
+    return pd.DataFrame([(*row, rows["part"].iloc[0])], columns=["kind", "piece", "size", "total", "seen", "keys", "n", "part"])
 
-def _log_gamma(x: Column) -> Column:
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, after moving the argument up by six."""
     z, low = x + 6, x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
-    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z) - F.log(low)
+    return (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - np.log(low)
 
 
-def _estimate() -> Column:
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability of all zeros and ones of a context under the Krichevsky-Trofimov estimator."""
-    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
 
 
-def context_probabilities(counts: DataFrame) -> DataFrame:
-    """``log_p`` (base 10) of the last byte of every ``key`` given the bytes before it.
+def climb(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray | None, depths: Iterable[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[Level]]:
+    """Sum nodes into those of ever shorter contexts, and weigh each against the longer ones below it.
 
-    ``counts`` has ``key`` and ``n``, how often training texts hold it; keys with none are scored too.
+    A node is a context with the bits decided so far (after a leading one) in place of the byte.
+    Without ``weighted``, the first depth holds the leaves.
     """
-    byte = F.col("key").bitwiseAND(F.lit(255))
-    steps = [F.struct((F.shiftright(byte, 8 - k) + (1 << k)).alias("prefix"), F.shiftright(byte, 7 - k).bitwiseAND(F.lit(1)).alias("bit")) for k in range(8)]
-    bits = counts.select("key", "n", F.shiftright("key", 8).alias("context"), F.inline(F.array(*steps)))
-    levels = [bits.groupBy("context", "prefix").agg(F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones"))]
-    levels[0] = levels[0].withColumn("weighted", _estimate()).withColumn("stay", F.lit(1.0))
-    for depth in range(DEPTH - 1, -1, -1):
-        shorter = F.col("context").bitwiseAND(F.lit(256**depth - 1)).alias("context")
-        level = levels[-1].groupBy(shorter, "prefix").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("longer"))
-        level = level.withColumn("own", _estimate())
-        high = F.greatest("own", "longer")
-        both = high + F.log(F.exp(F.col("own") - high) + F.exp(F.col("longer") - high))
-        level = level.withColumn("weighted", both - math.log(2)).withColumn("stay", F.exp(F.col("own") - both))
-        levels.append(stored(level.drop("own", "longer")))
-    one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    carried = lambda before, left: [(before + left * F.col("stay") * one).alias("before"), (left * (1 - F.col("stay"))).alias("left")]
-    mixed = levels[-1].select("context", "prefix", one.alias("p"), *carried(F.lit(0.0), F.lit(1.0)))
-    for depth in range(1, DEPTH + 1):
-        above = mixed.select(F.col("context").alias("shorter"), "prefix", F.col("p").alias("above"), "before", "left")
-        level = levels[DEPTH - depth].withColumn("shorter", F.col("context").bitwiseAND(F.lit(256 ** (depth - 1) - 1)))
-        level = level.join(above, ["shorter", "prefix"])
-        seen = F.col("zeros") + F.col("ones") > 0
-        p = F.when(seen, F.col("before") + F.col("left") * one).otherwise(F.col("above"))
-        mixed = level.select("context", "prefix", p.alias("p"), *carried(F.col("before"), F.col("left")))
-    chance = F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return bits.join(mixed, ["context", "prefix"]).groupBy("key").agg(F.sum(F.log10(chance)).alias("log_p"))
-
-
-def _score_block(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-    values = {kind: (pd.Index(own["key"]), own["value"].to_numpy(), own["n"].to_numpy()) for kind, own in model.groupby("kind")}
-    keys, log_p, _ = values[_CONTEXT]
-    words, word_p, word_n = values.get(_WORD, (pd.Index([], dtype="int64"), np.zeros(0), np.zeros(0)))
-    _, end_p, end_n = values[_END]
+    levels = []
+    for depth in depths:
+        nodes = nodes & ~((256 ** (DEPTH - depth) - 1) << 8)
+        order = np.argsort(nodes, kind="stable")
+        first = _firsts(nodes[order])
+        at = np.empty(len(nodes), dtype=np.int64)
+        at[order] = np.cumsum(first) - 1
+        nodes = nodes[order][first]
+        zeros, ones = np.bincount(at, zeros, len(nodes)), np.bincount(at, ones, len(nodes))
+        own = _estimate(zeros, ones)
+        if weighted is None:
+            weighted, stay = own, np.ones(len(own))
+        else:
+            both = np.logaddexp(own, np.bincount(at, weighted, len(nodes)))
+            weighted, stay = both - math.log(2), np.exp(own - both)
+        levels.append((at, zeros, ones, stay))
+    return nodes, zeros, ones, weighted, levels
+
+
+def descend(levels: list[Level], above: np.ndarray, before: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The probability of a one at every node that ``climb`` began with.
+
+    ``above`` is that of the next shorter context, taken where training texts never reach; ``before`` is
+    what shorter contexts add to the mix and ``left`` the weight that they leave.
+    """
+    for at, zeros, ones, stay in reversed(levels):
+        one = (ones + 0.5) / (zeros + ones + 1)
+        above = np.where(zeros + ones > 0, before + left * one, above)
+        before, left = before + left * stay * one, left * (1 - stay)
+        above, before, left = above[at], before[at], left[at]
+    return above, before, left
+
+
+def _steps(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, tuple]]:
+    """For each of a byte's eight decisions: the bit taken by every key, and the tree down from two bytes."""
+    for k in range(8):
+        bit = keys >> (7 - k) & 1
+        nodes = keys & ~255 | (keys & 255) >> (8 - k) | 1 << k
+        yield bit, climb(nodes, n * (1 - bit), n * bit, None, range(DEPTH, 1, -1))
+
+
+def _upper_sums(rows: pd.DataFrame) -> pd.DataFrame:
+    """What a piece adds to the nodes of one-byte contexts."""
+    found = []
+    for _, (nodes, zeros, ones, weighted, _) in _steps(_unpack(rows["keys"].iloc[0]), _unpack(rows["n"].iloc[0])):
+        found.append(pd.DataFrame({"node": nodes >> 48 << 48 | nodes & 255, "zeros": zeros, "ones": ones, "weighted": weighted}))
+    return pd.concat(found).groupby("node", as_index=False).sum()
+
+
+def upper_tree(sums: pd.DataFrame) -> np.ndarray:
+    """``above``, ``before`` and ``left`` for every one-byte context and node, at 256 * context + node."""
+    nodes, zeros, ones, weighted = (sums[name].to_numpy() for name in ("node", "zeros", "ones", "weighted"))
+    *_, levels = climb(nodes, zeros, ones, weighted, (1, 0))
+    roots = len(levels[-1][1])
+    state = np.zeros((3, 65536))
+    state[:, nodes >> 40 | nodes & 255] = descend(levels, np.full(roots, 0.5), np.zeros(roots), np.ones(roots))
+    return state
+
+
+def log_chances(keys: np.ndarray, n: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """Log10 probability of every key's byte after its context; keys never seen in training have ``n`` 0."""
+    log_p = np.zeros(len(keys))
+    for bit, (nodes, *_, levels) in _steps(keys, n):
+        one = descend(levels, *upper[:, nodes >> 48 << 8 | nodes & 255])[0]
+        log_p += np.log10(np.where(bit == 1, one, 1 - one))
+    return log_p
+
+
+def _score_block(docs: pd.DataFrame, model: pd.DataFrame, mass: float, ends: int) -> pd.DataFrame:
+    """Scores of a block's texts from the answers to what it asked."""
+    values = {}
+    for kind, dtype in ((_CONTEXT, np.float64), (_WORD, np.int64)):
+        own = model[model["kind"] == kind]
+        keys = np.concatenate([np.zeros(0, dtype=np.int64), *map(_unpack, own["keys"])])
+        found = np.concatenate([np.zeros(0, dtype=dtype), *(_unpack(v, dtype) for v in own["found"])])
+        order = np.argsort(keys, kind="stable")
+        values[kind] = keys[order], found[order]
+    (keys, log_p), (words, word_n) = values[_CONTEXT], values[_WORD]
+    cost = lambda n: np.log10((n + 0.5) / mass)
     out = []
     for first, texts in chunks(list(docs["text"])):
-        grams, begins = _grams(texts)
-        score = np.add.reduceat(log_p[keys.get_indexer(grams)], begins[:-1])
+        own, begins = byte_keys(texts)
+        order = np.argsort(own)
+        own = own[order]
+        new = _firsts(own)
+        each = log_p[np.searchsorted(keys, own[new])][np.cumsum(new) - 1]
+        text_of = np.repeat(np.arange(len(texts)), np.diff(begins))
         found, offsets = hash_words(texts)
-        at = words.get_indexer(found.view(np.int64))
-        base = np.concatenate([[0.0], np.cumsum(word_p[at])])[offsets]
-        known = np.concatenate([[0], np.cumsum(word_n[at] > 0)])[offsets]
+        n = word_n[np.searchsorted(words, found.view(np.int64))]
+        sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[offsets])
+        rows = docs.iloc[first : first + len(texts)]
         out.append(pd.DataFrame({
-            "doc_id": docs["doc_id"].iloc[first : first + len(texts)].to_numpy(),
-            "held_out": ~docs["train"].iloc[first : first + len(texts)].to_numpy(dtype=bool),
+            "doc_id": rows["doc_id"].to_numpy(),
+            "held_out": ~rows["train"].to_numpy(dtype=bool),
             "n_tokens": np.diff(offsets) + 1,
-            "n_known": np.diff(known) + int(end_n[0] > 0),
-            "base_score": np.diff(base) + end_p[0],
-            "score": score,
+            "n_known": sums(n > 0) + int(ends > 0),
+            "base_score": sums(cost(n)) + cost(ends),
+            "score": np.bincount(text_of[order], each, len(texts)),
             "n_bytes": np.diff(begins),
         }))
     return pd.concat(out)
@@ -131,21 +232,45 @@ def score_documents(docs: DataFrame, train: Column, block_chars: int = BLOCK_CHA
     empty, and a null ``train`` as false.  Returns a row per row: ``doc_id``, ``held_out``, ``n_tokens``
     (words and one end), ``n_known`` (those that training texts hold), ``train_tokens``, ``base_score``
     (single tokens, smoothed), ``score`` (context-tree weighting over all bytes and the end) and
-    ``bits_per_byte``.  Without training rows every byte costs eight bits.
+    ``bits_per_byte``.  Without training rows every byte costs eight bits; without rows there are none.
+    A text is held whole by one task, at about a hundred bytes of memory for each of its own.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    id_type = docs.schema["doc_id"].dataType
+    # Ids travel as text: pandas would turn whole numbers beside a null into floats.
+    rows = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    size, ends = rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count_if("train")).first()
     blocks = math.ceil((size + 1) / block_chars)
+    pieces = min(MAX_PIECES, 8 * math.ceil(math.sqrt(blocks)))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
-    asked = stored(rows.groupBy("block").applyInPandas(_block_counts, "block long, kind int, key long, n long"))
-    counts = stored(asked.groupBy("kind", "key").agg(F.sum("n").alias("n")))
-    tokens = counts.where(F.col("kind") != _CONTEXT)
-    total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    token_p = F.log10((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1)))
-    contexts = context_probabilities(counts.where(F.col("kind") == _CONTEXT).select("key", "n"))
-    model = tokens.select("kind", "key", "n", token_p.alias("value")).union(contexts.select(F.lit(_CONTEXT).alias("kind"), "key", F.lit(0).cast("long").alias("n"), F.col("log_p").alias("value")))
-    model = asked.drop("n").join(model, ["kind", "key"])
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, n_bytes long"
-    scored = rows.groupBy("block").cogroup(model.groupBy("block")).applyInPandas(_score_block, schema)
+    asked = stored(rows.groupBy("block").applyInPandas(lambda block: _block_keys(block, pieces), f"{_PACKED}, block long"))
+
+    counts, parts = asked.withColumnRenamed("block", "part"), blocks
+    while parts > 1:
+        parts = math.ceil(parts / MERGED_BLOCKS)
+        counts = counts.withColumn("part", F.pmod("part", F.lit(parts)))
+        counts = counts.groupBy("kind", "piece", "part").applyInPandas(_merge_rows, f"{_PACKED}, part long")
+    counts = stored(counts.drop("part"))
+    words, distinct = counts.where(F.col("kind") == _WORD).agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
+    total = words + ends
+    mass = total + 0.5 * (distinct + int(ends > 0) + 1)
+    sums = counts.where(F.col("kind") == _CONTEXT).groupBy("piece").applyInPandas(_upper_sums, "node long, zeros double, ones double, weighted double")
+    upper = upper_tree(sums.groupBy("node").agg(*[F.sum(name).alias(name) for name in ("zeros", "ones", "weighted")]).toPandas())
+
+    def answer(piece: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        keys, n = _unpack(piece["keys"].iloc[0]), _unpack(piece["n"].iloc[0])
+        known = log_chances(keys, n, upper) if piece["kind"].iloc[0] == _CONTEXT else n
+        found = [_pack(known[np.searchsorted(keys, _unpack(own))]) for own in asking["keys"]]
+        return asking[["block", "kind", "keys"]].assign(found=found)
+
+    load = asked.groupBy("kind", "piece").agg(F.sum("size").alias("asked")).join(counts.select("kind", "piece", "size"), ["kind", "piece"])
+    load = load.select("kind", "piece", F.ceil(F.col("asked") / F.greatest("size", F.lit(SLOT_KEYS))).cast("int").alias("slots"))
+    load = F.broadcast(load)  # two rows for each of at most MAX_PIECES pieces
+    slot = ["kind", "piece", "slot"]
+    copies = counts.join(load, ["kind", "piece"]).select("kind", "piece", "keys", "n", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
+    asking = asked.join(load, ["kind", "piece"]).select("kind", "piece", "block", "keys", F.pmod(F.hash("block"), "slots").alias("slot"))
+    # A copy that nobody asks gives no rows.
+    answers = copies.groupBy(*slot).cogroup(asking.groupBy(*slot)).applyInPandas(answer, "block long, kind int, keys binary, found binary")
+    schema = "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, n_bytes long"
+    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(lambda d, m: _score_block(d, m, mass, ends), schema)
     bits = -F.col("score") / (math.log10(2) * F.col("n_bytes"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", bits.alias("bits_per_byte"))
+    return scored.select(F.col("doc_id").cast(id_type).alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", bits.alias("bits_per_byte"))

@@ -83,7 +83,8 @@ def _cuts(words: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     whole = np.ones(len(low), dtype=bool)
     for end in offsets[1:-1]:
         whole[max(end - window + 1, 0) : end] = False
-    return np.unique(low[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    place = (low[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)  # never falls from a window to the next
+    return place[np.diff(place, prepend=-1) > 0]
 
 
 def _pieces(batches: Iterator[pd.DataFrame], window: int, min_words: int) -> Iterator[pd.DataFrame]:

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tablewarden.hospital import DEFAULT_AS_OF, EXPORT_TABLES, HOSPITAL
 from tablewarden.operators.intake import sift_rows
-from tablewarden.operators.validate import prepare
-from tablewarden.plans.common import load_one, union_all
+from tablewarden.operators.validate import prepare, row_rules, violation_names
+from tablewarden.plans.common import load_one, typed_payments, union_all
 from tablewarden.session import checkpoint_root, scratch_dir
 from tablewarden.sources.conform import FAILED_COLUMNS
 from tablewarden.sources.files import file_marks, path_exists, rename
@@ -178,3 +178,27 @@ def payment_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or scratch_dir(spark, "payments")
     _write_checked(load_one(spark, data_dir, "payment_methods"), "payment_methods", {}, DEFAULT_AS_OF, out)
     return spark.read.parquet(f"{out}/accepted")
+
+
+def payment_settlement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current payment for each id of the raw payment export, whose rows are its successive statuses.
+
+    Rows that break a payment rule are rejected first; a repeated id is none here.  The others of one id must
+    agree in everything but status, or all are rejected.  A payment is completed if any of its rows says so,
+    else failed, else pending, else ``none``.  The payments are written as a table and returned as read
+    back; the quarantine counts rejected rows by id and reason and holds no card numbers.
+    """
+    out = out_dir or scratch_dir(spark, "settlement")
+    rows = typed_payments(spark, data_dir)
+    rows = rows.withColumn("reasons", violation_names(row_rules(HOSPITAL["payment_methods"], rows.columns, DEFAULT_AS_OF)))
+    fixed = F.struct("credit_card", "transaction_date", "amount", "cash", "insurance")
+    status = F.coalesce(*[F.when(F.bool_or(name), F.lit(name)) for name in ("completed", "failed", "pending")], F.lit("none"))
+    # The lowest and the highest of equal details are the same, so no list of a payment's rows is needed.
+    payments = rows.where(F.size("reasons") == 0).groupBy("payment_id").agg(
+        F.min(fixed).alias("details"), F.max(fixed).alias("other"), status.alias("status"), F.count(F.lit(1)).alias("n_rows")
+    )
+    agree = F.col("details").eqNullSafe(F.col("other"))
+    payments.where(agree).select("payment_id", "details.*", "status").write.parquet(f"{out}/accepted")
+    broken = rows.select("payment_id", F.explode("reasons").alias("reason")).groupBy("payment_id", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    broken.union(payments.where(~agree).select("payment_id", F.lit("details_differ"), "n_rows")).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/accepted")

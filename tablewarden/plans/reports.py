@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.convert import parse_time
 from tablewarden.functions.text import flag_label, norm_label
-from tablewarden.plans.common import load, load_one, typed_payments
+from tablewarden.plans.common import load, load_child, load_one, typed_payments
 from tablewarden.plans.relations import APPOINTMENT_STATUS, PAYMENT_STATUS
 
 # Day the active-prescription report looks at.
@@ -302,3 +302,26 @@ def doctors_by_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     return doctors.groupBy(norm_label(F.col("specialization")).alias("specialization")).agg(
         F.countDistinct("doctor_id").alias("n_doctors")
     )
+
+
+def department_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointments, visits and patients per department and month, with totals over each and over both.
+
+    A null ``month`` or ``dept_id`` marks a total.  What belongs to doctors of two departments counts in
+    each, but once in totals.  Rows without a date, or whose doctors have no known department, do not count.
+    """
+    t = load(spark, data_dir, ["departments", "appointments", "medical_records"])
+    works = load_child(spark, data_dir, "department_doctor").join(t["departments"], "dept_id", "left_semi").select("dept_id", "doctor_id").distinct()
+    visits = load_child(spark, data_dir, "medic_doctors").withColumnRenamed("medic_record_id", "medical_record_id").join(t["medical_records"], "medical_record_id")
+
+    def counted(rows: DataFrame, what: str, key: str, day: str) -> DataFrame:
+        """A line for the appointment or visit itself and one for its patient."""
+        lines = F.array(F.struct(F.lit(what).alias("what"), F.col(key).alias("id")), F.struct(F.lit("patient").alias("what"), F.col("patient_id").alias("id")))
+        return rows.where(F.col(day).isNotNull()).join(works, "doctor_id").select("dept_id", F.trunc(day, "month").alias("month"), F.inline(lines))
+
+    lines = counted(t["appointments"], "appointment", "appointment_id", "date").union(counted(visits, "visit", "medical_record_id", "visit_date"))
+    # Distinct ids are found by id first, so that a total over everything is no single task's work.
+    sets = [["dept_id", "month", "what", "id"], ["dept_id", "what", "id"], ["month", "what", "id"], ["what", "id"]]
+    each = lines.groupingSets([[F.col(name) for name in own] for own in sets], "dept_id", "month", "what", "id").agg(F.count(F.lit(1)))
+    n = lambda what: F.count_if((F.col("what") == what) & F.col("id").isNotNull())
+    return each.groupBy("dept_id", "month").agg(n("appointment").alias("n_appointments"), n("visit").alias("n_visits"), n("patient").alias("n_patients"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.convert import parse_time
 from tablewarden.functions.text import flag_label, norm_label
-from tablewarden.plans.common import load, load_child, load_one, typed_payments
+from tablewarden.plans.common import group_partitions, load, load_child, load_one, typed_payments
 from tablewarden.plans.relations import APPOINTMENT_STATUS, PAYMENT_STATUS
 
 # Day the active-prescription report looks at.
@@ -320,8 +320,10 @@ def department_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.where(F.col(day).isNotNull()).join(works, "doctor_id").select("dept_id", F.trunc(day, "month").alias("month"), F.inline(lines))
 
     lines = counted(t["appointments"], "appointment", "appointment_id", "date").union(counted(visits, "visit", "medical_record_id", "visit_date"))
-    # Distinct ids are found by id first, so that a total over everything is no single task's work.
-    sets = [["dept_id", "month", "what", "id"], ["dept_id", "what", "id"], ["month", "what", "id"], ["what", "id"]]
-    each = lines.groupingSets([[F.col(name) for name in own] for own in sets], "dept_id", "month", "what", "id").agg(F.count(F.lit(1)))
+    # All rows of an id meet in one task, which finds what the id adds to each line of the report.
+    lines = lines.repartition(group_partitions(spark, data_dir, "appointments", "medical_records"), "what", "id")
+    null = F.lit(None)
+    cells = [F.struct(dept.alias("dept_id"), month.cast("date").alias("month")) for dept in (F.col("dept_id"), null.cast("int")) for month in (F.col("month"), null)]
+    each = lines.select("what", "id", F.inline(F.array(*cells))).distinct()
     n = lambda what: F.count_if((F.col("what") == what) & F.col("id").isNotNull())
     return each.groupBy("dept_id", "month").agg(n("appointment").alias("n_appointments"), n("visit").alias("n_visits"), n("patient").alias("n_patients"))

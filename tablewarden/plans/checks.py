@@ -14,7 +14,7 @@ from tablewarden.functions.text import norm_key, text_length
 from tablewarden.hospital import DEFAULT_AS_OF, EXPORT_TABLES, HOSPITAL
 from tablewarden.operators import rules as R
 from tablewarden.operators.keys import COUNT, check_referenced, key_counts
-from tablewarden.plans.common import load, load_one, typed_payments, union_all
+from tablewarden.plans.common import group_partitions, load, load_one, typed_payments, union_all
 
 # Date before which patients are proposed for deletion by the retention job.
 RETENTION_BORN_BEFORE = "1935-01-01"
@@ -28,7 +28,8 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         if len(table.primary_key) != 1:
             continue
         key = table.primary_key[0]
-        counts = key_counts(load_one(spark, data_dir, name), [key]).filter(F.col(COUNT) > 1)
+        rows = load_one(spark, data_dir, name).select(key).repartition(group_partitions(spark, data_dir, name), key)
+        counts = key_counts(rows, [key]).filter(F.col(COUNT) > 1)
         parts.append(
             counts.select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"), COUNT)
         )

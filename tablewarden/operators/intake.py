@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.model import Table
 from tablewarden.operators.rules import row_rules
-from tablewarden.operators.validate import VIOLATIONS, fk_rule, flag_rows, pk_rule, prepare, row_key, uq_rule
+from tablewarden.operators.validate import VIOLATIONS, fk_rule, flag_rows, pk_rule, prepare, row_key, stored_keys, uq_rule
 
 ACCEPTED = "accepted"
 
@@ -39,7 +39,7 @@ def sift_rows(
     an anti join, and no table has to be held in memory.
     """
     typed = prepare(rows, table)
-    flagged = flag_rows(table, typed, parent_keys, as_of, existing)
+    flagged = flag_rows(table, typed, parent_keys, as_of, existing, keep=stored_keys)
     names = rule_names(table, typed, parent_keys, as_of)
     bad = F.size(VIOLATIONS) > 0
     seen = Observation()

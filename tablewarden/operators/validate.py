@@ -11,7 +11,7 @@ Two shapes of the same rules:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,12 @@ from tablewarden.operators.keys import (
     unique_value,
 )
 from tablewarden.operators.rules import row_rules, violation_names
+from tablewarden.session import scratch_dir
 from tablewarden.sources.conform import FAILED_COLUMNS, coerce_types
 
 VIOLATIONS = "violations"
+#: Up to how many keys a stored set is sent to every executor; as integers they take about 150 MB there.
+SENT_KEYS = 2_000_000
 
 
 def pk_rule(table: Table) -> str:
@@ -155,6 +158,17 @@ def violation_counts(
     return out.select(F.lit(table.name).alias("table_name"), "row_key", "rule", COUNT)
 
 
+def stored_keys(keys: DataFrame) -> DataFrame:
+    """``keys`` written to the shared folder, and sent to every executor if they are few.
+
+    A join with a set of unknown size shuffles the whole table, even if the set turns out to be small.
+    """
+    path = scratch_dir(keys.sparkSession, "keys")
+    keys.write.parquet(path)
+    kept = keys.sparkSession.read.schema(keys.schema).parquet(path)
+    return F.broadcast(kept) if kept.count() <= SENT_KEYS else kept
+
+
 def mark_keys(df: DataFrame, keyset: DataFrame, probe: Sequence[Column], keys: Sequence[str], flag: str,
           null_equal: bool = False) -> DataFrame:
     """Add boolean ``flag``: whether the row's probe values are in ``keyset`` (distinct rows)."""
@@ -175,6 +189,7 @@ def flag_rows(
     parent_keys: Mapping[str, DataFrame],
     as_of: str,
     existing: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = lambda keys: keys,
 ) -> DataFrame:
     """Every row of ``df`` with ``violations``: the names of the rules it breaks.
 
@@ -182,7 +197,8 @@ def flag_rows(
     already in ``existing``), unique columns (NULLs equal, ``existing`` included), and foreign keys
     against ``parent_keys``.  Only the offending key sets are joined back to
     the rows; each is small unless the data is badly broken, and adaptive
-    execution broadcasts it when its measured size allows.
+    execution broadcasts it when its measured size allows.  ``keep`` may store each
+    set first, for example :func:`stored_keys`.
     """
     rules = row_rules(table, df.columns, as_of)
     out = df.withColumn("__row_bad", violation_names(rules))
@@ -191,7 +207,7 @@ def flag_rows(
     pk = list(table.primary_key)
     tk = text_keys(table)
     dups = duplicate_keys(df, pk, tk, existing)
-    out = mark_keys(out, dups, key_exprs(df, pk, tk), pk, "__pk_bad")
+    out = mark_keys(out, keep(dups), key_exprs(df, pk, tk), pk, "__pk_bad")
     names.append(("__pk_bad", pk_rule(table)))
 
     for i, col in enumerate(table.unique):
@@ -208,7 +224,7 @@ def flag_rows(
             held = values.join(stored, values["__value"].eqNullSafe(stored["__held"]), "left_semi")
             shared = shared.union(held).distinct()
         flag = f"__uq_bad_{i}"
-        out = mark_keys(out, shared, [unique_value(col, text)], ["__value"], flag, null_equal=True)
+        out = mark_keys(out, keep(shared), [unique_value(col, text)], ["__value"], flag, null_equal=True)
         names.append((flag, uq_rule(table, col)))
 
     for i, fk in enumerate(table.foreign_keys):
@@ -216,7 +232,7 @@ def flag_rows(
             continue
         orphans = orphan_values(df, fk.column, parent_keys[fk.parent], fk.parent_column)
         flag = f"__fk_bad_{i}"
-        out = mark_keys(out, orphans, [F.col(fk.column)], ["__ref"], flag)
+        out = mark_keys(out, keep(orphans), [F.col(fk.column)], ["__ref"], flag)
         names.append((flag, fk_rule(table, fk.column)))
 
     key_bad = F.array_compact(F.array(*[F.when(F.col(f), F.lit(n)) for f, n in names]))

@@ -5,6 +5,9 @@ import io
 
 import pytest
 
+from tablewarden.hospital import DEFAULT_AS_OF, HOSPITAL
+from tablewarden.operators import validate
+from tablewarden.operators.validate import flag_rows, stored_keys
 from tablewarden.plans import checks, common, reports
 
 
@@ -23,3 +26,20 @@ def test_nearly_unique_groups_get_more_tasks_with_more_data(spark, small_dir, mo
     found = job(spark, small_dir)
     assert f", {n}), REPARTITION_BY_NUM" in plan(found)
     assert sorted(map(str, found.collect())) == once
+
+
+@pytest.mark.parametrize("limit, joins", [(10, True), (0, False)])
+def test_rows_stay_in_place_while_broken_keys_are_few(spark, monkeypatch, limit, joins):
+    monkeypatch.setattr(validate, "SENT_KEYS", limit)
+    links = spark.createDataFrame([(1, 1), (1, 1), (2, 9), (3, 1)], "patient_id long, doctor_id long")
+    parents = {"patients": spark.createDataFrame([(1,), (2,)], "patient_id long"), "doctors": spark.createDataFrame([(1,)], "doctor_id long")}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = flag_rows(HOSPITAL["patients_doctors"], links, parents, DEFAULT_AS_OF, keep=stored_keys)
+        assert ("Exchange hashpartitioning" not in plan(found)) == joins
+        broken = sorted((r.patient_id, r.doctor_id, *r.violations) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    twice = (1, 1, "pk_patients_doctors")
+    assert broken == [twice, twice, (2, 9, "fk_patients_doctors_doctor_id"), (3, 1, "fk_patients_doctors_patient_id")]

@@ -14,6 +14,8 @@ from tablewarden.plans.common import load, load_one, union_all
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# The same accuracy for sketches that grow with what they count: 2 ** 14 registers at most.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error is at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -51,9 +53,12 @@ def approx_doctor_load_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_distinct_patients_per_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact appointment rows and estimated distinct patients per doctor."""
+    """Exact appointment rows and estimated distinct patients per doctor.
+
+    A sketch of few patients is a short list, so many doctors need little memory.
+    """
     appts = load_one(spark, data_dir, "appointments").filter(F.col("doctor_id").isNotNull())
     return appts.groupBy("doctor_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("patient_id", DISTINCT_RSD).cast("double").alias("approx_patients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", SKETCH_BITS)).cast("double").alias("approx_patients"),
     )

@@ -8,7 +8,7 @@ import pytest
 from tablewarden.hospital import DEFAULT_AS_OF, HOSPITAL
 from tablewarden.operators import validate
 from tablewarden.operators.validate import flag_rows, stored_keys
-from tablewarden.plans import checks, common, reports
+from tablewarden.plans import checks, common, profile, reports
 
 
 def plan(df) -> str:
@@ -28,6 +28,14 @@ def test_nearly_unique_groups_get_more_tasks_with_more_data(spark, small_dir, mo
     assert sorted(map(str, found.collect())) == once
 
 
+def test_distinct_patients_need_no_full_sketch_for_each_doctor(spark, tmp_path):
+    rows = [(k, None, None, p, d, None, None, None) for k, (d, p) in enumerate([(1, 5), (1, 5), (1, 6), (2, None), (None, 7)])]
+    spark.createDataFrame(rows, HOSPITAL["appointments"].struct(stored=True)).write.parquet(f"{tmp_path}/appointments.parquet")
+    found = profile.approx_distinct_patients_per_doctor(spark, str(tmp_path))
+    assert "approx_count_distinct" not in plan(found)
+    assert sorted((r.doctor_id, r.n_rows, round(r.approx_patients)) for r in found.collect()) == [(1, 3, 2), (2, 1, 0)]
+
+
 @pytest.mark.parametrize("limit, joins", [(10, True), (0, False)])
 def test_rows_stay_in_place_while_broken_keys_are_few(spark, monkeypatch, limit, joins):
     monkeypatch.setattr(validate, "SENT_KEYS", limit)

@@ -49,6 +49,8 @@ def doctor_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each doctor's appointments per day, with completed and canceled counts
     (distinct ids; repeated rows count once)."""
     appts = load_one(spark, data_dir, "appointments").filter(F.col("doctor_id").isNotNull())
+    # A doctor's day is small even if the doctor is not, so both steps find their rows in one place.
+    appts = appts.repartition(group_partitions(spark, data_dir, "appointments"), "doctor_id", "date")
     per_id = appts.groupBy("doctor_id", "date", "appointment_id").agg(
         F.max(_true("completed").cast("int")).alias("c"), F.max(_true("canceled").cast("int")).alias("x")
     )

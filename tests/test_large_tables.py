@@ -17,7 +17,7 @@ def plan(df) -> str:
     return text.getvalue()
 
 
-@pytest.mark.parametrize("job", [checks.check_primary_keys, reports.department_activity_report])
+@pytest.mark.parametrize("job", [checks.check_primary_keys, reports.doctor_daily_load, reports.department_activity_report])
 def test_nearly_unique_groups_get_more_tasks_with_more_data(spark, small_dir, monkeypatch, job):
     once = sorted(map(str, job(spark, small_dir).collect()))
     monkeypatch.setattr(common, "GROUP_BYTES", 500)

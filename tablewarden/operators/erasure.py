@@ -35,7 +35,7 @@ def erase_rows(
     holds it, so a row stays as long as any parent with its id does.  Rows whose parents never existed stay.
 
     ``ids`` has the key column of ``root``; NULL ids name nothing.  ``keep`` stores the erased ids of a table
-    that others depend on, for example as a checkpoint, so that they are found once.
+    that others depend on, for example as a file, so that they are found once.
     """
     key = schema[root].primary_key[0]
     gone = {root: keep(ids.select(key).dropna().distinct())}

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.hospital import HOSPITAL
 from tablewarden.operators.erasure import ERASED, erase_rows
+from tablewarden.operators.validate import stored_keys
 from tablewarden.plans.checks import RETENTION_BORN_BEFORE
 from tablewarden.plans.common import load, load_child, load_one, load_shared, union_all
-from tablewarden.session import checkpoint_root, scratch_dir
+from tablewarden.session import scratch_dir
 from tablewarden.sources.snapshots import SnapshotStore
 
 LINK_TABLES = ("patients_doctors", "department_doctor", "medic_doctors", "insurance_providers_patient", "prescriptions_patient")
@@ -92,10 +93,9 @@ def patient_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     kept anywhere.  Returns how many rows of each table went and how many stayed.
     """
     store = SnapshotStore(spark, out_dir or scratch_dir(spark, "erasure"))
-    checkpoint_root(spark)
     tables = load(spark, data_dir, PATIENT_TABLES) | {name: load_shared(spark, data_dir, name) for name in PATIENT_SHARED_TABLES}
     old = tables["patients"].where(F.col("dob") < F.lit(born_before).cast("date"))
-    marked = erase_rows(HOSPITAL, tables, "patients", old, keep=lambda ids: ids.checkpoint())
+    marked = erase_rows(HOSPITAL, tables, "patients", old, keep=stored_keys)
 
     def write(name: str) -> tuple[str, str, int, int]:
         seen = Observation()

@@ -4,17 +4,16 @@ Every source gets a target in words.  What the target holds in whole multiples o
 taken as certain copies of each document.  For the rest, every document has a chance of one more copy that grows with
 its size, such that the expected words are those still needed.  Its rank is the odds of a random number
 divided by the odds of that chance, and the lowest ranks are taken as long as they fit.  The cut is found
-from sums over rank intervals, so no source is sorted in one place.
+from sums over rank intervals, so no source is sorted in one place.  What is missing then is less than one
+document, so few can still be taken: those are tried one after the other.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.llm.components import checkpointed
+from tablewarden.llm.components import checkpointed, stored
 from tablewarden.llm.expressions import word_count
 
 MAX_COPIES = 3
@@ -62,28 +61,56 @@ def _taken(passes: Column, key: Column) -> Column:
     return F.exists(passes, lambda p: (key["size"] <= p["gap"]) & within(p))
 
 
-def _next_pass(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """``plan`` after one more pass: the documents that still fit, by rank, up to the first that doesn't.
+def _first_pass(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` after the first pass: the documents that fit, by rank, up to the first that doesn't any more.
 
-    ``rows`` has ``source`` and ``key``.  Sources for which nothing fits are left out.
+    ``rows`` has ``source`` and ``key``.
     """
-    left = plan.where("gap > 0").select(F.col("source").alias("of"), "gap", "passes")
-    fitting = rows.join(left, F.col("source").eqNullSafe(F.col("of"))).where((F.col("key.size") <= F.col("gap")) & ~_taken(F.col("passes"), F.col("key")))
+    left = plan.where("gap > 0").select(F.col("source").alias("of"), "gap")
+    fitting = rows.join(left, F.col("source").eqNullSafe(F.col("of"))).where("key.size <= gap")
     fitting = fitting.select("of", "gap", "key", _part(F.col("key.rank")).alias("part"))
     running = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     parts = fitting.groupBy("of", "part").agg(F.sum("key.size").alias("words"), F.first("gap").alias("gap"))
     parts = parts.withColumn("upto", F.sum("words").over(running))
     over = F.col("upto") > F.col("gap")
     cuts = parts.groupBy("of").agg(F.coalesce(F.min(F.when(over, F.col("part"))), F.lit(INTERVALS + 1)).alias("cut"), F.coalesce(F.max(F.when(~over, F.col("upto"))), F.lit(0)).alias("before"))
-    cuts = cuts.withColumnRenamed("of", "cut_of")
+    cuts = stored(cuts.withColumnRenamed("of", "cut_of"))
     order = Window.partitionBy("of").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     edge = fitting.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("part") == F.col("cut")))
     edge = edge.withColumn("reached", F.col("before") + F.sum("key.size").over(order)).where("reached <= gap")
     edge = edge.groupBy(F.col("of").alias("edge_of")).agg(F.max("reached").alias("reached"), F.max("key").alias("last"))
     found = cuts.join(edge, F.col("cut_of").eqNullSafe(F.col("edge_of")), "left")
-    after = plan.join(found, F.col("source").eqNullSafe(F.col("cut_of")))
-    done = F.struct("gap", "cut", "last")
-    return after.select(*[c for c in plan.columns if c not in ("gap", "passes")], (F.col("gap") - F.coalesce("reached", "before")).alias("gap"), F.concat("passes", F.array(done)).alias("passes"))
+    after = plan.join(found, F.col("source").eqNullSafe(F.col("cut_of")), "left")
+    done = F.when(F.col("cut").isNotNull(), F.array(F.struct("gap", "cut", "last"))).otherwise(F.array())
+    return after.select(*[c for c in plan.columns if c != "gap"], (F.col("gap") - F.coalesce("reached", "before", F.lit(0))).alias("gap"), done.alias("passes"))
+
+
+def _later_passes(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``gap`` and ``passes`` of each source ``of`` after going on by rank and taking whatever still fits.
+
+    Once a size doesn't fit it never does again.  So of each size only the first documents count, as many as the
+    gap holds and one more, which ends the pass.
+    """
+    left = plan.where("gap > 0").select(F.col("source").alias("of"), "gap", "passes")
+    fitting = rows.join(left, F.col("source").eqNullSafe(F.col("of"))).where((F.col("key.size") <= F.col("gap")) & ~_taken(F.col("passes"), F.col("key")))
+    alike = Window.partitionBy("of", "key.size").orderBy("key")
+    fitting = fitting.withColumn("earlier", F.row_number().over(alike) - 1).where("earlier * key.size <= gap")
+    tried = fitting.groupBy("of").agg(F.first("gap").alias("gap"), F.first("passes").alias("passes"), F.array_sort(F.collect_list("key")).alias("keys"))
+    none = F.lit(None).cast(rows.schema["key"].dataType)
+
+    def state(start: Column, gap: Column, last: Column, passes: Column) -> Column:
+        return F.struct(start.alias("start"), gap.alias("gap"), last.alias("last"), passes.alias("passes"))
+
+    def ended(s: Column) -> Column:
+        return F.concat(s["passes"], F.array(F.struct(s["start"].alias("gap"), _part(s["last"]["rank"]).alias("cut"), s["last"].alias("last"))))
+
+    def step(s: Column, key: Column) -> Column:
+        take = state(s["start"], s["gap"] - key["size"], key, s["passes"])
+        return F.when(key["size"] <= s["gap"], take).when(key["size"] <= s["start"], state(s["gap"], s["gap"], none, ended(s))).otherwise(s)
+
+    final = F.aggregate("keys", state(F.col("gap"), F.col("gap"), none, F.col("passes")), step)
+    done = tried.select("of", final.alias("s"))
+    return done.select("of", "s.gap", F.when(F.col("s.last").isNull(), F.col("s.passes")).otherwise(ended(F.col("s"))).alias("passes"))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -114,27 +141,23 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     plan = sums.drop("source_size").join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     plan = plan.withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    key_type = f"struct<rank: double, doc_id: {docs.schema['doc_id'].dataType.simpleString()}, nth: int, size: bigint>"
-    plan = checkpointed(plan.withColumn("gap", F.col("rest")).withColumn("passes", F.array().cast(f"array<struct<gap: double, cut: bigint, last: {key_type}>>")))
+    plan = stored(plan.withColumn("gap", F.col("rest")))
 
     odds = plan.select(F.col("source").alias("of"), F.struct("rest", "squares").alias("plan"))
     rows = sized.where(size > 0).join(odds, F.col("source").eqNullSafe(F.col("of"))).where("plan.rest > 0")
-    rows = checkpointed(rows.select("source", _key(_rank(size, F.col("plan"), seed), size).alias("key")))
-    done, moving = [], plan
-    while True:
-        after = checkpointed(_next_pass(rows, moving))
-        done.append(moving.join(after.select(F.col("source").alias("of")), F.col("source").eqNullSafe(F.col("of")), "left_anti"))
-        if after.isEmpty():
-            break
-        moving = after
-    plan = checkpointed(reduce(DataFrame.union, done))
+    rows = stored(rows.select("source", _key(_rank(size, F.col("plan"), seed), size).alias("key")))
+    plan = stored(_first_pass(rows, plan))
+    later = _later_passes(rows, plan).toDF("of", "later_gap", "later_passes")
+    plan = plan.join(later, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    plan = plan.withColumn("gap", F.coalesce("later_gap", "gap")).withColumn("passes", F.coalesce("later_passes", "passes"))
+    plan = stored(plan.drop("later_gap", "later_passes"))
 
     # The words still missing come from the one document left whose size is nearest to them.
     left = plan.select(F.col("source").alias("of"), "gap", "passes")
     missing = F.abs(F.col("key.size") - F.col("gap"))
     closing = rows.join(left, F.col("source").eqNullSafe(F.col("of"))).where((missing < F.col("gap")) & ~_taken(F.col("passes"), F.col("key")))
     closing = closing.groupBy("of").agg(F.min_by("key", F.struct(missing, "key")).alias("closing"))
-    plan = checkpointed(plan.join(closing, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
+    plan = stored(plan.join(closing, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
 
     plan = plan.select(F.col("source").alias("__of"), F.struct("source_size", "target", "whole", "rest", "squares", "passes", "closing").alias("__plan"))
     joined = docs.withColumn("__size", word_count(F.col("text"))).join(plan, F.col("source").eqNullSafe(F.col("__of")))

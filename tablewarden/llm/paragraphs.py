@@ -25,13 +25,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.llm.components import checkpointed, connected_components, stored
-from tablewarden.llm.shingles import chunks, hash_shingles, hash_stretches, hash_words, mix
-from tablewarden.llm.similar_sets import connect_group, similar_pairs
+from tablewarden.llm.shingles import chunks, hash_shingles, hash_stretches, hash_words, mix, shingle_sets
+from tablewarden.llm.similar_sets import connect_sets, similar_pairs
 
 MIN_WORDS = 20
 WINDOW = 15
 RECALL = 0.99999
 GROUP_WORDS, GROUP_MEMBERS = 8_000_000, 20_000
+#: About how many words of small groups are confirmed in one call; most groups have two short members.
+PACK_WORDS = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,16 +108,28 @@ def _pieces(batches: Iterator[pd.DataFrame], window: int, min_words: int) -> Ite
             yield pd.DataFrame({"doc_id": ids[first + text], "start": starts - offsets[text], "size": ends - starts, "line": line - begins[text], "word": starts - at[line], "last": last - begins[text], "name": name})
 
 
+def _confirm(pack: pd.DataFrame, ratio: tuple[int, int]) -> pd.DataFrame:
+    """Links within each group ``grp`` of ``pack``; all lines are hashed together."""
+    pack = pack.sort_values("grp", kind="stable")
+    names, keys, sets = pack["name"].to_numpy(), np.stack(pack["bands"]), list(shingle_sets(list(pack["line"])))
+    ends = np.flatnonzero(np.diff(pack["grp"].to_numpy())) + 1
+    links = []
+    for first, end in zip([0, *ends], [*ends, len(pack)], strict=True):
+        own = keys[first:end]
+        links += connect_sets(names[first:end], sets[first:end], ratio, lambda k, own=own: np.count_nonzero(own[:k] == own[k], axis=1))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def _shared_passages(docs: DataFrame, window: int, min_words: int) -> DataFrame:
     """Passages that an earlier place holds word for word, with the lines they begin and end in."""
     kind = "doc_id long, start long, size int, line int, word int, last int, name long"
-    pieces = stored(docs.mapInPandas(lambda b: _pieces(b, window, min_words), kind))
-    again = stored(pieces.groupBy("name").count().where("count > 1").select("name"))
-    again = stored(pieces.join(again, "name"))
-    kept = again.groupBy("name").agg(F.min(F.struct("doc_id", "start", "line", "word")).alias("kept"))
+    pieces = docs.mapInPandas(lambda b: _pieces(b, window, min_words), kind)
+    # Pieces are many and few repeat, so they are shuffled once and only the repeats are stored.
+    found = pieces.withColumn("kept", F.min(F.struct("doc_id", "start", "line", "word")).over(Window.partitionBy("name")))
     # A piece that overlaps the one that stays, as in a word said over and over, is no repeat of it.
     apart = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") >= F.col("kept.start") + F.col("size"))
-    found = again.join(kept, "name").where(apart).withColumn("shift", F.col("start") - F.col("kept.start")).withColumn("end", F.col("start") + F.col("size"))
+    found = stored(found.where(apart).drop("name"))
+    found = found.withColumn("shift", F.col("start") - F.col("kept.start")).withColumn("end", F.col("start") + F.col("size"))
     line = Window.partitionBy("doc_id", "kept.doc_id", "shift").orderBy("start")
     found = found.withColumn("reached", F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1)))
     found = found.withColumn("passage", F.count_if(F.col("reached").isNull() | (F.col("start") > F.col("reached"))).over(line))
@@ -140,24 +154,23 @@ def repeated_paragraphs(docs: DataFrame, ratio: tuple[int, int] = (4, 5), min_wo
     bands, rows = choose_bands(ratio[0] / ratio[1])
     kind = "doc_id long, paragraph int, n_words long, name long, bands array<long>"
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    found = checkpointed(known.mapInPandas(lambda b: _banded(b, bands, rows, min_words), kind))
-    classes = checkpointed(found.groupBy("name").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands")))
+    found = stored(known.mapInPandas(lambda b: _banded(b, bands, rows, min_words), kind))
+    classes = stored(found.groupBy("name").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands")))
 
-    posts = classes.select("name", F.explode("bands").alias("band"))
-    shared = stored(posts.groupBy("band").agg(F.min("name").alias("b"), F.max("name").alias("last")).where("b < last").select("band", "b"))
-    groups = connected_components(posts.join(shared, "band").where("name <> b").select(F.col("name").alias("a"), "b").distinct())
+    # Both sides of the join read the same shuffled rows, and only the few shared bands are held.
+    posts = classes.select("name", F.explode("bands").alias("band")).repartition("band")
+    shared = posts.groupBy("band").agg(F.min("name").alias("b"), F.max("name").alias("last")).where("b < last").select("band", "b")
+    groups = connected_components(posts.join(shared.hint("shuffle_hash"), "band").where("name <> b").select(F.col("name").alias("a"), "b").distinct())
     groups = classes.join(groups.select(F.col("id").alias("name"), F.col("root").alias("grp")), "name")
     sizes = groups.groupBy("grp").agg(F.count("*").alias("members"), F.sum("n_words").alias("total"))
     groups = checkpointed(groups.join(sizes, "grp").withColumn("fits", (F.col("members") <= limits[1]) & (F.col("total") <= limits[0])))
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).where(F.length("line") >= 2 * min_words - 1)
     place = [F.col("first.doc_id").alias("doc_id"), F.col("first.paragraph").alias("paragraph")]
     members = groups.select("grp", "name", "bands", "fits", *place).join(lines, ["doc_id", "paragraph"])
 
-    def confirm(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.stack(group["bands"])
-        return connect_group(group["name"].to_numpy(), list(group["line"]), ratio, lambda k: np.count_nonzero(keys[:k] == keys[k], axis=1))
-
-    links = members.where("fits").select("grp", "name", "bands", "line").groupBy("grp").applyInPandas(confirm, "a long, b long")
+    packs = 1 + (groups.where("fits").agg(F.sum("n_words")).first()[0] or 0) // PACK_WORDS
+    packed = members.where("fits").select(F.pmod(F.xxhash64("grp"), F.lit(packs)).alias("pack"), "grp", "name", "bands", "line")
+    links = packed.groupBy("pack").applyInPandas(lambda pack: _confirm(pack, ratio), "a long, b long")
     large = groups.where("not fits")
     if not large.isEmpty():
         posts = large.select("name", F.explode("bands").alias("band"))

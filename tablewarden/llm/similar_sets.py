@@ -16,8 +16,12 @@ def connect_group(ids: np.ndarray, texts: list[str | None], ratio: tuple[int, in
     ``agreement(k)`` tells for each text before the ``k``-th how promising the pair is, and 0 for those
     to leave out.  Pairs that links connect already are not compared.
     """
+    return pd.DataFrame(connect_sets(ids, list(shingle_sets(texts)), ratio, agreement), columns=["a", "b"], dtype="int64")
+
+
+def connect_sets(ids: np.ndarray, sets: list[np.ndarray], ratio: tuple[int, int], agreement: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """The links of :func:`connect_group` for texts whose shingle sets are known."""
     near, whole = ratio
-    sets = list(shingle_sets(texts))
     sizes = np.array([len(x) for x in sets])
     _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     sets = np.split(numbers, np.cumsum(sizes)[:-1])
@@ -47,7 +51,7 @@ def connect_group(ids: np.ndarray, texts: list[str | None], ratio: tuple[int, in
                 join(k, partners)
                 break
         present[sets[k]] = False
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return links
 
 
 def similar_pairs(batches: Iterator[pd.DataFrame], ratio: tuple[int, int]) -> Iterator[pd.DataFrame]:

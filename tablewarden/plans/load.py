@@ -54,10 +54,8 @@ def _load_table(spark: SparkSession, data_dir: str, name: str, accepted: dict[st
 def _write_checked(rows: DataFrame, name: str, parent_keys: dict[str, DataFrame], as_of: str, out_dir: str) -> dict[str, int]:
     """Write a table's accepted rows and its quarantine under ``out_dir``; returns the rule counts."""
     table = HOSPITAL[name]
-    keys = list(table.primary_key)
-    typed = prepare(rows, table)
-    rejected, counts = sift_rows(table, typed, parent_keys, as_of, f"{out_dir}/quarantine")
-    write_table(typed.dropna(subset=keys).join(rejected, keys, "left_anti"), f"{out_dir}/accepted", table)
+    write = lambda accepted: write_table(accepted, f"{out_dir}/accepted", table)
+    _, counts = sift_rows(table, rows, parent_keys, as_of, f"{out_dir}/quarantine", write_accepted=write)
     return counts
 
 

@@ -8,7 +8,7 @@ import pytest
 from tablewarden.hospital import DEFAULT_AS_OF, HOSPITAL
 from tablewarden.operators import validate
 from tablewarden.operators.validate import flag_rows, stored_keys
-from tablewarden.plans import checks, common, profile, reports
+from tablewarden.plans import checks, common, load, profile, reports
 
 
 def plan(df) -> str:
@@ -51,3 +51,19 @@ def test_rows_stay_in_place_while_broken_keys_are_few(spark, monkeypatch, limit,
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     twice = (1, 1, "pk_patients_doctors")
     assert broken == [twice, twice, (2, 9, "fk_patients_doctors_doctor_id"), (3, 1, "fk_patients_doctors_patient_id")]
+
+
+def test_accepted_rows_stay_in_place_however_many_keys_are_rejected(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(load, "write_table", lambda df, path, table: seen.append((plan(df), sorted((r.patient_id, r.doctor_id) for r in df.collect()))))
+    links = spark.createDataFrame([(1, 1), (1, 1), (2, 9), (3, 1), (2, 1), (None, 1)], "patient_id long, doctor_id long")
+    parents = {"patients": spark.createDataFrame([(1,), (2,)], "patient_id long"), "doctors": spark.createDataFrame([(1,)], "doctor_id long")}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = load._write_checked(links, "patients_doctors", parents, DEFAULT_AS_OF, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    (how, accepted), = seen
+    assert accepted == [(2, 1)] and counts["accepted"] == 1
+    assert "Exchange hashpartitioning" not in how

@@ -10,12 +10,14 @@ up to above, 65,280 nodes at most, is mixed on the driver.
 
 Documents are dealt into blocks.  A block asks every piece for the keys that its own texts hold, as one
 packed row, so no table goes to every task.  A piece that many blocks ask is copied to several tasks.
+
+Tasks work on a stretch of keys or texts at a time, so beside its texts or keys a task needs little memory.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ DEPTH = 6
 BLOCK_CHARS = 16_000_000
 MAX_PIECES = 4096
 SLOT_KEYS = 8_000_000
+STRETCH_KEYS = 1 << 18
+STRETCH_BYTES = 1 << 18
 MERGED_BLOCKS = 64
 _CONTEXT, _WORD = 0, 1
 _PACKED = "kind int, piece int, size long, total long, seen long, keys binary, n binary"
@@ -64,13 +68,33 @@ def _firsts(ordered: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ones(min(1, len(ordered)), dtype=bool), ordered[1:] != ordered[:-1]])
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of sorted parts with their summed counts, found for a range of keys at a time."""
+    bounds = max((keys for keys, _ in parts), key=len)[STRETCH_KEYS::STRETCH_KEYS]
+    cuts = [[0, *np.searchsorted(keys, bounds), len(keys)] for keys, _ in parts]
+    found = []
+    for k in range(len(bounds) + 1):
+        keys, n = (np.concatenate([values[cut[k] : cut[k + 1]] for values, cut in zip(column, cuts)]) for column in zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        keys, n = keys[order], n[order]
+        starts = np.flatnonzero(_firsts(keys))
+        found.append((keys[starts], np.add.reduceat(n, starts) if len(starts) else n))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys of all parts with their summed counts."""
-    keys, n = (np.concatenate(column) for column in zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    keys, n = keys[order], n[order]
-    starts = np.flatnonzero(_firsts(keys))
-    return keys[starts], np.add.reduceat(n, starts) if len(starts) else n
+    """Sorted distinct keys of all parts, each sorted, with their summed counts.
+
+    Parts are added up as they come, whenever those that wait outgrow the sum so far.
+    """
+    total = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size > len(total[0]) + STRETCH_KEYS:
+            total, waiting, size = _summed([total, *waiting]), [], 0
+    return _summed([total, *waiting])
 
 
 def _packed_row(kind: int, piece: int, keys: np.ndarray, n: np.ndarray) -> tuple:
@@ -79,17 +103,18 @@ def _packed_row(kind: int, piece: int, keys: np.ndarray, n: np.ndarray) -> tuple
 
 def _block_keys(block: pd.DataFrame, pieces: int) -> pd.DataFrame:
     """What a block's texts hold, and how often its training texts do, as a row for each piece."""
-    parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {_CONTEXT: [], _WORD: []}
-    for train, rows in block.groupby("train"):
-        for _, texts in chunks(list(rows["text"])):
-            for kind, keys in ((_CONTEXT, byte_keys(texts)[0]), (_WORD, hash_words(texts)[0].view(np.int64))):
-                ordered = np.sort(keys)
+
+    def counted(keys_of: Callable[[list[bytes]], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for train, rows in block.groupby("train"):
+            for _, texts in chunks(rows["text"], STRETCH_BYTES):
+                ordered = np.sort(keys_of(texts))
                 starts = np.flatnonzero(_firsts(ordered))
-                parts[kind].append((ordered[starts], np.diff(starts, append=len(ordered)) * int(train)))
+                yield ordered[starts], np.diff(starts, append=len(ordered)) * int(train)
+
     out = []
-    for kind, own in parts.items():
-        keys, n = _merged(own)
-        piece = (keys >> 40 & 0xFFFF) * 40503 % 65536 % pieces  # by the two nearest bytes
+    for kind, keys_of in ((_CONTEXT, lambda texts: byte_keys(texts)[0]), (_WORD, lambda texts: hash_words(texts)[0].view(np.int64))):
+        keys, n = _merged(counted(keys_of))
+        piece = (keys >> 40).astype(np.uint16) * np.uint16(40503) % np.uint16(pieces)  # by the two nearest bytes
         order = np.argsort(piece, kind="stable")
         edges = np.searchsorted(piece[order], np.arange(pieces + 1))
         for k in np.flatnonzero(np.diff(edges)):
@@ -155,18 +180,40 @@ def descend(levels: list[Level], above: np.ndarray, before: np.ndarray, left: np
     return above, before, left
 
 
-def _steps(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, tuple]]:
-    """For each of a byte's eight decisions: the bit taken by every key, and the tree down from two bytes."""
+def _stretches(keys: np.ndarray, depth: int) -> Iterator[slice]:
+    """Stretches of sorted keys that hold whole contexts of ``depth`` bytes: about ``STRETCH_KEYS`` keys, or one context."""
+    ends = np.append(np.flatnonzero(_firsts(keys >> 8 * (DEPTH + 1 - depth)))[1:], len(keys))
+    begin = 0
+    while begin < len(keys):
+        first, last = np.searchsorted(ends, [begin, begin + STRETCH_KEYS], "right")
+        end = int(ends[max(first, last - 1)])
+        yield slice(begin, end)
+        begin = end
+
+
+def _steps(keys: np.ndarray, n: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, tuple]]:
+    """For each of a byte's eight decisions: the bit taken by every key, and the tree down from ``depth`` bytes."""
     for k in range(8):
         bit = keys >> (7 - k) & 1
         nodes = keys & ~255 | (keys & 255) >> (8 - k) | 1 << k
-        yield bit, climb(nodes, n * (1 - bit), n * bit, None, range(DEPTH, 1, -1))
+        yield bit, climb(nodes, n * (1 - bit), n * bit, None, range(DEPTH, depth - 1, -1))
+
+
+def _tops(keys: np.ndarray, n: np.ndarray, depth: int) -> list[tuple[np.ndarray, ...]]:
+    """For each of a byte's eight decisions, the nodes of contexts of ``depth`` bytes: zeros, ones and weights after them."""
+    parts = []
+    for own in _stretches(keys, depth):
+        if own.stop - own.start > STRETCH_KEYS and depth < DEPTH:
+            parts.append([climb(*below, (depth,))[:4] for below in _tops(keys[own], n[own], depth + 1)])
+        else:
+            parts.append([tree[:4] for _, tree in _steps(keys[own], n[own], depth)])
+    return [tuple(map(np.concatenate, zip(*step))) for step in zip(*parts)]
 
 
 def _upper_sums(rows: pd.DataFrame) -> pd.DataFrame:
     """What a piece adds to the nodes of one-byte contexts."""
     found = []
-    for _, (nodes, zeros, ones, weighted, _) in _steps(_unpack(rows["keys"].iloc[0]), _unpack(rows["n"].iloc[0])):
+    for nodes, zeros, ones, weighted in _tops(_unpack(rows["keys"].iloc[0]), _unpack(rows["n"].iloc[0]), 2):
         found.append(pd.DataFrame({"node": nodes >> 48 << 48 | nodes & 255, "zeros": zeros, "ones": ones, "weighted": weighted}))
     return pd.concat(found).groupby("node", as_index=False).sum()
 
@@ -181,15 +228,28 @@ def upper_tree(sums: pd.DataFrame) -> np.ndarray:
     return state
 
 
-def log_chances(keys: np.ndarray, n: np.ndarray, upper: np.ndarray) -> np.ndarray:
-    """Log10 probability of every key's byte after its context; keys never seen in training have ``n`` 0."""
+def _chances(keys: np.ndarray, n: np.ndarray, depth: int, shorter: Callable[[int, np.ndarray], Iterable[np.ndarray]]) -> np.ndarray:
+    """``log_chances`` from contexts of ``depth`` bytes on; ``shorter`` has what ``descend`` takes for a decision's nodes."""
     log_p = np.zeros(len(keys))
-    for bit, (nodes, *_, levels) in _steps(keys, n):
-        one = descend(levels, *upper[:, nodes >> 48 << 8 | nodes & 255])[0]
-        log_p += np.log10(np.where(bit == 1, one, 1 - one))
+    for own in _stretches(keys, depth):
+        if own.stop - own.start > STRETCH_KEYS and depth < DEPTH:
+            known = []
+            for k, below in enumerate(_tops(keys[own], n[own], depth + 1)):
+                nodes, *_, levels = climb(*below, (depth,))
+                known.append((below[0], np.stack(descend(levels, *shorter(k, nodes)))))
+            log_p[own] = _chances(keys[own], n[own], depth + 1, lambda k, nodes: known[k][1][:, np.searchsorted(known[k][0], nodes)])
+        else:
+            for k, (bit, (nodes, *_, levels)) in enumerate(_steps(keys[own], n[own], depth)):
+                one = descend(levels, *shorter(k, nodes))[0]
+                log_p[own] += np.log10(np.where(bit == 1, one, 1 - one))
     return log_p
 
 
+def log_chances(keys: np.ndarray, n: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """Log10 probability of every key's byte after its context; keys never seen in training have ``n`` 0."""
+    return _chances(keys, n, 2, lambda _, nodes: upper[:, nodes >> 48 << 8 | nodes & 255])
+
+
 def _score_block(docs: pd.DataFrame, model: pd.DataFrame, mass: float, ends: int) -> pd.DataFrame:
     """Scores of a block's texts from the answers to what it asked."""
     values = {}
@@ -202,7 +262,7 @@ def _score_block(docs: pd.DataFrame, model: pd.DataFrame, mass: float, ends: int
     (keys, log_p), (words, word_n) = values[_CONTEXT], values[_WORD]
     cost = lambda n: np.log10((n + 0.5) / mass)
     out = []
-    for first, texts in chunks(list(docs["text"])):
+    for first, texts in chunks(docs["text"], STRETCH_BYTES):
         own, begins = byte_keys(texts)
         order = np.argsort(own)
         own = own[order]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.session import checkpoint_root, scratch_dir
@@ -24,10 +24,11 @@ def stored(df: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every vertex of ``links`` (columns ``a`` and ``b``, integers).
 
-    Returns ``id`` and ``root``, the smallest vertex that can be reached.  Every pass takes the
-    smallest root among neighbours and then each root's own root, so paths halve in length and
-    the passes grow with the logarithm of the longest path.  Loops and repeated links are
-    harmless; links with a null end are left out; no links give no rows.
+    Returns ``id`` and ``root``, the smallest vertex that can be reached.  In every pass each vertex
+    merges with the neighbour of the lowest hash, if that is lower than its own, and only links between
+    merged vertices go on to the next pass.  At most about half of the vertices are their
+    neighbourhood's lowest, so links and vertices shrink from pass to pass, however ids are ordered.
+    Loops and repeated links are harmless; links with a null end are left out; no links give no rows.
     """
     spark = links.sparkSession
     folder = scratch_dir(spark, "components")
@@ -38,16 +39,28 @@ def connected_components(links: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    ends = links.where("a is not null and b is not null").select("a", "b")
-    both = written(ends.union(ends.select("b", "a")).distinct(), "links")
-    roots = written(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("root")), "0")
-    total, passes = None, 0
-    while True:
-        passes += 1
-        near = both.join(roots.select(F.col("id").alias("b"), "root"), "b").groupBy(F.col("a").alias("id")).agg(F.min("root").alias("near"))
-        lower = roots.join(near, "id").select("id", F.least("root", "near").alias("root"))
-        above = roots.select(F.col("id").alias("root"), F.col("root").alias("above"))
-        roots = written(lower.join(above, "root").select("id", F.least("root", "above").alias("root")), str(passes))
-        last, total = total, roots.agg(F.sum(F.col("root").cast("decimal(38,0)"))).first()[0]
-        if total == last:
-            return checkpointed(roots)
+    def once(a: str, b: str) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    ends = links.where("a is not null and b is not null")
+    left = written(ends.select(once("a", "b")).distinct(), "links")
+    merged = []
+    while not merged or not left.isEmpty():
+        both = left.union(left.select("b", "a"))
+        # Different integers have different hashes, so there are no ties.
+        near = both.groupBy(F.col("a").alias("id")).agg(F.min_by("b", F.xxhash64("b")).alias("near"))
+        step = near.select("id", F.when(F.xxhash64("near") < F.xxhash64("id"), F.col("near")).otherwise(F.col("id")).alias("root"))
+        above = step.select(F.col("id").alias("root"), F.col("root").alias("above"))
+        for _ in range(2):
+            step = step.join(above, "root").select("id", F.col("above").alias("root"))
+        step = written(step, f"merged-{len(merged)}")
+        merged.append(step)
+        left = left.join(step.toDF("a", "root_a"), "a").join(step.toDF("b", "root_b"), "b").where("root_a <> root_b")
+        left = written(left.select(once("root_a", "root_b")).distinct(), f"links-{len(merged)}")
+
+    roots = merged.pop()
+    while merged:
+        roots = merged.pop().join(roots.toDF("root", "top"), "root", "left").select("id", F.coalesce("top", "root").alias("root"))
+    roots = written(roots, "roots")
+    lowest = roots.groupBy("root").agg(F.min("id").alias("lowest"))
+    return checkpointed(roots.join(lowest, "root").select("id", F.col("lowest").alias("root")))

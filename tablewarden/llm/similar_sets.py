@@ -33,7 +33,7 @@ def connect_sets(ids: np.ndarray, sets: list[np.ndarray], ratio: tuple[int, int]
         begins = np.concatenate([[0], np.cumsum(sizes[partners])[:-1]])
         both = np.add.reduceat(present[np.concatenate([sets[j] for j in partners])].astype(np.int64), begins)
         found = partners[whole * both >= near * (sizes[partners] + sizes[k] - both)]
-        links.extend((ids[k], ids[j]) for j in found)
+        links.extend((ids[k], ids[found[j]]) for j in np.unique(root[found], return_index=True)[1])  # one for each component
         root[np.isin(root, root[found])] = k
         return len(found) > 0
 

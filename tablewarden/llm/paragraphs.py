@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,12 +130,14 @@ def _shared_passages(docs: DataFrame, window: int, min_words: int) -> DataFrame:
     # A piece that overlaps the one that stays, as in a word said over and over, is no repeat of it.
     apart = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") >= F.col("kept.start") + F.col("size"))
     found = stored(found.where(apart).drop("name"))
-    found = found.withColumn("shift", F.col("start") - F.col("kept.start")).withColumn("end", F.col("start") + F.col("size"))
-    line = Window.partitionBy("doc_id", "kept.doc_id", "shift").orderBy("start")
+    # Under one name, the kept document's id serves the window and the groups, so rows are shuffled once for both.
+    found = found.withColumns({"kept_doc_id": F.col("kept.doc_id"), "shift": F.col("start") - F.col("kept.start"), "end": F.col("start") + F.col("size")})
+    found = found.select("doc_id", "kept_doc_id", "shift", "start", "end", "line", "word", "last", F.struct("kept.line", "kept.word").alias("kept"))
+    line = Window.partitionBy("doc_id", "kept_doc_id", "shift").orderBy("start")
     found = found.withColumn("reached", F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1)))
     found = found.withColumn("passage", F.count_if(F.col("reached").isNull() | (F.col("start") > F.col("reached"))).over(line))
     place = F.min(F.struct("start", "line", "word", "kept")).alias("first")
-    joined = found.groupBy("doc_id", F.col("kept.doc_id").alias("kept_doc_id"), "shift", "passage").agg(place, F.max("end").alias("end"), F.max("last").alias("last"))
+    joined = found.groupBy("doc_id", "kept_doc_id", "shift", "passage").agg(place, F.max("end").alias("end"), F.max("last").alias("last"))
     kept_place = [F.col("first.kept.line").alias("kept_paragraph"), F.col("first.kept.word").alias("kept_first_word")]
     return joined.select("doc_id", F.col("first.line").alias("paragraph"), F.col("first.word").alias("first_word"), (F.col("end") - F.col("first.start")).alias("n_words"), "kept_doc_id", *kept_place, "last")
 
@@ -154,8 +157,10 @@ def repeated_paragraphs(docs: DataFrame, ratio: tuple[int, int] = (4, 5), min_wo
     bands, rows = choose_bands(ratio[0] / ratio[1])
     kind = "doc_id long, paragraph int, n_words long, name long, bands array<long>"
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    found = stored(known.mapInPandas(lambda b: _banded(b, bands, rows, min_words), kind))
-    classes = stored(found.groupBy("name").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands")))
+    # Bands are random and wide.  Executors keep them on their disks until similar paragraphs are listed.
+    found = known.mapInPandas(lambda b: _banded(b, bands, rows, min_words), kind).persist(StorageLevel.DISK_ONLY)
+    classes = found.groupBy("name").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands"))
+    classes = classes.persist(StorageLevel.DISK_ONLY)
 
     # Both sides of the join read the same shuffled rows, and only the few shared bands are held.
     posts = classes.select("name", F.explode("bands").alias("band")).repartition("band")
@@ -186,6 +191,8 @@ def repeated_paragraphs(docs: DataFrame, ratio: tuple[int, int] = (4, 5), min_wo
     rows_ = found.select("doc_id", "paragraph", "n_words", "name").join(named, "name").where(F.struct("doc_id", "paragraph") > F.col("kept"))
     rows_ = rows_.select("doc_id", "paragraph", F.lit(0).alias("first_word"), "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph"), F.lit(0).alias("kept_first_word"))
     rows_ = stored(rows_.distinct())
+    classes.unpersist()
+    found.unpersist()
     listed = rows_.select("doc_id", "paragraph", F.col("paragraph").alias("last")).distinct()
     passages = _shared_passages(known, WINDOW, min_words).join(listed, ["doc_id", "paragraph", "last"], "left_anti")
     return rows_.union(passages.select(rows_.columns))
